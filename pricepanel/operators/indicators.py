@@ -136,11 +136,13 @@ def intraday_return_column() -> Column:
     return pct_change(F.col("close"), F.col("open"))
 
 
-def add_features(panel: DataFrame, key: str = KEY, time: str = TIME) -> DataFrame:
+def add_features(panel: DataFrame, key: str = KEY, time: str = TIME,
+                 with_next_date: bool = False) -> DataFrame:
     """The feature table: the panel plus SMA 20, SMA 50, RSI 14, return and label.
 
     ``next_close`` is taken before any row is dropped for missing values, so a
-    label may come from a row that is itself incomplete.
+    label may come from a row that is itself incomplete. ``with_next_date``
+    also keeps the label's date, which the date-based split needs.
     """
     w = series_window(key, time)
     checked = require_unique_keys(panel, key, time)
@@ -150,9 +152,11 @@ def add_features(panel: DataFrame, key: str = KEY, time: str = TIME) -> DataFram
             "sma_50": sma_column("close", 50, 1, key, time),
             "daily_return": daily_return_column("close", False, key, time),
             "next_close": F.lead("close").over(w),
+            "next_date": F.lead(time).over(w),
         }
     )
-    return add_rsi(base, "close", 14, "rsi_14", key, time).select(*FEATURE_COLUMNS)
+    out = FEATURE_COLUMNS + (["next_date"] if with_next_date else [])
+    return add_rsi(base, "close", 14, "rsi_14", key, time).select(*out)
 
 
 def add_rsi_zone(features: DataFrame, low: float = 30.0, high: float = 70.0) -> DataFrame:
