@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Prices are stored to at most six decimals; summing them as exact decimals
-# makes a windowed mean independent of the order in which rows are added.
-EXACT_PRICE = "decimal(18,6)"
+# Prices are stored to at most six decimals. As whole millionths they add up
+# exactly in 64-bit integers, so sums and means do not depend on the order in
+# which rows are added, and a window sum can be taken as the difference of two
+# running totals.
+PRICE_SCALE = 1_000_000
 
 
 def col_(c: str | Column) -> Column:
@@ -35,14 +37,14 @@ def pct_change(new: Column, old: Column) -> Column:
     return (safe_divide(new, old) - 1.0) * 100.0
 
 
-def exact(c: str | Column) -> Column:
-    """The value as an exact six-decimal number, for order-free sums."""
-    return col_(c).cast(EXACT_PRICE)
+def micros(c: str | Column) -> Column:
+    """A price as a whole number of millionths (exact for six-decimal prices)."""
+    return F.rint(col_(c) * F.lit(float(PRICE_SCALE))).cast("long")
 
 
-def exact_mean(total: Column, count: Column) -> Column:
-    """Mean from an exact decimal sum and a count; NULL when count is 0."""
-    return F.when(count > 0, total.cast("double") / count.cast("double"))
+def mean_of_micros(total: Column, count: Column) -> Column:
+    """Mean price from a sum of millionths and a count; NULL when count is 0."""
+    return F.when(count > 0, (total.cast("double") / float(PRICE_SCALE)) / count.cast("double"))
 
 
 def rsi_from_sums(gain_sum: Column, loss_sum: Column) -> Column:

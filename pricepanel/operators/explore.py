@@ -9,18 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.functions.columns import exact, exact_mean
+from pricepanel.functions.columns import mean_of_micros, micros
 from pricepanel.operators.ordering import global_positions
 
 
 def ticker_stats(panel: DataFrame, column: str = "close") -> DataFrame:
     """Mean, sample standard deviation, min and max per ticker (partial aggregation).
 
-    The mean comes from an exact decimal sum, so it does not depend on the
-    order in which partial sums are merged.
+    The mean comes from an exact sum of millionths, so it does not depend on
+    the order in which partial sums are merged.
     """
     return panel.groupBy("name").agg(
-        exact_mean(F.sum(exact(column)), F.count(column)).alias(f"{column}_mean"),
+        mean_of_micros(F.sum(micros(column)), F.count(column)).alias(f"{column}_mean"),
         F.stddev_samp(column).alias(f"{column}_std"),
         F.min(column).alias(f"{column}_min"),
         F.max(column).alias(f"{column}_max"),

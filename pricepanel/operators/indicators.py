@@ -5,6 +5,11 @@ All of them share ``Window.partitionBy(name).orderBy(date)``, so a whole
 feature set costs one shuffle on ``name`` and one sort, however many columns
 are added. A ticker's history is bounded by the number of trading days, so a
 window partition never grows with the number of tickers.
+
+Trailing sums over ``n`` rows are not re-added for every row: each is the
+running total up to the row minus the running total ``n`` rows earlier. With
+prices in whole millionths the totals are exact integers, so the difference
+equals the frame sum exactly and every row costs the same whatever ``n`` is.
 """
 
 from __future__ import annotations
@@ -13,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.columns import (
-    exact,
-    exact_mean,
+    mean_of_micros,
+    micros,
     pct_change,
     rsi_from_sums,
     rsi_zone,
@@ -56,24 +61,39 @@ def require_unique_keys(df: DataFrame, key: str = KEY, time: str = TIME) -> Data
     return df.withColumn("__key_ok", guard.cast("boolean")).where("__key_ok").drop("__key_ok")
 
 
-def sma_column(column: str = "close", n: int = 20, min_periods: int = 1,
-               key: str = KEY, time: str = TIME) -> Column:
+def _running(key: str, time: str) -> Window:
+    return series_window(key, time).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _last_rows(total: str, n: int, key: str, time: str) -> Column:
+    """Sum over the row and the ``n - 1`` rows before it, from a running total."""
+    return F.col(total) - F.coalesce(F.lag(total, n).over(series_window(key, time)), F.lit(0))
+
+
+def add_sma(df: DataFrame, column: str = "close", n: int = 20, min_periods: int = 1, out: str = "sma",
+            key: str = KEY, time: str = TIME) -> DataFrame:
     """Trailing mean of the non-NULL values among the row and ``n - 1`` earlier rows.
 
     A NULL takes a slot but is not averaged; fewer than ``min_periods``
-    values gives NULL. The sum is exact, so the result does not depend on
-    the order rows are added in.
+    values (and never fewer than one) gives NULL.
     """
-    w = trailing(n, key, time)
-    cnt = F.count(column).over(w)
-    total = F.sum(exact(column)).over(w)
-    return F.when(cnt >= min_periods, exact_mean(total, cnt))
-
-
-def strict_mean_column(column: str = "close", n: int = 20,
-                       key: str = KEY, time: str = TIME) -> Column:
+    if n < 1:
+        raise ValueError(f"window must hold at least one row, got {n}")
+    total, count = f"__{out}_sum", f"__{out}_count"
+    run = _running(key, time)
+    with_totals = df.withColumns({
+        total: F.sum(F.coalesce(micros(column), F.lit(0))).over(run),
+        count: F.count(column).over(run),
+    })
+    in_frame = _last_rows(count, n, key, time)
+    mean = F.when(in_frame >= max(min_periods, 1), mean_of_micros(_last_rows(total, n, key, time), in_frame))
+    return with_totals.withColumn(out, mean).drop(total, count)
+
+
+def add_strict_mean(df: DataFrame, column: str = "close", n: int = 20, out: str = "rolling_mean",
+                    key: str = KEY, time: str = TIME) -> DataFrame:
     """Mean over exactly ``n`` rows, NULL until all ``n`` hold a value."""
-    return sma_column(column, n, n, key, time)
+    return add_sma(df, column, n, n, out, key, time)
 
 
 def change_column(column: str = "close", key: str = KEY, time: str = TIME) -> Column:
@@ -96,23 +116,24 @@ def add_rsi(df: DataFrame, column: str = "close", period: int = 14, out: str = "
             key: str = KEY, time: str = TIME) -> DataFrame:
     """RSI with plain means of gains and losses over ``period`` rows.
 
-    Changes are taken in exact decimals, so the gain and loss totals are exact
-    and the ratio of the two means is the ratio of the totals.
+    Every row counts, and a missing change is a gain and a loss of 0, so both
+    means share one divisor and ``G / L`` is the ratio of the two frame sums.
+    Changes are whole millionths, so those sums are exact.
     """
+    if period < 1:
+        raise ValueError(f"period must be at least one row, got {period}")
     w = series_window(key, time)
-    step = exact(column) - exact(F.lag(column).over(w))
-    tmp_gain, tmp_loss = f"__{out}_gain", f"__{out}_loss"
-    with_steps = df.withColumns(
-        {
-            tmp_gain: F.when(step > 0, step).otherwise(F.lit(0).cast("decimal(19,6)")),
-            tmp_loss: F.when(step < 0, -step).otherwise(F.lit(0).cast("decimal(19,6)")),
-        }
-    )
-    frame = trailing(period, key, time)
-    return with_steps.withColumn(
+    step = micros(column) - F.lag(micros(column)).over(w)
+    gain, loss = f"__{out}_gain", f"__{out}_loss"
+    run = _running(key, time)
+    with_totals = df.withColumns({
+        gain: F.sum(F.when(step > 0, step).otherwise(F.lit(0))).over(run),
+        loss: F.sum(F.when(step < 0, -step).otherwise(F.lit(0))).over(run),
+    })
+    return with_totals.withColumn(
         out,
-        rsi_from_sums(F.sum(tmp_gain).over(frame), F.sum(tmp_loss).over(frame)),
-    ).drop(tmp_gain, tmp_loss)
+        rsi_from_sums(_last_rows(gain, period, key, time), _last_rows(loss, period, key, time)),
+    ).drop(gain, loss)
 
 
 def daily_return_column(column: str = "close", fill_gaps: bool = False,
@@ -148,15 +169,14 @@ def add_features(panel: DataFrame, key: str = KEY, time: str = TIME,
     checked = require_unique_keys(panel, key, time)
     base = checked.withColumns(
         {
-            "sma_20": sma_column("close", 20, 1, key, time),
-            "sma_50": sma_column("close", 50, 1, key, time),
             "daily_return": daily_return_column("close", False, key, time),
             "next_close": F.lead("close").over(w),
             "next_date": F.lead(time).over(w),
         }
     )
+    with_means = add_sma(add_sma(base, "close", 20, 1, "sma_20", key, time), "close", 50, 1, "sma_50", key, time)
     out = FEATURE_COLUMNS + (["next_date"] if with_next_date else [])
-    return add_rsi(base, "close", 14, "rsi_14", key, time).select(*out)
+    return add_rsi(with_means, "close", 14, "rsi_14", key, time).select(*out)
 
 
 def add_rsi_zone(features: DataFrame, low: float = 30.0, high: float = 70.0) -> DataFrame:

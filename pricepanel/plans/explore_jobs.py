@@ -72,7 +72,9 @@ def ticker_window(spark: SparkSession, tables_dir: str, ticker: str = DEFAULT_TI
 # --- The same results in SQL over views named like the tables. -------------
 
 TICKER_STATS_SQL = PANEL_SQL + """
-SELECT name, CASE WHEN count(close) > 0 THEN CAST(sum(CAST(close AS DECIMAL(18,6))) AS DOUBLE) / CAST(count(close) AS DOUBLE) END AS close_mean, stddev_samp(close) AS close_std,
+SELECT name,
+       CASE WHEN count(close) > 0 THEN (CAST(sum(CAST(round_even(close * 1000000.0, 0) AS BIGINT)) AS DOUBLE) / 1000000.0)
+                                    / CAST(count(close) AS DOUBLE) END AS close_mean, stddev_samp(close) AS close_std,
        min(close) AS close_min, max(close) AS close_max
 FROM panel GROUP BY name"""
 

@@ -13,6 +13,7 @@ from pricepanel.operators import indicators as ind
 from pricepanel.operators import splits as sp
 from pricepanel.plans.indicator_jobs import FEATURES_SQL, MODEL_FEATURES_PRESENT_SQL, latest_scorable
 from pricepanel.sources.panel import load_panel
+from pricepanel.sources.workspace import checkpoint_root
 
 METRIC_COLUMNS = ["mse", "rmse", "mae", "r2"]
 
@@ -27,12 +28,24 @@ def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled_rows(spark, tables_dir).drop("next_date")
 
 
+def stored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled model input checkpointed to the shared checkpoint folder.
+
+    A split reads its input twice (per-ticker or per-date counts, then the
+    rows), so the feature windows are computed once and read back instead of
+    being recomputed; the checkpoint keeps the ``name`` partitioning, so the
+    split's own window needs no new shuffle.
+    """
+    checkpoint_root(spark)
+    return labelled_rows(spark, tables_dir).checkpoint(eager=True)
+
+
 def positional_split(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
-    return sp.positional_split(model_input(spark, tables_dir), test_size).select("name", "date", "split")
+    return sp.positional_split(stored_rows(spark, tables_dir), test_size).select("name", "date", "split")
 
 
 def chronological_split(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
-    rows = labelled_rows(spark, tables_dir)
+    rows = stored_rows(spark, tables_dir)
     return sp.chronological_split(rows, test_size).select("name", "date", "split")
 
 
@@ -58,13 +71,13 @@ def _metric_row(scored_split: DataFrame, label_col: str, label: str,
 
 def persistence_metrics(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
     """The 'tomorrow equals today' baseline on the positional holdout."""
-    rows = _persistence(sp.positional_split(model_input(spark, tables_dir), test_size))
+    rows = _persistence(sp.positional_split(stored_rows(spark, tables_dir), test_size))
     return _metric_row(rows, "model", "persistence")
 
 
 def persistence_by_split(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
     """The persistence baseline under the positional and the date-based split."""
-    rows = labelled_rows(spark, tables_dir)
+    rows = stored_rows(spark, tables_dir)
     positional = _metric_row(_persistence(sp.positional_split(rows, test_size)),
                              "split_method", "positional")
     chronological = _metric_row(_persistence(sp.chronological_split(rows, test_size)),
@@ -83,7 +96,7 @@ def score_fixed_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fixed_linear_metrics(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
-    rows = sp.positional_split(model_input(spark, tables_dir), test_size)
+    rows = sp.positional_split(stored_rows(spark, tables_dir), test_size)
     scored = rows.withColumn("prediction", ev.linear_prediction())
     return _metric_row(scored, "model", "linear_fixed", with_train=False)
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pricepanel.models import forecasters as fc
 from pricepanel.operators import evaluation as ev
 from pricepanel.operators import splits as sp
-from pricepanel.plans.forecast_jobs import labelled_rows
+from pricepanel.plans.forecast_jobs import labelled_rows, stored_rows
 from pricepanel.sources.workspace import checkpoint_root, new_run_dir
 
 TEST_SIZE = 0.2
@@ -47,7 +47,7 @@ def split_rows(spark: SparkSession, tables_dir: str, method: str = "positional")
     The checkpoint writes the rows to the shared checkpoint folder, which also
     cuts the window lineage that lost executors would otherwise replay.
     """
-    rows = labelled_rows(spark, tables_dir)
+    rows = stored_rows(spark, tables_dir)
     if method == "positional":
         split = sp.positional_split(rows, TEST_SIZE)
     elif method == "chronological":
@@ -161,16 +161,15 @@ def boosting_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curve.withColumn("is_best", F.col("round") == F.lit(f.best_round))
 
 
-def _ranked(rows: list[tuple[str, float]], value: str, spark: SparkSession) -> DataFrame:
-    """Rank 1 for the largest value, ties broken by the fixed feature order."""
+def _ranked(rows: list[tuple[str, float]], by_magnitude: bool) -> list[tuple[str, float]]:
+    """Largest first (by magnitude or by value), ties in the fixed feature order."""
     order = {f: i for i, f in enumerate(sp.MODEL_FEATURES)}
-    ranked = sorted(rows, key=lambda r: (-abs(r[1]) if value == "abs" else -r[1], order.get(r[0], 99)))
-    return ranked
+    return sorted(rows, key=lambda r: (-abs(r[1]) if by_magnitude else -r[1], order.get(r[0], len(order))))
 
 
 def linear_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     coefs = fc.linear_coefficients(linear_model(spark, tables_dir))
-    ranked = _ranked(coefs, "abs", spark)
+    ranked = _ranked(coefs, by_magnitude=True)
     data = [(f, c, abs(c), i + 1) for i, (f, c) in enumerate(ranked)]
     return spark.createDataFrame(data, "feature string, coefficient double, abs_coefficient double, rank int")
 
@@ -187,7 +186,7 @@ def linear_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forest_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     imps = fc.tree_importances(forest_model(spark, tables_dir))
-    ranked = _ranked(imps, "value", spark)
+    ranked = _ranked(imps, by_magnitude=False)
     data = [(f, v, i + 1) for i, (f, v) in enumerate(ranked)]
     return spark.createDataFrame(data, "feature string, importance double, rank int")
 

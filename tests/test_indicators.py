@@ -41,9 +41,7 @@ CLOSES = [10.0, 11.0, 13.0, 12.0, 12.0, 12.0, 12.0, 9.0]
 
 
 def test_sma_and_strict_mean_period_three(spark):
-    df = panel(spark, CLOSES).select(
-        "name", "date", ind.sma_column("close", 3).alias("sma"),
-        ind.strict_mean_column("close", 3).alias("strict"))
+    df = ind.add_strict_mean(ind.add_sma(panel(spark, CLOSES), "close", 3), "close", 3, "strict")
     close_enough(by_date(df, "sma"), [10, 10.5, 34 / 3, 12, 37 / 3, 12, 12, 11])
     close_enough(by_date(df, "strict"), [None, None, 34 / 3, 12, 37 / 3, 12, 12, 11])
 
@@ -63,11 +61,10 @@ def test_returns_and_label(spark):
 
 def test_missing_close_and_gap_filling(spark):
     p = clean_panel(panel(spark, [10.0, float("nan"), 12.0, 11.0]))
-    df = ind.add_rsi(p, "close", 3, "rsi").select(
-        "name", "date", "rsi", ind.sma_column("close", 3).alias("sma"),
-        ind.strict_mean_column("close", 3).alias("strict"),
-        ind.daily_return_column().alias("r"),
-        ind.daily_return_column(fill_gaps=True).alias("rf"))
+    df = ind.add_strict_mean(ind.add_sma(ind.add_rsi(p, "close", 3, "rsi"), "close", 3), "close", 3, "strict")
+    df = df.select("name", "date", "rsi", "sma", "strict",
+                   ind.daily_return_column().alias("r"),
+                   ind.daily_return_column(fill_gaps=True).alias("rf"))
     close_enough(by_date(df, "sma"), [10, 10, 11, 11.5])
     close_enough(by_date(df, "strict"), [None, None, None, None])
     close_enough(by_date(df, "rsi"), [50, 50, 50, 0])
@@ -134,3 +131,16 @@ def test_intraday_return_of_zero_open_is_null(spark):
     df = spark.createDataFrame([(0.0, 1.0), (2.0, 3.0)], "open double, close double")
     got = [r[0] for r in df.select(ind.intraday_return_column()).collect()]
     assert got == [None, 50.0]
+
+
+def test_trailing_sums_equal_frame_sums(spark):
+    """Running-total differences give exactly the frame sums, for any window length."""
+    closes = [round(10 + ((i * 37) % 23) * 0.37 + (i % 5) * 0.01, 2) for i in range(120)]
+    closes[7] = None
+    p = panel(spark, closes, extra=False)
+    for n in [1, 3, 20, 50, 200]:
+        got = by_date(ind.add_sma(p, "close", n), "sma")
+        for i, g in enumerate(got):
+            frame = [c for c in closes[max(0, i - n + 1): i + 1] if c is not None]
+            want = (sum(round(c * 1_000_000) for c in frame) / 1_000_000) / len(frame) if frame else None
+            assert g == want, (n, i, g, want)
