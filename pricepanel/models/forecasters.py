@@ -114,13 +114,16 @@ class Forecaster:
         return scored if out == "prediction" else scored.withColumnRenamed("prediction", out)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Model first, manifest last: a present manifest marks a complete save."""
+        """Model first, manifest last: a present manifest marks a complete save.
+
+        ``folder`` must not hold a save yet; nothing existing is replaced.
+        """
         if self.model is None:
             raise NotFittedError(f"model '{self.name}' must be fitted before saving")
-        self.model.write().overwrite().save(os.path.join(folder, "model"))
+        self.model.write().save(os.path.join(folder, "model"))
         manifest = [(self.name, list(self.features), json.dumps(self.metrics) if self.metrics else None,
                      self.best_round)]
-        spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(
+        spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(
             os.path.join(folder, "manifest"))
 
 

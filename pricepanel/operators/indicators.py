@@ -164,19 +164,47 @@ def add_features(panel: DataFrame, key: str = KEY, time: str = TIME,
     ``next_close`` is taken before any row is dropped for missing values, so a
     label may come from a row that is itself incomplete. ``with_next_date``
     also keeps the label's date, which the date-based split needs.
+
+    Everything runs in three window passes over one sorted shuffle: neighbours
+    and running totals first (one running total of prices serves both moving
+    averages), then the running gain and loss totals with the frame sums of
+    the averages, then the RSI frame sums.
     """
     w = series_window(key, time)
-    checked = require_unique_keys(panel, key, time)
-    base = checked.withColumns(
-        {
-            "daily_return": daily_return_column("close", False, key, time),
-            "next_close": F.lead("close").over(w),
-            "next_date": F.lead(time).over(w),
-        }
-    )
-    with_means = add_sma(add_sma(base, "close", 20, 1, "sma_20", key, time), "close", 50, 1, "sma_50", key, time)
+    run = _running(key, time)
+    price = micros("close")
+    neighbours = panel.withColumns({
+        "__repeated": F.lag(time).over(w) == F.col(time),
+        "__prev_close": F.lag("close").over(w),
+        "__prev_micros": F.lag(price).over(w),
+        "next_close": F.lead("close").over(w),
+        "next_date": F.lead(time).over(w),
+        "__sum": F.sum(F.coalesce(price, F.lit(0))).over(run),
+        "__count": F.count("close").over(run),
+    })
+    guard = F.when(
+        F.col("__repeated"),
+        F.raise_error(F.concat(F.lit("repeated key in panel: "), F.col(key).cast("string"),
+                               F.lit(" "), F.col(time).cast("string"))),
+    ).otherwise(F.lit(True)).cast("boolean")
+    checked = neighbours.where(guard)
+    step = price - F.col("__prev_micros")
+
+    def mean_of_last(n: int) -> Column:
+        in_frame = _last_rows("__count", n, key, time)
+        return F.when(in_frame >= 1, mean_of_micros(_last_rows("__sum", n, key, time), in_frame))
+
+    sums = checked.withColumns({
+        "__gain": F.sum(F.when(step > 0, step).otherwise(F.lit(0))).over(run),
+        "__loss": F.sum(F.when(step < 0, -step).otherwise(F.lit(0))).over(run),
+        "sma_20": mean_of_last(20),
+        "sma_50": mean_of_last(50),
+        "daily_return": pct_change(F.col("close"), F.col("__prev_close")),
+    })
+    with_rsi = sums.withColumn(
+        "rsi_14", rsi_from_sums(_last_rows("__gain", 14, key, time), _last_rows("__loss", 14, key, time)))
     out = FEATURE_COLUMNS + (["next_date"] if with_next_date else [])
-    return add_rsi(with_means, "close", 14, "rsi_14", key, time).select(*out)
+    return with_rsi.select(*out)
 
 
 def add_rsi_zone(features: DataFrame, low: float = 30.0, high: float = 70.0) -> DataFrame:

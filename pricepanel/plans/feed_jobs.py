@@ -34,12 +34,12 @@ def merge_feed_into_store(spark: SparkSession, store_path: str, feed: DataFrame,
 
     Only buckets holding a published key are rewritten: their stored rows are
     full-outer-joined with the winners (winners replace matched keys, new keys
-    are inserted). Rejected publications are written to ``quarantine_path``.
-    Rerunning the same merge rewrites the same rows, so a restart after a
-    stop converges to the same table.
+    are inserted). Rejected publications are written to ``quarantine_path``,
+    which must not exist yet. Rerunning the same merge rewrites the same rows,
+    so a restart after a stop converges to the same table.
     """
     checkpoint_root(spark)
-    fd.quarantine(feed).write.mode("overwrite").parquet(quarantine_path)
+    fd.quarantine(feed).write.mode("errorifexists").parquet(quarantine_path)
     winners = fd.bars_in_force(fd.valid_publications(feed))
     touched = winners.select(store.bucket_of("name", buckets).alias(store.BUCKET)).distinct()
     current = store.read_buckets(spark, store_path, touched).drop(store.BUCKET)

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,12 +37,37 @@ METRICS_SCHEMA = T.StructType([
 ])
 
 
-def model_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Where the model ``name`` fitted on ``tables_dir`` is kept."""
+def _model_root(spark: SparkSession, tables_dir: str, name: str) -> str:
     key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "pricepanel", "models", key, name)
 
 
+def model_folder(spark: SparkSession, tables_dir: str, name: str) -> str | None:
+    """The folder of a complete save of model ``name`` fitted on ``tables_dir``, or None.
+
+    Each training attempt saves into a fresh sub-folder and writes its
+    manifest last, so a save interrupted by a lost executor is never picked.
+    """
+    try:
+        row = (
+            spark.read.schema(fc.MANIFEST_SCHEMA)
+            .option("pathGlobFilter", "*.json")
+            .json(os.path.join(_model_root(spark, tables_dir, name), "*", "manifest"))
+            .select(F.col("_metadata.file_path").alias("path"))
+            .orderBy("path").first()
+        )
+    except AnalysisException:
+        return None
+    if row is None:
+        return None
+    # .../<attempt>/manifest/<part file>: the attempt folder is two levels up.
+    return row["path"].rsplit("/", 2)[0]
+
+
+def _new_model_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
+    return os.path.join(_model_root(spark, tables_dir, name), uuid.uuid4().hex)
+
+
 def split_rows(spark: SparkSession, tables_dir: str, method: str = "positional") -> DataFrame:
     """Model input with its split, checkpointed once so fitting and scoring reuse it.
 
@@ -74,34 +101,33 @@ def _metrics_frame(spark: SparkSession, name: str, metrics: dict) -> DataFrame:
     return spark.createDataFrame([row], METRICS_SCHEMA)
 
 
-def _stored_or_none(spark: SparkSession, folder: str, name: str) -> fc.Forecaster | None:
-    f = fc.load(spark, folder, name)
+def _stored_or_none(spark: SparkSession, tables_dir: str, name: str) -> fc.Forecaster | None:
+    folder = model_folder(spark, tables_dir, name)
+    f = fc.load(spark, folder, name) if folder else None
     return f if f is not None and f.metrics is not None else None
 
 
 def linear_model(spark: SparkSession, tables_dir: str, method: str = "positional") -> fc.Forecaster:
     """The least-squares forecaster, loaded if saved, else fitted, scored and saved."""
     name = "linear" if method == "positional" else "linear_chronological"
-    folder = model_folder(spark, tables_dir, name)
-    found = _stored_or_none(spark, folder, name)
+    found = _stored_or_none(spark, tables_dir, name)
     if found is not None:
         return found
     rows = split_rows(spark, tables_dir, method)
     f = fc.fit_linear(rows.where(F.col("split") == "train"), name)
     f.metrics = holdout_metrics(f, rows)
-    f.save(spark, folder)
+    f.save(spark, _new_model_folder(spark, tables_dir, name))
     return f
 
 
 def forest_model(spark: SparkSession, tables_dir: str) -> fc.Forecaster:
-    folder = model_folder(spark, tables_dir, "forest")
-    found = _stored_or_none(spark, folder, "forest")
+    found = _stored_or_none(spark, tables_dir, "forest")
     if found is not None:
         return found
     rows = split_rows(spark, tables_dir)
     f = fc.fit_forest(rows.where(F.col("split") == "train"))
     f.metrics = holdout_metrics(f, rows)
-    f.save(spark, folder)
+    f.save(spark, _new_model_folder(spark, tables_dir, "forest"))
     return f
 
 
@@ -115,17 +141,17 @@ CURVE_SCHEMA = T.StructType([
 def boosted_model(spark: SparkSession, tables_dir: str) -> fc.Forecaster:
     """Boosted trees with early stopping; validation rows are a fixed tenth of
     the training side (by a hash of the key), so test rows never steer it."""
-    folder = model_folder(spark, tables_dir, "boosted")
-    found = _stored_or_none(spark, folder, "boosted")
+    found = _stored_or_none(spark, tables_dir, "boosted")
     if found is not None:
         return found
+    folder = _new_model_folder(spark, tables_dir, "boosted")
     rows = split_rows(spark, tables_dir)
     train = rows.where(F.col("split") == "train")
     in_valid = F.pmod(F.xxhash64("name", "date"), F.lit(VALIDATION_BUCKETS)) == 0
     result = fc.fit_boosted(train.where(~in_valid), train.where(in_valid))
     f = result.forecaster
     f.metrics = holdout_metrics(f, rows)
-    spark.createDataFrame(result.curve, CURVE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame(result.curve, CURVE_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
         os.path.join(folder, "curve"))
     f.save(spark, folder)
     return f

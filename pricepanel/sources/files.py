@@ -143,11 +143,11 @@ def _mean_std(xs: list[float]) -> tuple[float, float]:
     return m, (sum((x - m) ** 2 for x in xs) / len(xs)) ** 0.5
 
 
-def _write(df: DataFrame, v: Variant, path: str) -> None:
+def _write(df: DataFrame, v: Variant, path: str, mode: str) -> None:
     if v.format == "csv":
-        write_csv(df, path, mode="overwrite")
+        write_csv(df, path, mode=mode)
     else:
-        write_parquet(df, path, v.codec or "none", mode="overwrite")
+        write_parquet(df, path, v.codec or "none", mode=mode)
 
 
 def _read(spark: SparkSession, v: Variant, path: str) -> DataFrame:
@@ -170,8 +170,8 @@ def benchmark_formats(spark: SparkSession, panel: DataFrame, out_dir: str,
     """Write the panel at each scale in each format ``repeats`` times and read it back.
 
     Each scaled panel is checkpointed once, so every timed write starts from
-    the same stored input. Writes overwrite one folder per scale and variant
-    that this run created; reads scan every column (a no-op sink forces the
+    the same stored input. The first write of each scale and variant creates
+    its folder (and fails if it exists); later writes replace that folder; reads scan every column (a no-op sink forces the
     whole read). The first read-back is checked against the written rows by
     count and checksum. A codec the platform lacks gives a row with the error
     and no figures instead of failing the job.
@@ -186,9 +186,11 @@ def benchmark_formats(spark: SparkSession, panel: DataFrame, out_dir: str,
             label = (f"{scale}x", v.format, v.codec)
             try:
                 writes, reads = [], []
-                for _ in range(repeats):
+                for attempt in range(repeats):
+                    # The first write creates the folder; later ones replace only it.
+                    mode = "errorifexists" if attempt == 0 else "overwrite"
                     t0 = time.perf_counter()
-                    _write(source, v, path)
+                    _write(source, v, path, mode)
                     writes.append(time.perf_counter() - t0)
                 size = data_bytes(spark, path)
                 for _ in range(repeats):

@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 BUCKET = "bucket"
 
 
+def _info_path(path: str) -> str:
+    """Descriptor written beside a store when it is created."""
+    return path.rstrip("/") + "_store_info"
+
+
 def bucket_of(key: str | Column, buckets: int) -> Column:
     """Stable bucket number of a ticker."""
     k = F.col(key) if isinstance(key, str) else key
@@ -36,8 +41,18 @@ def _layout(df: DataFrame, buckets: int, key: str, time: str) -> DataFrame:
 
 
 def create(df: DataFrame, path: str, buckets: int, key: str = "name", time: str = "date") -> None:
-    """Write a new store; fails if ``path`` already exists."""
+    """Write a new store and its descriptor; fails if ``path`` already exists."""
     _layout(df, buckets, key, time).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+    df.sparkSession.createDataFrame([(buckets, key, time)], "buckets int, key string, time string") \
+        .coalesce(1).write.mode("errorifexists").json(_info_path(path))
+
+
+def buckets_of(spark: SparkSession, path: str) -> int:
+    """Bucket count of a store made by :func:`create`; an error for any other folder."""
+    row = spark.read.schema("buckets int, key string, time string").json(_info_path(path)).first()
+    if row is None:
+        raise ValueError(f"{path} is not a ticker store made by this library")
+    return int(row["buckets"])
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
@@ -57,8 +72,11 @@ def replace_buckets(spark: SparkSession, rows: DataFrame, path: str, buckets: in
 
     ``rows`` must hold the complete new content of each bucket it touches. It
     is checkpointed to the shared checkpoint folder first, which cuts its
-    lineage from the files about to be replaced.
+    lineage from the files about to be replaced. Only stores made by
+    :func:`create` are rewritten, and only with their own bucket count.
     """
+    if buckets_of(spark, path) != buckets:
+        raise ValueError(f"{path} was created with another bucket count than {buckets}")
     staged = _layout(rows, buckets, key, time).checkpoint(eager=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -30,6 +30,7 @@ def pub(pid, h, status, name, date, o, hi, lo, c, v):
 
 
 def test_reject_reasons_in_order(spark):
+    # Publications made up for the test, several of them deliberately broken.
     rows = [
         pub(1, 10, "final", "A", SAT, -1.0, 1.0, 2.0, 1.0, 0),      # weekend wins over the rest
         pub(2, 10, "final", "A", MON, 0.0, 1.0, 1.0, 1.0, 5),       # open not above 0
@@ -42,6 +43,7 @@ def test_reject_reasons_in_order(spark):
 
 
 def test_latest_publication_wins_whatever_the_arrival(spark):
+    # Publications made up for the test.
     rows = [
         pub(10, 15, "snapshot", "A", MON, 1.0, 2.0, 1.0, 1.5, 10),
         pub(30, 21, "final", "A", MON, 1.0, 2.0, 1.0, 1.8, 30),
@@ -53,6 +55,7 @@ def test_latest_publication_wins_whatever_the_arrival(spark):
 
 
 def test_settle_updates_and_inserts(spark):
+    # History and publications made up for the test.
     history = spark.createDataFrame(
         [(MON, 1.0, 1.0, 1.0, 1.0, 1, "A"), (MON, 5.0, 5.0, 5.0, 5.0, 5, "B")], PANEL_SCHEMA)
     rows = [pub(1, 21, "final", "A", MON, 2.0, None, None, 2.0, None),

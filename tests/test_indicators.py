@@ -15,6 +15,7 @@ D0 = dt.date(2020, 1, 1)
 
 
 def panel(spark, closes, name="A", shuffle=True, extra=True):
+    # Bars made up for the test.
     rows = [(D0 + dt.timedelta(days=i), c, c, c, c, 100, name) for i, c in enumerate(closes)]
     if extra:
         # A second ticker with other prices must not change the first one's results.

@@ -19,6 +19,7 @@ D0 = dt.date(2019, 9, 2)
 
 
 def odd_panel(spark):
+    # Bars made up for the test, with NaN, NULLs, odd names and a repeated row.
     rows = [
         (D0, 1.0, 2.0, 0.5, float("nan"), 10, "AAPL"),
         (D0, None, None, None, None, None, "  spaced "),
