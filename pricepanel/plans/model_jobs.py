@@ -20,8 +20,12 @@ from pyspark.sql import types as T
 
 from pricepanel.models import forecasters as fc
 from pricepanel.operators import evaluation as ev
+from pricepanel.functions.columns import all_present
+from pricepanel.operators import explore as ex
+from pricepanel.operators import indicators as ind
 from pricepanel.operators import splits as sp
 from pricepanel.plans.forecast_jobs import labelled_rows, stored_rows
+from pricepanel.sources.panel import load_panel
 from pricepanel.sources.workspace import checkpoint_root, new_run_dir
 
 TEST_SIZE = 0.2
@@ -325,3 +329,30 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     return spark.createDataFrame(
         data, "model string, rmse double, mae double, r2 double, is_winner boolean, margin double")
+
+
+def forecast_series(features: DataFrame, forecasters: list[fc.Forecaster]) -> DataFrame:
+    """Scorable feature rows with one ``<model>_prediction`` column per forecaster.
+
+    Rows need their eight features, not a label, so each ticker's last day is
+    scored too. The forecasters are applied one after another as plain
+    transforms: a map over the rows, no shuffle.
+    """
+    out = features.where(all_present(sp.MODEL_FEATURES))
+    for f in forecasters:
+        out = f.predict(out, f"{f.name}_prediction")
+    return out
+
+
+def ticker_forecast(spark: SparkSession, tables_dir: str, ticker: str = "IDXQ",
+                    start=None, end=None) -> DataFrame:
+    """One ticker's series with indicators, label and every saved model's forecast.
+
+    Indicators come from the ticker's full history; the ticker filter reaches
+    the scan, and the optional date range is applied after the windows.
+    """
+    models = _all_models(spark, tables_dir)
+    feats = ind.add_features(load_panel(spark, tables_dir)).where(F.col("name") == F.lit(ticker))
+    series = ex.date_range(forecast_series(feats, models), start, end)
+    return series.select("name", "date", "close", "sma_20", "sma_50", "rsi_14", "daily_return", "next_close",
+                         *[f"{f.name}_prediction" for f in models])
