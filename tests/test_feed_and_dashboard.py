@@ -126,3 +126,24 @@ def test_settle_job_is_idempotent(spark, sf001):
     once = sorted(store.read(spark, panel_store).collect())
     feed_jobs.merge_feed_into_store(spark, panel_store, feed, os.path.join(folder, "q2"), 8)
     assert sorted(store.read(spark, panel_store).collect()) == once
+
+
+def test_feature_refresh_rerun_changes_nothing(spark, sf001):
+    from pricepanel.operators import indicators as ind
+    from pricepanel.plans import feed_jobs
+    from pricepanel.sources import store
+    from pricepanel.sources.panel import load_panel
+    folder = tempfile.mkdtemp(prefix="refresh-")
+    features, panel_store = os.path.join(folder, "features"), os.path.join(folder, "panel")
+    history = load_panel(spark, sf001)
+    store.create(ind.add_features(history), features, 8)
+    store.create(history.withColumn("source", F.lit("history")), panel_store, 8)
+    winners = feed_jobs.merge_feed_into_store(spark, panel_store, feed_jobs.read_feed(spark, sf001),
+                                              os.path.join(folder, "q"), 8)
+    settled = store.read(spark, panel_store)
+    feed_jobs.refresh_features(spark, features, settled, winners, 8)
+    once = sorted(store.read(spark, features).collect(), key=repr)
+    rebuilt = ind.add_features(settled.select(*ind.FEATURE_COLUMNS[:7]))
+    assert once == sorted(rebuilt.select(*store.read(spark, features).columns).collect(), key=repr)
+    feed_jobs.refresh_features(spark, features, settled, winners, 8)
+    assert sorted(store.read(spark, features).collect(), key=repr) == once
