@@ -47,6 +47,51 @@ def mean_of_micros(total: Column, count: Column) -> Column:
     return F.when(count > 0, (total.cast("double") / float(PRICE_SCALE)) / count.cast("double"))
 
 
+def scaled(c: str | Column, scale: float) -> Column:
+    """A value as a whole number of ``1 / scale`` units."""
+    return F.rint(col_(c) * F.lit(float(scale))).cast("long")
+
+
+def scaled_mean(units: Column, scale: float) -> Column:
+    """Aggregate: mean of whole units, converted back once; NULL without values.
+
+    The sum is an exact integer, so the mean does not depend on the order in
+    which partial sums are merged.
+    """
+    n = F.count(units)
+    return F.when(n > 0, (F.sum(units).cast("double") / float(scale)) / n.cast("double"))
+
+
+def scaled_std(units: Column, scale: float, ddof: int = 0) -> Column:
+    """Aggregate: standard deviation of whole units (``ddof`` 0 population, 1 sample).
+
+    ``n * sum(x^2) - sum(x)^2`` is formed exactly in 38-digit integers and
+    converted to a double once, so the result is exact up to that conversion
+    and the square root, and independent of merge order.
+    """
+    big = "decimal(38,0)"
+    n = F.count(units)
+    s1 = F.sum(units).cast(big)
+    s2 = F.sum(units.cast(big) * units.cast(big))
+    spread = n.cast(big) * s2 - s1 * s1
+    denom = (n * (n - F.lit(ddof))).cast("double")
+    return F.when(n > ddof, F.sqrt((integer_to_double(spread) / denom) / float(scale) / float(scale)))
+
+
+SPLIT = 2 ** 40
+
+
+def integer_to_double(big: Column) -> Column:
+    """A non-negative integer of up to about 2^93 as a double, by a fixed rule.
+
+    High and low parts are both exact doubles, and one addition rounds them,
+    so every engine that follows the same rule gets the same bits.
+    """
+    high = F.floor(big / F.lit(SPLIT)).cast("long")
+    low = (big - high.cast("decimal(38,0)") * F.lit(SPLIT)).cast("long")
+    return high.cast("double") * float(SPLIT) + low.cast("double")
+
+
 def rsi_from_sums(gain_sum: Column, loss_sum: Column) -> Column:
     """RSI from the gain and loss totals of one frame.
 

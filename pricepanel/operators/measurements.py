@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricepanel.functions.columns import scaled, scaled_mean, scaled_std
+
 MB = float(2 ** 20)
+# Timings are summed in whole nanoseconds, exactly.
+NANOS = 1e9
 
 # Preference order for ties: storage variants and engines, earliest first.
 VARIANT_ORDER = ["csv", "none", "snappy", "gzip", "zstd", "lz4", "brotli"]
@@ -32,15 +36,26 @@ def _order_rank(c: Column, order: list[str]) -> Column:
     return rank
 
 
+def _nanos(c: Column) -> Column:
+    return scaled(c, NANOS)
+
+
 def storage_run_summary(runs: DataFrame) -> DataFrame:
-    """Mean and population spread of write and read times per session and variant."""
+    """Mean and population spread of write and read times per session and variant.
+
+    Sums are exact (whole nanoseconds), so the figures do not depend on how
+    the log is partitioned.
+    """
     once = runs.dropDuplicates()
+    write_bytes = _phase("write", "file_bytes")
     agg = once.groupBy(*STORAGE_KEYS).agg(
-        F.avg(_phase("write")).alias("write_time"),
-        F.stddev_pop(_phase("write")).alias("write_std"),
-        F.avg(_phase("read")).alias("read_time"),
-        F.stddev_pop(_phase("read")).alias("read_std"),
-        (F.avg(_phase("write", "file_bytes")) / F.lit(MB)).alias("file_size_mb"),
+        scaled_mean(_nanos(_phase("write")), NANOS).alias("write_time"),
+        scaled_std(_nanos(_phase("write")), NANOS).alias("write_std"),
+        scaled_mean(_nanos(_phase("read")), NANOS).alias("read_time"),
+        scaled_std(_nanos(_phase("read")), NANOS).alias("read_std"),
+        F.when(F.count(write_bytes) > 0,
+               (F.sum(write_bytes).cast("double") / F.count(write_bytes).cast("double")) / F.lit(MB))
+        .alias("file_size_mb"),
         F.count_if(F.col("seconds").isNotNull()).alias("ok_attempts"),
         F.count_if(F.col("seconds").isNull()).alias("failed_attempts"),
     )
@@ -97,8 +112,8 @@ def operation_run_summary(runs: DataFrame) -> DataFrame:
     """Mean and population spread of operation timings per session, operation and engine."""
     once = runs.dropDuplicates()
     return once.groupBy("session_id", "operation", "engine").agg(
-        F.avg("seconds").alias("mean_seconds"),
-        F.stddev_pop("seconds").alias("std_seconds"),
+        scaled_mean(_nanos(F.col("seconds")), NANOS).alias("mean_seconds"),
+        scaled_std(_nanos(F.col("seconds")), NANOS).alias("std_seconds"),
         F.count_if(F.col("seconds").isNotNull()).alias("ok_attempts"),
         F.count_if(F.col("seconds").isNull()).alias("failed_attempts"),
     )
@@ -112,8 +127,14 @@ def operation_speedups(summary: DataFrame, baseline: str = "single_thread") -> D
     with_speedup = others.select(
         "session_id", "operation", "engine",
         _ratio(F.col("__base"), F.col("mean_seconds")).alias("speedup"))
+    # The mean is added up in operation order, so it does not depend on the
+    # order rows arrive in; a session and engine hold one row per operation.
     per_engine = Window.partitionBy("session_id", "engine")
-    return with_speedup.withColumn("mean_speedup", F.avg("speedup").over(per_engine))
+    present = F.filter(F.array_sort(F.collect_list(F.struct("operation", "speedup")).over(per_engine)),
+                       lambda x: x["speedup"].isNotNull())
+    total = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x["speedup"])
+    mean = F.when(F.size(present) > 0, total / F.size(present).cast("double"))
+    return with_speedup.withColumn("mean_speedup", mean)
 
 
 def best_engine(summary: DataFrame) -> DataFrame:

@@ -74,15 +74,33 @@ def best_engine_per_operation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # --- The same results in SQL over views named like the tables. -------------
 
-STORAGE_SUMMARY_CTE = """
-WITH once AS (SELECT DISTINCT * FROM storage_runs),
+
+def exact_std_sql(expr: str, scale: str, ddof: int = 0) -> str:
+    """SQL for the standard deviation of whole units, converted like ``integer_to_double``."""
+    h = f"CAST({expr} AS HUGEINT)"
+    spread = f"(count({expr}) * sum({h} * {h}) - sum({h}) * sum({h}))"
+    as_double = (f"(CAST({spread} // 1099511627776 AS DOUBLE) * 1099511627776.0"
+                 f" + CAST({spread} % 1099511627776 AS DOUBLE))")
+    return (f"CASE WHEN count({expr}) > {ddof} THEN sqrt(({as_double}"
+            f" / CAST(count({expr}) * (count({expr}) - {ddof}) AS DOUBLE)) / {scale} / {scale}) END")
+
+
+def exact_mean_sql(expr: str, scale: str) -> str:
+    return f"CASE WHEN count({expr}) > 0 THEN (CAST(sum({expr}) AS DOUBLE) / {scale}) / CAST(count({expr}) AS DOUBLE) END"
+
+
+STORAGE_SUMMARY_CTE = f"""
+WITH once AS (SELECT *, CAST(round_even(seconds * 1000000000.0, 0) AS BIGINT) AS ns
+              FROM (SELECT DISTINCT * FROM storage_runs)),
 s AS (
   SELECT session_id, scale, format, codec,
-    avg(seconds) FILTER (WHERE phase = 'write') AS write_time,
-    stddev_pop(seconds) FILTER (WHERE phase = 'write') AS write_std,
-    avg(seconds) FILTER (WHERE phase = 'read') AS read_time,
-    stddev_pop(seconds) FILTER (WHERE phase = 'read') AS read_std,
-    avg(file_bytes) FILTER (WHERE phase = 'write') / 1048576.0 AS file_size_mb,
+    {exact_mean_sql("CASE WHEN phase = 'write' THEN ns END", "1000000000.0")} AS write_time,
+    {exact_std_sql("CASE WHEN phase = 'write' THEN ns END", "1000000000.0")} AS write_std,
+    {exact_mean_sql("CASE WHEN phase = 'read' THEN ns END", "1000000000.0")} AS read_time,
+    {exact_std_sql("CASE WHEN phase = 'read' THEN ns END", "1000000000.0")} AS read_std,
+    CASE WHEN count(file_bytes) FILTER (WHERE phase = 'write') > 0
+         THEN (CAST(sum(file_bytes) FILTER (WHERE phase = 'write') AS DOUBLE)
+               / CAST(count(file_bytes) FILTER (WHERE phase = 'write') AS DOUBLE)) / 1048576.0 END AS file_size_mb,
     count(*) FILTER (WHERE seconds IS NOT NULL) AS ok_attempts,
     count(*) FILTER (WHERE seconds IS NULL) AS failed_attempts
   FROM once GROUP BY session_id, scale, format, codec
@@ -125,10 +143,13 @@ ranked AS (
 )
 SELECT session_id, scale, metric, label AS best, value FROM ranked WHERE pick = 1"""
 
-OP_SUMMARY_CTE = """
-WITH once AS (SELECT DISTINCT * FROM op_runs),
+OP_SUMMARY_CTE = f"""
+WITH once AS (SELECT *, CAST(round_even(seconds * 1000000000.0, 0) AS BIGINT) AS ns
+              FROM (SELECT DISTINCT * FROM op_runs)),
 summary AS (
-  SELECT session_id, operation, engine, avg(seconds) AS mean_seconds, stddev_pop(seconds) AS std_seconds,
+  SELECT session_id, operation, engine,
+    {exact_mean_sql("ns", "1000000000.0")} AS mean_seconds,
+    {exact_std_sql("ns", "1000000000.0")} AS std_seconds,
     count(*) FILTER (WHERE seconds IS NOT NULL) AS ok_attempts,
     count(*) FILTER (WHERE seconds IS NULL) AS failed_attempts
   FROM once GROUP BY session_id, operation, engine
@@ -143,8 +164,17 @@ sp AS (
   FROM summary v JOIN summary b
     ON b.engine = 'single_thread' AND v.session_id = b.session_id AND v.operation = b.operation
   WHERE v.engine <> 'single_thread'
+),
+m AS (
+  SELECT session_id, engine,
+    CASE WHEN count(speedup) > 0
+         THEN list_reduce(list_prepend(0.0::DOUBLE, list(speedup ORDER BY operation COLLATE C)
+                                       FILTER (WHERE speedup IS NOT NULL)), lambda a, x: a + x)
+              / CAST(count(speedup) AS DOUBLE) END AS mean_speedup
+  FROM sp GROUP BY session_id, engine
 )
-SELECT *, avg(speedup) OVER (PARTITION BY session_id, engine) AS mean_speedup FROM sp"""
+SELECT sp.session_id, sp.operation, sp.engine, sp.speedup, m.mean_speedup
+FROM sp JOIN m USING (session_id, engine)"""
 
 BEST_ENGINE_PER_OPERATION_SQL = OP_SUMMARY_CTE + """,
 ranked AS (
