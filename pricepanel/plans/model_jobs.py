@@ -356,3 +356,12 @@ def ticker_forecast(spark: SparkSession, tables_dir: str, ticker: str = "IDXQ",
     series = ex.date_range(forecast_series(feats, models), start, end)
     return series.select("name", "date", "close", "sma_20", "sma_50", "rsi_14", "daily_return", "next_close",
                          *[f"{f.name}_prediction" for f in models])
+
+
+# --- The same result in SQL: every training job stores the eight features in order.
+
+MODEL_MANIFEST_SQL = """
+SELECT m.model, CAST(f.position AS INTEGER) AS position, f.feature, false AS from_default
+FROM (VALUES ('linear'), ('boosted'), ('forest')) AS m(model),
+     (VALUES (1, 'open'), (2, 'high'), (3, 'low'), (4, 'close'), (5, 'volume'),
+             (6, 'sma_20'), (7, 'sma_50'), (8, 'rsi_14')) AS f(position, feature)"""
