@@ -110,12 +110,12 @@ def ticker_search(panel: DataFrame, search: str) -> DataFrame:
 def sorted_panel(panel: DataFrame) -> DataFrame:
     """Every row in (name, date) order with its 1-based position.
 
-    Positions come from per-ticker offsets, and the final order is a range
-    partitioned sort, so no step runs the whole panel through one task.
+    Positions come from per-ticker offsets; the rows are range partitioned by
+    ticker once, which both feeds the per-ticker rank and leaves the output
+    in global order, so no step runs the whole panel through one task.
     """
-    with_pos = global_positions(panel, "name", "date", "position")
-    return with_pos.select("position", "date", "open", "high", "low", "close", "volume", "name") \
-        .orderBy("position")
+    with_pos = global_positions(panel, "name", "date", "position", ordered=True)
+    return with_pos.select("position", "date", "open", "high", "low", "close", "volume", "name")
 
 
 def preview(panel: DataFrame, n: int = 5) -> DataFrame:

@@ -15,22 +15,28 @@ from pyspark.sql import functions as F
 
 
 def global_positions(df: DataFrame, key: str = "name", time: str = "date",
-                     out: str = "position") -> DataFrame:
+                     out: str = "position", ordered: bool = False) -> DataFrame:
     """Adds ``out``: 1-based position in ``(key, time)`` order across the whole table.
 
     The offsets table has one row per key; joining it back is left to adaptive
     execution, which broadcasts it when its measured size is small and falls
-    back to a shuffle join otherwise.
+    back to a shuffle join otherwise. With ``ordered`` the rows are range
+    partitioned by key before the rank window: that placement also satisfies
+    the window, and after a local sort the result is in global ``out`` order
+    with no further shuffle.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     running = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(key, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
     in_key = Window.partitionBy(key).orderBy(time)
-    return (
-        df.join(offsets, key)
-        .withColumn(out, (F.col("__offset") + F.row_number().over(in_key)).cast("long"))
+    placed = df.join(offsets, key)
+    if ordered:
+        placed = placed.repartitionByRange(key)
+    ranked = (
+        placed.withColumn(out, (F.col("__offset") + F.row_number().over(in_key)).cast("long"))
         .drop("__offset")
     )
+    return ranked.sortWithinPartitions(out) if ordered else ranked
 
 
 def train_rows(n: int, test_size: float) -> int:

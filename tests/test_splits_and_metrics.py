@@ -105,3 +105,11 @@ def test_predicted_change_of_zero_close_is_null(spark):
     df = spark.createDataFrame([(0.0, 1.0), (2.0, 3.0)], "close double, prediction double")
     got = [r[0] for r in df.select(ev.predicted_change(F.col("prediction"), F.col("close"))).collect()]
     assert got == [None, 50.0]
+
+
+def test_sorted_panel_comes_back_in_order(spark, sf001):
+    from pricepanel.plans.explore_jobs import sorted_panel
+    rows = sorted_panel(spark, sf001).collect()
+    assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(r["name"], r["date"]) for r in rows]
+    assert keys == sorted(keys, key=lambda k: (k[0].encode("utf-8"), k[1]))
