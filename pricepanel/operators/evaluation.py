@@ -62,18 +62,28 @@ def residuals(rows: DataFrame, actual: str = "next_close", predicted: str = "pre
     return rows.withColumn("residual", F.col(actual) - F.col(predicted))
 
 
-def histogram(values: DataFrame, group: Sequence[str], value: str, bins: int = 50) -> DataFrame:
+def histogram(values: DataFrame, group: Sequence[str], value: str, bins: int = 50,
+              many_groups: bool = False) -> DataFrame:
     """Equal-width histogram per group from the group's smallest to largest value.
 
     Bins are closed below and open above except the last, which also holds the
-    maximum; when all values are equal they sit in bin 1. The per-group bounds
-    are one row per group, so joining them back is a small-side join.
+    maximum; when all values are equal they sit in bin 1.
+
+    With few groups (one per model) the bounds are a tiny table joined back.
+    With ``many_groups`` (one per request) the bounds come from a window over
+    the group instead: the rows are shuffled once by group, and the bin
+    counts reuse that placement, so no series-sized join is needed.
     """
     g = list(group)
-    bounds = values.groupBy(*g).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
+    if many_groups:
+        whole = Window.partitionBy(*g)
+        placed = values.withColumns({"__lo": F.min(value).over(whole), "__hi": F.max(value).over(whole)})
+    else:
+        bounds = values.groupBy(*g).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
+        placed = values.join(bounds, g)
     w = (F.col("__hi") - F.col("__lo")) / F.lit(float(bins))
     raw_bin = F.floor((F.col(value) - F.col("__lo")) / w).cast("int") + 1
-    binned = values.join(bounds, g).select(
+    binned = placed.select(
         *g, "__lo", w.alias("__w"),
         F.when(w > 0, F.least(raw_bin, F.lit(bins))).otherwise(F.lit(1)).alias("bin"),
     )
