@@ -43,10 +43,12 @@ class NotFittedError(RuntimeError):
 class BoostingSettings:
     """Squared-error boosting: learning rate 0.05, up to 500 trees of at most
     32 leaves (depth 5), 90% of features per split, 80% of rows per round,
-    and 50 rounds of patience on the validation RMSE."""
+    and 50 rounds of patience on the validation RMSE. ``probe_rounds`` is the
+    size of a first, shorter fit that often already shows the stop."""
 
     step_size: float = 0.05
     max_rounds: int = 500
+    probe_rounds: int = 250
     max_depth: int = 5
     feature_fraction: str = "0.9"
     subsample: float = 0.8
@@ -190,22 +192,25 @@ class BoostingFit:
 def fit_boosted(train: DataFrame, valid: DataFrame, s: BoostingSettings = BoostingSettings()) -> BoostingFit:
     """Boosting with patience on a validation set taken from the training side.
 
-    MLlib's boosting has no patience, so the ensemble is grown to the round
-    limit once, the validation curve is read off it, and the stopping rule is
-    applied to that curve. With a fixed seed the first ``k`` trees of a longer
-    fit are exactly the trees of a ``k``-round fit, so the kept model is
-    refitted with the best round count (unless the best is the last round).
+    MLlib's boosting has no patience, so an ensemble is grown, the validation
+    curve is read off it, and the stopping rule is applied to that curve. With
+    a fixed seed the first ``k`` trees of a longer fit are exactly the trees of
+    a ``k``-round fit, so a shorter probe fit is tried first and the ensemble
+    is grown to the round limit only when the rule has not fired yet; the kept
+    model is refitted with the best round count (unless that is the last round
+    built). The result is the same as growing to the limit at once.
     """
     va = assembler()
-    fitted = boosted_estimator(s.max_rounds, s).fit(va.transform(train))
-    valid_curve = [math.sqrt(x) for x in fitted.evaluateEachIteration(va.transform(valid), "squared")]
-    train_curve = [math.sqrt(x) for x in fitted.evaluateEachIteration(va.transform(train), "squared")]
-    best, last = stop_round(valid_curve, s.patience)
+    train_v, valid_v = va.transform(train), va.transform(valid)
+    for rounds in sorted({min(s.probe_rounds, s.max_rounds), s.max_rounds}):
+        fitted = boosted_estimator(rounds, s).fit(train_v)
+        valid_curve = [math.sqrt(x) for x in fitted.evaluateEachIteration(valid_v, "squared")]
+        best, last = stop_round(valid_curve, s.patience)
+        if last - best >= s.patience or rounds == s.max_rounds:
+            break
+    train_curve = [math.sqrt(x) for x in fitted.evaluateEachIteration(train_v, "squared")]
     curve = [(r, train_curve[r - 1], valid_curve[r - 1]) for r in range(1, last + 1)]
-    if best == s.max_rounds:
-        gbt = fitted
-    else:
-        gbt = boosted_estimator(best, s).fit(va.transform(train))
+    gbt = fitted if best == rounds else boosted_estimator(best, s).fit(train_v)
     model = PipelineModel(stages=[va, gbt])
     return BoostingFit(Forecaster(name="boosted", model=model, best_round=best), curve, best)
 
