@@ -15,14 +15,11 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder of the session: ``spark.checkpoint.dir``, or where that is
+    unset a folder in the warehouse, which the driver and executors share as well."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
