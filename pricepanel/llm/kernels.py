@@ -126,3 +126,60 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
             power = mix(power[:-size] * _GOLD + power[size:])
             size *= 2
     return mix(out + np.uint64(width))
+
+
+def unique_sorted(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    keep = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=keep[1:])
+    return values[keep]
+
+
+def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """Per text the sorted distinct hashes of its runs of ``width`` lower-cased words.
+
+    A text with fewer words has one run, all of it; one without words has none.
+    """
+    for start, end in slices(column):
+        text, offsets = utf8_bytes(column.slice(start, end - start), lower=True)
+        begins, finishes, first = word_spans(text, offsets)
+        words = word_hashes(text, begins, finishes)
+        runs = window_hashes(words, width)
+        for a, z in zip(first[:-1], first[1:]):
+            if z - a >= width:
+                yield unique_sorted(runs[a:z - width + 1])
+            else:
+                yield window_hashes(words[a:z], z - a) if z > a else np.zeros(0, np.uint64)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Batches of a stream sorted by ``key``, cut so that no group is split."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        keys = batch.column(key).to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if held and last == 0 and held[0].column(key)[0].as_py() == keys[0]:
+            held.append(batch)
+            continue
+        ready = pa.Table.from_batches([*held, batch.slice(0, last)])
+        if ready.num_rows:
+            yield ready
+        held = [batch.slice(last)]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def join_labels(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For ``size`` items linked by pairs, the smallest index of each one's component."""
+    label = np.arange(size)
+    while True:
+        low = np.minimum(label[left], label[right])
+        new = label.copy()
+        np.minimum.at(new, label[left], low)
+        np.minimum.at(new, label[right], low)
+        new = new[new]
+        if np.array_equal(new, label):
+            return label
+        label = new
