@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Prices are stored to at most six decimals. As whole millionths they add up
-# exactly in 64-bit integers, so sums and means do not depend on the order in
-# which rows are added, and a window sum can be taken as the difference of two
-# running totals.
+# A price is split into whole millionths and what is left of it in units of 1e-18.
+# Both add up exactly in 64-bit integers, so sums and means do not depend on the
+# order in which rows are added, and a window sum can be taken as the difference of
+# two running totals. Most prices have at most six decimals and leave nothing.
 PRICE_SCALE = 1_000_000
+REST_SCALE = 10 ** 18
+REST_PER_MICRO = float(REST_SCALE // PRICE_SCALE)
 
 
 def col_(c: str | Column) -> Column:
@@ -38,13 +40,23 @@ def pct_change(new: Column, old: Column) -> Column:
 
 
 def micros(c: str | Column) -> Column:
-    """A price as a whole number of millionths (exact for six-decimal prices)."""
+    """A price's whole millionths, rounded; ``price_rest`` has the remainder."""
     return F.rint(col_(c) * F.lit(float(PRICE_SCALE))).cast("long")
 
 
-def mean_of_micros(total: Column, count: Column) -> Column:
-    """Mean price from a sum of millionths and a count; NULL when count is 0."""
-    return F.when(count > 0, (total.cast("double") / float(PRICE_SCALE)) / count.cast("double"))
+def price_rest(c: str | Column) -> Column:
+    """What a price holds beyond its whole millionths, in units of 1e-18; may be negative."""
+    return F.rint((col_(c) - micros(c) / F.lit(float(PRICE_SCALE))) * F.lit(float(REST_SCALE))).cast("long")
+
+
+def in_micros(total: Column, rest: Column) -> Column:
+    """A sum in millionths as a double, from the sums of both parts."""
+    return total.cast("double") + rest / F.lit(REST_PER_MICRO)
+
+
+def mean_of_micros(total: Column, rest: Column, count: Column) -> Column:
+    """Mean price from the sums of both parts and a count; NULL when count is 0."""
+    return F.when(count > 0, (in_micros(total, rest) / float(PRICE_SCALE)) / count.cast("double"))
 
 
 def scaled(c: str | Column, scale: float) -> Column:

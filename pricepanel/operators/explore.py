@@ -9,19 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.functions.columns import PRICE_SCALE, mean_of_micros, micros, scaled_std
+from pricepanel.functions.columns import mean_of_micros, micros, price_rest
 from pricepanel.operators.ordering import global_positions
 
 
 def ticker_stats(panel: DataFrame, column: str = "close") -> DataFrame:
     """Mean, sample standard deviation, min and max per ticker (partial aggregation).
 
-    Mean and standard deviation come from exact sums of millionths, so they
-    do not depend on the order in which partial sums are merged.
+    The mean comes from exact integer sums, so it does not depend on the order in
+    which partial sums are merged.
     """
     return panel.groupBy("name").agg(
-        mean_of_micros(F.sum(micros(column)), F.count(column)).alias(f"{column}_mean"),
-        scaled_std(micros(column), PRICE_SCALE, ddof=1).alias(f"{column}_std"),
+        mean_of_micros(F.sum(micros(column)), F.sum(price_rest(column)), F.count(column)).alias(f"{column}_mean"),
+        F.stddev_samp(column).alias(f"{column}_std"),
         F.min(column).alias(f"{column}_min"),
         F.max(column).alias(f"{column}_max"),
     )

@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.columns import (
+    in_micros,
     mean_of_micros,
     micros,
     pct_change,
+    price_rest,
     rsi_from_sums,
     rsi_zone,
 )
@@ -79,15 +81,17 @@ def add_sma(df: DataFrame, column: str = "close", n: int = 20, min_periods: int
     """
     if n < 1:
         raise ValueError(f"window must hold at least one row, got {n}")
-    total, count = f"__{out}_sum", f"__{out}_count"
+    total, rest, count = f"__{out}_sum", f"__{out}_rest", f"__{out}_count"
     run = _running(key, time)
     with_totals = df.withColumns({
         total: F.sum(F.coalesce(micros(column), F.lit(0))).over(run),
+        rest: F.sum(F.coalesce(price_rest(column), F.lit(0))).over(run),
         count: F.count(column).over(run),
     })
     in_frame = _last_rows(count, n, key, time)
-    mean = F.when(in_frame >= max(min_periods, 1), mean_of_micros(_last_rows(total, n, key, time), in_frame))
-    return with_totals.withColumn(out, mean).drop(total, count)
+    mean = F.when(in_frame >= max(min_periods, 1), mean_of_micros(
+        _last_rows(total, n, key, time), _last_rows(rest, n, key, time), in_frame))
+    return with_totals.withColumn(out, mean).drop(total, rest, count)
 
 
 def add_strict_mean(df: DataFrame, column: str = "close", n: int = 20, out: str = "rolling_mean",
@@ -118,22 +122,34 @@ def add_rsi(df: DataFrame, column: str = "close", period: int = 14, out: str = "
 
     Every row counts, and a missing change is a gain and a loss of 0, so both
     means share one divisor and ``G / L`` is the ratio of the two frame sums.
-    Changes are whole millionths, so those sums are exact.
+    Changes are whole units of both price parts, so those sums are exact.
     """
     if period < 1:
         raise ValueError(f"period must be at least one row, got {period}")
     w = series_window(key, time)
-    step = micros(column) - F.lag(micros(column)).over(w)
-    gain, loss = f"__{out}_gain", f"__{out}_loss"
-    run = _running(key, time)
-    with_totals = df.withColumns({
-        gain: F.sum(F.when(step > 0, step).otherwise(F.lit(0))).over(run),
-        loss: F.sum(F.when(step < 0, -step).otherwise(F.lit(0))).over(run),
-    })
-    return with_totals.withColumn(
-        out,
-        rsi_from_sums(_last_rows(gain, period, key, time), _last_rows(loss, period, key, time)),
-    ).drop(gain, loss)
+    parts = [part(column) - F.lag(part(column)).over(w) for part in (micros, price_rest)]
+    with_totals = df.withColumns(_gain_and_loss_totals(*parts, f"__{out}", _running(key, time)))
+    return with_totals.withColumn(out, _rsi_of_last(period, f"__{out}", key, time)).drop(
+        *[f"__{out}_{c}" for c in MOVES])
+
+
+MOVES = ("gain", "gain_rest", "loss", "loss_rest")
+
+
+def _gain_and_loss_totals(step: Column, rest: Column, prefix: str, run: Window) -> dict[str, Column]:
+    """Running totals of rises and falls, each in whole millionths and the remainder."""
+    move = in_micros(step, rest)
+    return {
+        f"{prefix}_gain": F.sum(F.when(move > 0, step).otherwise(F.lit(0))).over(run),
+        f"{prefix}_gain_rest": F.sum(F.when(move > 0, rest).otherwise(F.lit(0))).over(run),
+        f"{prefix}_loss": F.sum(F.when(move < 0, -step).otherwise(F.lit(0))).over(run),
+        f"{prefix}_loss_rest": F.sum(F.when(move < 0, -rest).otherwise(F.lit(0))).over(run),
+    }
+
+
+def _rsi_of_last(period: int, prefix: str, key: str, time: str) -> Column:
+    gain, gain_rest, loss, loss_rest = (_last_rows(f"{prefix}_{c}", period, key, time) for c in MOVES)
+    return rsi_from_sums(in_micros(gain, gain_rest), in_micros(loss, loss_rest))
 
 
 def daily_return_column(column: str = "close", fill_gaps: bool = False,
@@ -172,14 +188,16 @@ def add_features(panel: DataFrame, key: str = KEY, time: str = TIME,
     """
     w = series_window(key, time)
     run = _running(key, time)
-    price = micros("close")
+    price, rest = micros("close"), price_rest("close")
     neighbours = panel.withColumns({
         "__repeated": F.lag(time).over(w) == F.col(time),
         "__prev_close": F.lag("close").over(w),
         "__prev_micros": F.lag(price).over(w),
+        "__prev_rest": F.lag(rest).over(w),
         "next_close": F.lead("close").over(w),
         "next_date": F.lead(time).over(w),
         "__sum": F.sum(F.coalesce(price, F.lit(0))).over(run),
+        "__rest": F.sum(F.coalesce(rest, F.lit(0))).over(run),
         "__count": F.count("close").over(run),
     })
     guard = F.when(
@@ -188,21 +206,18 @@ def add_features(panel: DataFrame, key: str = KEY, time: str = TIME,
                                F.lit(" "), F.col(time).cast("string"))),
     ).otherwise(F.lit(True)).cast("boolean")
     checked = neighbours.where(guard)
-    step = price - F.col("__prev_micros")
 
     def mean_of_last(n: int) -> Column:
         in_frame = _last_rows("__count", n, key, time)
-        return F.when(in_frame >= 1, mean_of_micros(_last_rows("__sum", n, key, time), in_frame))
+        return mean_of_micros(_last_rows("__sum", n, key, time), _last_rows("__rest", n, key, time), in_frame)
 
     sums = checked.withColumns({
-        "__gain": F.sum(F.when(step > 0, step).otherwise(F.lit(0))).over(run),
-        "__loss": F.sum(F.when(step < 0, -step).otherwise(F.lit(0))).over(run),
+        **_gain_and_loss_totals(price - F.col("__prev_micros"), rest - F.col("__prev_rest"), "_", run),
         "sma_20": mean_of_last(20),
         "sma_50": mean_of_last(50),
         "daily_return": pct_change(F.col("close"), F.col("__prev_close")),
     })
-    with_rsi = sums.withColumn(
-        "rsi_14", rsi_from_sums(_last_rows("__gain", 14, key, time), _last_rows("__loss", 14, key, time)))
+    with_rsi = sums.withColumn("rsi_14", _rsi_of_last(14, "_", key, time))
     out = FEATURE_COLUMNS + (["next_date"] if with_next_date else [])
     return with_rsi.select(*out)
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pricepanel.operators import explore as ex
 from pricepanel.operators import indicators as ind
 from pricepanel.operators.splits import LABEL, MODEL_FEATURES
-from pricepanel.plans.benchmark_jobs import exact_std_sql
 from pricepanel.plans.indicator_jobs import FEATURES_SQL, PANEL_SQL
 from pricepanel.sources.panel import load_panel, read_panel, table_path
 
@@ -72,13 +71,13 @@ def ticker_window(spark: SparkSession, tables_dir: str, ticker: str = DEFAULT_TI
 
 # --- The same results in SQL over views named like the tables. -------------
 
-TICKER_STATS_SQL = PANEL_SQL + f"""
+TICKER_STATS_SQL = PANEL_SQL + """
 SELECT name,
        CASE WHEN count(close) > 0 THEN (CAST(sum(CAST(round_even(close * 1000000.0, 0) AS BIGINT)) AS DOUBLE) / 1000000.0)
                                     / CAST(count(close) AS DOUBLE) END AS close_mean,
-       {exact_std_sql("m", "1000000.0", ddof=1)} AS close_std,
+       stddev_samp(close) AS close_std,
        min(close) AS close_min, max(close) AS close_max
-FROM (SELECT *, CAST(round_even(close * 1000000.0, 0) AS BIGINT) AS m FROM panel) GROUP BY name"""
+FROM panel GROUP BY name"""
 
 DATASET_PROFILE_SQL = """
 SELECT (SELECT count(*) FROM daily_bars) AS rows,

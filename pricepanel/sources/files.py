@@ -8,7 +8,7 @@ import os
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,11 +17,11 @@ from pricepanel.sources.panel import PANEL_COLUMNS, PANEL_SCHEMA, PRICE_COLUMNS
 
 MB = float(2 ** 20)
 
-# CSV options shared by writer and reader: a header line, NULL as an empty
-# field, NaN as the text NaN, and text kept exactly (no trimming).
+# CSV options shared by writer and reader: a header line, NULL as an empty field and
+# an empty text as "", NaN as the text NaN, and text kept exactly (no trimming).
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "",
+    "escape": '"',
     "nanValue": "NaN",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
@@ -29,6 +29,7 @@ CSV_OPTIONS = {
 }
 
 CORRUPT = "_corrupt_record"
+EMPTY_TEXT = "\u0001"
 
 
 def scale_panel(panel: DataFrame, scale: int) -> DataFrame:
@@ -51,8 +52,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = PANEL_SCHEMA) -> DataFrame:
-    """CSV folder read with an explicit schema: no inference pass."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """CSV folder read with an explicit schema: no inference pass.
+
+    Quoted text may hold line breaks, so each file is read by one task; ``write_csv``
+    makes one file per task.
+    """
+    # The reader turns "" into NULL like an empty field unless it stands for something else.
+    read = spark.read.schema(schema).options(**CSV_OPTIONS).options(multiLine="true", emptyValue=EMPTY_TEXT).csv(path)
+    return read.select(*[
+        F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
 
 
 def write_parquet(df: DataFrame, path: str, codec: str = "snappy", mode: str = "errorifexists") -> None:
@@ -62,34 +71,46 @@ def write_parquet(df: DataFrame, path: str, codec: str = "snappy", mode: str = "
 def ingest_csv_panel(spark: SparkSession, source: str, out_path: str, quarantine_path: str) -> DataFrame:
     """Load a folder of daily price CSV files into the typed panel.
 
-    Lines are parsed against the panel schema in permissive mode: a line whose
-    date is not a calendar date, or whose price or volume is not a number,
-    keeps its raw text in a corrupt-record column. Those lines, and lines with
-    an empty name, go to ``quarantine_path`` with their file; the good lines
-    are cleaned (NaN as NULL, exact repeats once) and written as Parquet to
-    ``out_path``. Returns the stored panel.
+    Every field is read as text and checked before it is converted: a date must be a
+    calendar date, a price a plain number, NaN or empty, a volume a whole number or
+    empty, and a name must not be empty. Lines that fail, or have too few or too many
+    fields, go to ``quarantine_path`` with their text and file; the good lines are
+    cleaned (NaN as NULL, exact repeats once) and written as Parquet to ``out_path``.
+    Returns the stored panel. A file whose header names other columns, or the same in
+    another order, raises an error.
     """
-    schema = T.StructType(PANEL_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*PANEL_COLUMNS, CORRUPT]])
     parsed = (
-        spark.read.schema(schema).options(**CSV_OPTIONS)
+        spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false")
         .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
         .csv(source)
         .withColumn("__file", F.col("_metadata.file_path"))
     )
-    bad = F.col(CORRUPT).isNotNull() | F.col("name").isNull() | (F.col("name") == "")
-    rejected = parsed.where(bad).select(
-        F.coalesce(F.col(CORRUPT), F.concat_ws(",", *[F.col(c).cast("string") for c in PANEL_COLUMNS]))
-        .alias("line"),
+    date = F.when(F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.col("date").try_cast("date"))
+    fine = (
+        F.col(CORRUPT).isNull() & date.isNotNull() & (F.coalesce("name", F.lit("")) != "")
+        & _empty_or(F.col("volume"), r"^[+-]?\d+$", "bigint")
+    )
+    for c in PRICE_COLUMNS:
+        fine = fine & _empty_or(F.col(c), r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)$", "double")
+    rejected = parsed.where(~fine).select(
+        F.coalesce(F.col(CORRUPT), F.array_join(F.array(*PANEL_COLUMNS), ",", "")).alias("line"),
         F.col("__file").alias("file"),
     )
     rejected.write.mode("errorifexists").parquet(quarantine_path)
-    good = parsed.where(~bad).select(
-        "date", *[null_if_nan(c).alias(c) for c in PRICE_COLUMNS], "volume", "name"
+    good = parsed.where(fine).select(
+        date.alias("date"), *[null_if_nan(F.col(c).try_cast("double")).alias(c) for c in PRICE_COLUMNS],
+        F.col("volume").try_cast("bigint").alias("volume"), "name"
     ).dropDuplicates()
     good.write.mode("errorifexists").parquet(out_path)
     return spark.read.schema(PANEL_SCHEMA).parquet(out_path)
 
 
+def _empty_or(field: Column, pattern: str, kind: str) -> Column:
+    """True for an empty field, and for text of the given form that fits the type."""
+    return field.isNull() | (field == "") | (field.rlike(pattern) & field.try_cast(kind).isNotNull())
+
+
 def data_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the data files Spark wrote under ``path`` (markers excluded)."""
     sizes = (
@@ -204,6 +225,8 @@ def benchmark_formats(spark: SparkSession, panel: DataFrame, out_dir: str,
                 rm, rs = _mean_std(reads)
                 results.append((*label, back[0], size / MB, wm, ws, rm, rs, wm + rm, None))
             except Exception as exc:
-                # A codec the platform lacks is reported in the row, not raised.
+                # Only a codec that the platform lacks is reported in the row.
+                if "BadConfigurationException" not in str(exc):
+                    raise
                 results.append((*label, None, None, None, None, None, None, None, _root_cause(exc)))
     return spark.createDataFrame(results, BENCHMARK_SCHEMA)

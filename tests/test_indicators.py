@@ -145,3 +145,22 @@ def test_trailing_sums_equal_frame_sums(spark):
             frame = [c for c in closes[max(0, i - n + 1): i + 1] if c is not None]
             want = (sum(round(c * 1_000_000) for c in frame) / 1_000_000) / len(frame) if frame else None
             assert g == want, (n, i, g, want)
+
+
+def test_prices_below_a_millionth_keep_their_digits(spark):
+    """Closes of 1e-7 to 4e-7: means, spread and RSI follow them."""
+    import datetime as dt
+
+    from pricepanel.operators import explore
+    from pricepanel.operators import indicators as ind
+    from pricepanel.sources.panel import PANEL_SCHEMA
+    closes = [1e-7, 3e-7, 2e-7, 4e-7]
+    panel = spark.createDataFrame([(dt.date(2019, 1, 1 + i), c, c, c, c, 1, "T") for i, c in enumerate(closes)], PANEL_SCHEMA)
+    last = ind.add_features(panel).orderBy("date").collect()[-1]
+    assert last["sma_20"] == pytest.approx(2.5e-7, rel=1e-9)
+    assert last["rsi_14"] == pytest.approx(100 - 100 / (1 + 4 / 1), rel=1e-9)
+    alone = ind.add_rsi(ind.add_sma(panel, "close", 2), "close", 14).orderBy("date").collect()[-1]
+    assert alone["sma"] == pytest.approx(3e-7, rel=1e-9) and alone["rsi"] == pytest.approx(80.0, rel=1e-9)
+    stats = explore.ticker_stats(panel).first()
+    assert stats["close_mean"] == pytest.approx(2.5e-7, rel=1e-9)
+    assert stats["close_std"] == pytest.approx(1.2909944487358056e-7, rel=1e-9)

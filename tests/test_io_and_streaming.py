@@ -26,6 +26,9 @@ def odd_panel(spark):
         (D0, 1.5, 1.5, 1.5, 1.5, 0, 'quo"te,comma'),
         (D0, 2.0, 2.0, 2.0, 2.0, 3, "Ünïcødé"),
         (D0, 2.0, 2.0, 2.0, 2.0, 3, "Ünïcødé"),
+        (D0, 2.0, 2.0, 2.0, 2.0, 3, ""),
+        (D0, 2.0, 2.0, 2.0, 2.0, 3, None),
+        (D0, 2.0, 2.0, 2.0, 2.0, 3, "two\nlines"),
     ]
     return spark.createDataFrame(rows, PANEL_SCHEMA)
 
@@ -48,6 +51,25 @@ def test_csv_round_trip_keeps_rows(spark):
         assert fh.readline().strip() == "date,open,high,low,close,volume,name"
 
 
+def test_ingest_checks_every_field_and_the_header(spark):
+    """Lines made up for the test, most of them deliberately broken."""
+    src, out = tempfile.mkdtemp(prefix="ingest-src-"), tempfile.mkdtemp(prefix="ingest-out-")
+    good = "2019-09-02,1.5,2.0,0.5,1.5,10,AAA"
+    bad = [",1.0,2.0,0.5,1.5,10,AAA", "2019-09-02,1.5d,2.0,0.5,1.5,10,AAA", "2019-09-02,1.5,2.0,0.5,1.5,1.5,AAA",
+           "2019-09-02,1.5,2.0,0.5,1.5,10,AAA,9", "2019-09-02,1.5,2.0"]
+    with open(os.path.join(src, "prices.csv"), "w") as fh:
+        fh.write("\n".join(["date,open,high,low,close,volume,name", good, *bad]) + "\n")
+    kept = files.ingest_csv_panel(spark, src, os.path.join(out, "panel"), os.path.join(out, "bad"))
+    assert [tuple(r) for r in kept.collect()] == [(D0, 1.5, 2.0, 0.5, 1.5, 10, "AAA")]
+    assert sorted(r["line"] for r in spark.read.parquet(os.path.join(out, "bad")).collect()) == sorted(bad)
+
+    swapped = tempfile.mkdtemp(prefix="ingest-src-")
+    with open(os.path.join(swapped, "prices.csv"), "w") as fh:
+        fh.write(f"date,close,high,low,open,volume,name\n{good}\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        files.ingest_csv_panel(spark, swapped, os.path.join(out, "panel2"), os.path.join(out, "bad2"))
+
+
 def test_ingest_quarantines_bad_lines(spark):
     src = tempfile.mkdtemp(prefix="ingest-src-")
     # Lines made up for the test, two of them deliberately broken.
