@@ -13,11 +13,12 @@ from __future__ import annotations
 import json
 import math
 import os
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,17 +42,16 @@ class NotFittedError(RuntimeError):
 
 @dataclass
 class BoostingSettings:
-    """Squared-error boosting: learning rate 0.05, up to 500 trees of at most
-    32 leaves (depth 5), 90% of features per split, 80% of rows per round,
-    and 50 rounds of patience on the validation RMSE. ``probe_rounds`` is the
-    size of a first, shorter fit that often already shows the stop."""
+    """Squared-error boosting: learning rate 0.05, up to 500 trees of at most 16
+    leaves (depth 4), 90% of features per split, a new 80% sample of the rows every
+    5 rounds, and 50 rounds of patience on the validation RMSE."""
 
     step_size: float = 0.05
     max_rounds: int = 500
-    probe_rounds: int = 250
-    max_depth: int = 5
+    max_depth: int = 4
     feature_fraction: str = "0.9"
     subsample: float = 0.8
+    rounds_per_sample: int = 5
     patience: int = 50
     max_bins: int = 255
     seed: int = 42
@@ -92,11 +92,11 @@ def forest_estimator(s: ForestSettings = ForestSettings()) -> RandomForestRegres
                                  seed=s.seed)
 
 
-def boosted_estimator(rounds: int, s: BoostingSettings = BoostingSettings()) -> GBTRegressor:
-    return GBTRegressor(featuresCol=FEATURES_COL, labelCol=LABEL, lossType="squared",
-                        maxIter=rounds, stepSize=s.step_size, maxDepth=s.max_depth,
-                        featureSubsetStrategy=s.feature_fraction, subsamplingRate=s.subsample,
-                        maxBins=s.max_bins, seed=s.seed, checkpointInterval=10)
+def tree_estimator(s: BoostingSettings, depth: int, label: str, seed: int) -> RandomForestRegressor:
+    """One regression tree; the forest estimator alone can sample features per split."""
+    return RandomForestRegressor(featuresCol=FEATURES_COL, labelCol=label, predictionCol="step", numTrees=1,
+                                 maxDepth=depth, featureSubsetStrategy=s.feature_fraction, subsamplingRate=1.0,
+                                 bootstrap=False, maxBins=s.max_bins, seed=seed)
 
 
 @dataclass
@@ -167,21 +167,6 @@ def fit_forest(train: DataFrame, s: ForestSettings = ForestSettings()) -> Foreca
     return Forecaster(name="forest", model=model)
 
 
-def stop_round(valid_rmse: list[float], patience: int) -> tuple[int, int]:
-    """(best round, last round built) under early stopping, rounds from 1.
-
-    Building stops once ``patience`` rounds have passed without a new lowest
-    validation RMSE; the earliest round wins ties.
-    """
-    best, best_value = 1, math.inf
-    for r, v in enumerate(valid_rmse, start=1):
-        if v < best_value:
-            best, best_value = r, v
-        if r - best >= patience:
-            return best, r
-    return best, len(valid_rmse)
-
-
 @dataclass
 class BoostingFit:
     forecaster: Forecaster
@@ -190,31 +175,58 @@ class BoostingFit:
 
 
 def fit_boosted(train: DataFrame, valid: DataFrame, s: BoostingSettings = BoostingSettings()) -> BoostingFit:
-    """Boosting with patience on a validation set taken from the training side.
-
-    MLlib's boosting has no patience, so an ensemble is grown, the validation
-    curve is read off it, and the stopping rule is applied to that curve. With
-    a fixed seed the first ``k`` trees of a longer fit are exactly the trees of
-    a ``k``-round fit, so a shorter probe fit is tried first and the ensemble
-    is grown to the round limit only when the rule has not fired yet; the kept
-    model is refitted with the best round count (unless that is the last round
-    built). The result is the same as growing to the limit at once.
+    """Boosting with early stopping on a validation set taken from the training side.
+
+    Each round fits one tree on what the rounds before left over, and measures both
+    sides. Rounds end ``patience`` after the lowest validation RMSE (the earliest on
+    ties), and the trees up to that one are kept, behind a single leaf that holds the
+    mean label. Every new row sample starts from rows and guesses written to the
+    checkpoint folder, so plans stay short and lost executors cost little.
     """
     va = assembler()
-    train_v, valid_v = va.transform(train), va.transform(valid)
-    for rounds in sorted({min(s.probe_rounds, s.max_rounds), s.max_rounds}):
-        fitted = boosted_estimator(rounds, s).fit(train_v)
-        valid_curve = [math.sqrt(x) for x in fitted.evaluateEachIteration(valid_v, "squared")]
-        best, last = stop_round(valid_curve, s.patience)
-        if last - best >= s.patience or rounds == s.max_rounds:
+    rows = va.transform(train.withColumn("valid", F.lit(False)).unionByName(valid.withColumn("valid", F.lit(True))))
+    rows = rows.select(FEATURES_COL, F.col(LABEL).cast("double").alias("left"), "valid",
+                       F.xxhash64("name", "date").alias("row")).checkpoint()
+    trees, weights, curve = [], [], []
+    best, best_rmse = 0, math.inf
+    for r in range(s.max_rounds + 1):  # round 0 is the mean
+        if r % s.rounds_per_sample == 1 or s.rounds_per_sample == 1:
+            rows = rows.checkpoint()
+        draw = F.pmod(F.xxhash64("row", F.lit(s.seed), F.lit((r - 1) // s.rounds_per_sample)), F.lit(10_000))
+        sample = rows.where("not valid")
+        if r:
+            sample = sample.where(draw < int(s.subsample * 10_000))
+        fitted = tree_estimator(s, s.max_depth if r else 0, "left", s.seed + r).fit(sample)
+        trees.append(fitted._java_obj.trees()[0])
+        weights.append(s.step_size if r else 1.0)
+        rows = fitted.transform(rows).withColumn("left", F.col("left") - F.lit(weights[-1]) * F.col("step")).drop("step")
+        if not r:
+            continue
+        square = F.col("left") * F.col("left")
+        train_rmse, valid_rmse = rows.agg(F.sqrt(F.avg(F.when(~F.col("valid"), square))),
+                                          F.sqrt(F.avg(F.when(F.col("valid"), square)))).first()
+        curve.append((r, train_rmse, valid_rmse))
+        if (valid_rmse if valid_rmse is not None else math.inf) < best_rmse or not best:
+            best, best_rmse = r, valid_rmse if valid_rmse is not None else math.inf
+        if r - best >= s.patience:
             break
-    train_curve = [math.sqrt(x) for x in fitted.evaluateEachIteration(train_v, "squared")]
-    curve = [(r, train_curve[r - 1], valid_curve[r - 1]) for r in range(1, last + 1)]
-    gbt = fitted if best == rounds else boosted_estimator(best, s).fit(train_v)
-    model = PipelineModel(stages=[va, gbt])
+    model = PipelineModel(stages=[va, _ensemble(train.sparkSession, trees[:best + 1], weights[:best + 1])])
     return BoostingFit(Forecaster(name="boosted", model=model, best_round=best), curve, best)
 
 
+def _ensemble(spark: SparkSession, trees: list, weights: list[float]) -> GBTRegressionModel:
+    """Fitted trees as one MLlib model, which scores, saves and loads like any other."""
+    gateway, ml = spark.sparkContext._gateway, spark.sparkContext._jvm.org.apache.spark.ml.regression
+    tree_array = gateway.new_array(ml.DecisionTreeRegressionModel, len(trees))
+    weight_array = gateway.new_array(gateway.jvm.double, len(trees))
+    for i, (tree, weight) in enumerate(zip(trees, weights)):
+        tree_array[i], weight_array[i] = tree, weight
+    model = GBTRegressionModel(ml.GBTRegressionModel(f"boosted_{uuid.uuid4().hex[:12]}", tree_array, weight_array,
+                                                     len(MODEL_FEATURES)))
+    model._resetUid(model._java_obj.uid())
+    return model.setFeaturesCol(FEATURES_COL)
+
+
 def linear_coefficients(f: Forecaster) -> list[tuple[str, float]]:
     if f.model is None:
         raise NotFittedError(f"model '{f.name}' must be fitted first")

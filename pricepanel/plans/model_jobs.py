@@ -1,10 +1,10 @@
 """Training, saving, loading and scoring jobs for the next-close forecasters.
 
-Fitted models live in a model folder per input table folder, under the
-shared checkpoint folder: a model and its manifest (features, metrics, kept
-round). A job that needs a model loads it from there and trains it only when
-no complete save exists, so the dashboard-side jobs never train and the
-training jobs run once per input.
+The ``train_*`` jobs always fit, and save a model with its manifest (features,
+metrics, kept round) under the shared checkpoint folder. Saves are kept by the
+content of the price table, so a changed table never meets an old model. Jobs
+that explain or apply models load the newest matching save and fit one only if
+there is none; ``evaluate_saved_models`` and ``model_manifest`` only load.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +26,8 @@ from pricepanel.operators import explore as ex
 from pricepanel.operators import indicators as ind
 from pricepanel.operators import splits as sp
 from pricepanel.plans.forecast_jobs import labelled_rows, stored_rows
-from pricepanel.sources.panel import load_panel
+from pricepanel.sources.files import fingerprint
+from pricepanel.sources.panel import load_panel, read_panel, table_path
 from pricepanel.sources.workspace import checkpoint_root, new_run_dir
 
 TEST_SIZE = 0.2
@@ -42,12 +44,14 @@ METRICS_SCHEMA = T.StructType([
 
 
 def _model_root(spark: SparkSession, tables_dir: str, name: str) -> str:
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    """Where models of this name go that were fitted on the table's present rows."""
+    rows, checksum = fingerprint(read_panel(spark, table_path(tables_dir, "daily_bars")))
+    key = hashlib.sha1(f"{tables_dir} {rows} {checksum}".encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "pricepanel", "models", key, name)
 
 
 def model_folder(spark: SparkSession, tables_dir: str, name: str) -> str | None:
-    """The folder of a complete save of model ``name`` fitted on ``tables_dir``, or None.
+    """The newest complete save of model ``name`` fitted on the present table, or None.
 
     Each training attempt saves into a fresh sub-folder and writes its
     manifest last, so a save interrupted by a lost executor is never picked.
@@ -57,8 +61,8 @@ def model_folder(spark: SparkSession, tables_dir: str, name: str) -> str | None:
             spark.read.schema(fc.MANIFEST_SCHEMA)
             .option("pathGlobFilter", "*.json")
             .json(os.path.join(_model_root(spark, tables_dir, name), "*", "manifest"))
-            .select(F.col("_metadata.file_path").alias("path"))
-            .orderBy("path").first()
+            .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("at"))
+            .orderBy(F.desc("at"), "path").first()
         )
     except AnalysisException:
         return None
@@ -111,28 +115,23 @@ def _stored_or_none(spark: SparkSession, tables_dir: str, name: str) -> fc.Forec
     return f if f is not None and f.metrics is not None else None
 
 
-def linear_model(spark: SparkSession, tables_dir: str, method: str = "positional") -> fc.Forecaster:
-    """The least-squares forecaster, loaded if saved, else fitted, scored and saved."""
-    name = "linear" if method == "positional" else "linear_chronological"
-    found = _stored_or_none(spark, tables_dir, name)
-    if found is not None:
-        return found
+def _fit_and_save(spark: SparkSession, tables_dir: str, name: str, method: str, fit) -> fc.Forecaster:
     rows = split_rows(spark, tables_dir, method)
-    f = fc.fit_linear(rows.where(F.col("split") == "train"), name)
+    f = fit(rows.where(F.col("split") == "train"))
+    f.name = name
     f.metrics = holdout_metrics(f, rows)
     f.save(spark, _new_model_folder(spark, tables_dir, name))
     return f
 
 
-def forest_model(spark: SparkSession, tables_dir: str) -> fc.Forecaster:
-    found = _stored_or_none(spark, tables_dir, "forest")
-    if found is not None:
-        return found
-    rows = split_rows(spark, tables_dir)
-    f = fc.fit_forest(rows.where(F.col("split") == "train"))
-    f.metrics = holdout_metrics(f, rows)
-    f.save(spark, _new_model_folder(spark, tables_dir, "forest"))
-    return f
+def fit_linear_model(spark: SparkSession, tables_dir: str, method: str = "positional") -> fc.Forecaster:
+    name = "linear" if method == "positional" else f"linear_{method}"
+    return _fit_and_save(spark, tables_dir, name, method, fc.fit_linear)
+
+
+def fit_forest_model(spark: SparkSession, tables_dir: str, method: str = "positional") -> fc.Forecaster:
+    name = "forest" if method == "positional" else f"forest_{method}"
+    return _fit_and_save(spark, tables_dir, name, method, fc.fit_forest)
 
 
 CURVE_SCHEMA = T.StructType([
@@ -142,12 +141,9 @@ CURVE_SCHEMA = T.StructType([
 ])
 
 
-def boosted_model(spark: SparkSession, tables_dir: str) -> fc.Forecaster:
+def fit_boosted_model(spark: SparkSession, tables_dir: str) -> fc.Forecaster:
     """Boosted trees with early stopping; validation rows are a fixed tenth of
     the training side (by a hash of the key), so test rows never steer it."""
-    found = _stored_or_none(spark, tables_dir, "boosted")
-    if found is not None:
-        return found
     folder = _new_model_folder(spark, tables_dir, "boosted")
     rows = split_rows(spark, tables_dir)
     train = rows.where(F.col("split") == "train")
@@ -161,25 +157,43 @@ def boosted_model(spark: SparkSession, tables_dir: str) -> fc.Forecaster:
     return f
 
 
+def linear_model(spark: SparkSession, tables_dir: str) -> fc.Forecaster:
+    return _stored_or_none(spark, tables_dir, "linear") or fit_linear_model(spark, tables_dir)
+
+
+def forest_model(spark: SparkSession, tables_dir: str) -> fc.Forecaster:
+    return _stored_or_none(spark, tables_dir, "forest") or fit_forest_model(spark, tables_dir)
+
+
+def boosted_model(spark: SparkSession, tables_dir: str) -> fc.Forecaster:
+    return _stored_or_none(spark, tables_dir, "boosted") or fit_boosted_model(spark, tables_dir)
+
+
 # --- Registered jobs. -------------------------------------------------------
 
 def train_linear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = linear_model(spark, tables_dir)
+    f = fit_linear_model(spark, tables_dir)
     return _metrics_frame(spark, "linear", f.metrics)
 
 
 def train_linear_chronological(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = linear_model(spark, tables_dir, "chronological")
+    f = fit_linear_model(spark, tables_dir, "chronological")
     return _metrics_frame(spark, "linear_chronological", f.metrics)
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = forest_model(spark, tables_dir)
+    f = fit_forest_model(spark, tables_dir)
     return _metrics_frame(spark, "forest", f.metrics)
 
 
+def chronological_forest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forest trained on the earlier dates and scored on the later ones."""
+    f = fit_forest_model(spark, tables_dir, "chronological")
+    return _metrics_frame(spark, "forest_chronological", f.metrics)
+
+
 def train_boosted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = boosted_model(spark, tables_dir)
+    f = fit_boosted_model(spark, tables_dir)
     return _metrics_frame(spark, "boosted", f.metrics).withColumn(
         "best_round", F.lit(f.best_round).cast("int"))
 
@@ -247,22 +261,31 @@ def _all_models(spark: SparkSession, tables_dir: str) -> list[fc.Forecaster]:
     return [linear_model(spark, tables_dir), boosted_model(spark, tables_dir), forest_model(spark, tables_dir)]
 
 
+SAVED_MODELS = ("linear", "boosted", "forest")
+
+
+def saved_models(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """The folders of the models that have a save for the present table."""
+    folders = {name: model_folder(spark, tables_dir, name) for name in SAVED_MODELS}
+    return {name: folder for name, folder in folders.items() if folder}
+
+
 def model_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each saved model's ordered feature list, or the default list when none is stored."""
     rows = []
-    for f in _all_models(spark, tables_dir):
-        manifest = fc.read_manifest(spark, model_folder(spark, tables_dir, f.name))
-        stored = manifest["features"] if manifest else None
+    for name, folder in saved_models(spark, tables_dir).items():
+        stored = fc.read_manifest(spark, folder)["features"]
         feats = stored or list(sp.MODEL_FEATURES)
-        rows += [(f.name, i + 1, feat, stored is None) for i, feat in enumerate(feats)]
+        rows += [(name, i + 1, feat, stored is None) for i, feat in enumerate(feats)]
     return spark.createDataFrame(rows, "model string, position int, feature string, from_default boolean")
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write each model to storage, load it back, and score model input with both."""
-    rows = labelled_rows(spark, tables_dir).drop("next_date")
+    """Fit each model, write it to storage, load it back, and score model input with both."""
+    rows = labelled_rows(spark, tables_dir).drop("next_date").checkpoint()
     out = None
-    for f in _all_models(spark, tables_dir):
+    for fit in (fit_linear_model, fit_boosted_model, fit_forest_model):
+        f = fit(spark, tables_dir)
         folder = new_run_dir(spark, f"roundtrip_{f.name}")
         f.save(spark, folder)
         loaded = fc.load(spark, folder, f.name)
@@ -275,42 +298,38 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every model's prediction for every labelled row, training rows included."""
-    rows = labelled_rows(spark, tables_dir).drop("next_date")
-    out = None
-    for f in _all_models(spark, tables_dir):
-        part = f.predict(rows).select("name", "date", F.lit(f.name).alias("model"), "next_close", "prediction")
-        out = part if out is None else out.unionByName(part)
-    return out
+    models = _all_models(spark, tables_dir)
+    scored = forecast_series(labelled_rows(spark, tables_dir), models)
+    each = F.array(*[F.struct(F.lit(f.name).alias("model"), F.col(f"{f.name}_prediction").alias("prediction"))
+                     for f in models])
+    return scored.select("name", "date", "next_close", F.inline(each)).select(
+        "name", "date", "model", "next_close", "prediction")
 
 
-def evaluate_saved(spark: SparkSession, folders: dict[str, str], rows: DataFrame) -> DataFrame:
+def evaluate_saved(spark: SparkSession, folders: dict[str, str], split: Callable[[], DataFrame]) -> DataFrame:
     """Stored metrics of each saved model, or a rescore of the positional holdout.
 
-    ``rows`` is the split model input. A model with no save gives no row; a
-    manifest without a feature list means the default eight features.
+    ``split`` gives the split model input and is only called to rescore. A model with
+    no complete save gives no row; a manifest without a feature list means the default
+    eight features.
     """
     out = []
     for name, folder in folders.items():
         f = fc.load(spark, folder, name)
         if f is None:
-            try:
-                model = fc.PipelineModel.load(os.path.join(folder, "model"))
-            except Exception:
-                continue
-            f = fc.Forecaster(name=name, model=model)
+            continue
         if f.metrics is not None:
             out.append((name, f.metrics, True))
         else:
-            out.append((name, holdout_metrics(f, rows), False))
+            out.append((name, holdout_metrics(f, split()), False))
     data = [(n, m["rmse"], m["mae"], m["r2"], m["train_size"], m["test_size"], s) for n, m, s in out]
     schema = T.StructType(METRICS_SCHEMA.fields + [T.StructField("from_store", T.BooleanType())])
     return spark.createDataFrame(data, schema)
 
 
 def evaluate_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models = _all_models(spark, tables_dir)
-    folders = {f.name: model_folder(spark, tables_dir, f.name) for f in models}
-    return evaluate_saved(spark, folders, split_rows(spark, tables_dir))
+    """Metrics of the models saved for the present table; a missing model gives no row."""
+    return evaluate_saved(spark, saved_models(spark, tables_dir), lambda: split_rows(spark, tables_dir))
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,12 +375,3 @@ def ticker_forecast(spark: SparkSession, tables_dir: str, ticker: str = "IDXQ",
     series = ex.date_range(forecast_series(feats, models), start, end)
     return series.select("name", "date", "close", "sma_20", "sma_50", "rsi_14", "daily_return", "next_close",
                          *[f"{f.name}_prediction" for f in models])
-
-
-# --- The same result in SQL: every training job stores the eight features in order.
-
-MODEL_MANIFEST_SQL = """
-SELECT m.model, CAST(f.position AS INTEGER) AS position, f.feature, false AS from_default
-FROM (VALUES ('linear'), ('boosted'), ('forest')) AS m(model),
-     (VALUES (1, 'open'), (2, 'high'), (3, 'low'), (4, 'close'), (5, 'volume'),
-             (6, 'sma_20'), (7, 'sma_50'), (8, 'rsi_14')) AS f(position, feature)"""
