@@ -80,7 +80,7 @@ def histogram(values: DataFrame, group: Sequence[str], value: str, bins: int = 5
         placed = values.withColumns({"__lo": F.min(value).over(whole), "__hi": F.max(value).over(whole)})
     else:
         bounds = values.groupBy(*g).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
-        placed = values.join(bounds, g)
+        placed = values.join(F.broadcast(bounds), g)  # few rows by the caller's word
     w = (F.col("__hi") - F.col("__lo")) / F.lit(float(bins))
     raw_bin = F.floor((F.col(value) - F.col("__lo")) / w).cast("int") + 1
     binned = placed.select(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.columns import mean_of_micros, micros, price_rest
-from pricepanel.operators.ordering import global_positions
+from pricepanel.operators.ordering import global_positions, running_totals
 
 
 def ticker_stats(panel: DataFrame, column: str = "close") -> DataFrame:
@@ -81,19 +81,18 @@ def null_audit(features: DataFrame, complete: list[str]) -> DataFrame:
 def ticker_list(panel: DataFrame, default: str = "AAPL") -> DataFrame:
     """Distinct names in code-point order with a 1-based position and the default pick.
 
-    The ordered window runs over the distinct names only (one row per ticker).
+    The default is ``default`` where it is listed, else the first name.
     """
-    names = panel.select("name").distinct()
-    w = Window.orderBy("name")
-    everything = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    listed = names.select(
-        "name",
-        F.row_number().over(w).cast("long").alias("position"),
-        F.max((F.col("name") == F.lit(default)).cast("int")).over(everything).alias("__has_default"),
-    )
-    is_default = F.when(F.col("__has_default") == 1, F.col("name") == F.lit(default)).otherwise(
-        F.col("position") == 1)
-    return listed.select("name", "position", is_default.alias("is_default"))
+    listed = _numbered(panel.select("name").distinct())
+    if panel.where(F.col("name") == F.lit(default)).isEmpty():
+        return listed.withColumn("is_default", F.col("position") == 1)
+    return listed.withColumn("is_default", F.col("name").eqNullSafe(F.lit(default)))
+
+
+def _numbered(names: DataFrame) -> DataFrame:
+    """Distinct names with their 1-based position in code-point order."""
+    return running_totals(names, "name", None, "__before").select(
+        "name", (F.col("__before") + 1).cast("long").alias("position"))
 
 
 def ticker_search(panel: DataFrame, search: str) -> DataFrame:
@@ -104,7 +103,7 @@ def ticker_search(panel: DataFrame, search: str) -> DataFrame:
     """
     needle = search.upper()
     names = panel.select("name").distinct().where(F.col("name").contains(needle))
-    return names.select("name", F.row_number().over(Window.orderBy("name")).cast("long").alias("position"))
+    return _numbered(names)
 
 
 def sorted_panel(panel: DataFrame) -> DataFrame:

@@ -71,15 +71,19 @@ def quarantine(feed: DataFrame) -> DataFrame:
 
 
 def winning_order() -> Column:
-    """The order that picks the bar in force: published_at, then pub_id."""
-    return F.struct("published_at", "pub_id")
+    """The order that picks the bar in force: published_at, then pub_id, as one number.
+
+    A number lets Spark keep the best values in a hash aggregate; a struct would sort
+    the whole feed first.
+    """
+    time = F.coalesce(F.unix_micros("published_at"), F.lit(0)).cast("decimal(18,0)")
+    return time * F.lit(str(2 ** 63)).cast("decimal(19,0)") + F.coalesce("pub_id", F.lit(0))
 
 
-def bars_in_force(valid: DataFrame) -> DataFrame:
-    """One row per (name, date): the greatest valid publication."""
-    best = valid.groupBy("name", "date").agg(
-        F.max_by(F.struct(*BAR_FIELDS), winning_order()).alias("b"))
-    return best.select("name", "date", *[F.col("b")[f].alias(f) for f in BAR_FIELDS])
+def bars_in_force(valid: DataFrame, fields: list[str] = BAR_FIELDS) -> DataFrame:
+    """One row per (name, date): the ``fields`` of the greatest valid publication."""
+    ordered = valid.withColumn("__order", winning_order())
+    return ordered.groupBy("name", "date").agg(*[F.max_by(f, "__order").alias(f) for f in fields])
 
 
 def valid_publications(feed: DataFrame) -> DataFrame:
@@ -87,23 +91,26 @@ def valid_publications(feed: DataFrame) -> DataFrame:
     return normalise(feed).where(reject_reason().isNull())
 
 
+VALUES = ["open", "high", "low", "close", "volume"]
+
+
 def settle(panel: DataFrame, feed: DataFrame) -> DataFrame:
-    """Upsert the bars in force into the panel.
+    """Upsert the feed's bars in force into the panel."""
+    return merge_bars(panel, bars_in_force(valid_publications(feed), VALUES))
+
+
+def merge_bars(panel: DataFrame, winners: DataFrame) -> DataFrame:
+    """The panel with the winning bars in place.
 
-    Keys with a valid publication take its values as published (NULLs kept)
-    and ``source = 'feed'``; other keys keep their history row. Deterministic,
-    so settling the same inputs twice gives the same table.
+    Keys with a winner take its values as published (NULLs kept) and
+    ``source = 'feed'``; other keys keep their row, and the ``source`` they have or
+    else 'history'. Merging the same bars twice gives the same table.
     """
-    winners = bars_in_force(valid_publications(feed)).select(
-        "name", "date", *[F.col(c).alias(f"__f_{c}") for c in ["open", "high", "low", "close", "volume"]],
-        F.lit(True).alias("__from_feed"))
-    merged = panel.join(winners, ["name", "date"], "full_outer")
+    new = winners.select("name", "date", *[F.col(c).alias(f"__f_{c}") for c in VALUES], F.lit(True).alias("__from_feed"))
     from_feed = F.coalesce(F.col("__from_feed"), F.lit(False))
-    values = {
-        c: F.when(from_feed, F.col(f"__f_{c}")).otherwise(F.col(c)).alias(c)
-        for c in ["open", "high", "low", "close", "volume"]
-    }
-    return merged.select(
-        *[values[c] if c in values else F.col(c) for c in PANEL_COLUMNS],
-        F.when(from_feed, F.lit("feed")).otherwise(F.lit("history")).alias("source"),
+    old_source = F.col("source") if "source" in panel.columns else F.lit("history")
+    return panel.join(new, ["name", "date"], "full_outer").select(
+        *[F.when(from_feed, F.col(f"__f_{c}")).otherwise(F.col(c)).alias(c) if c in VALUES else F.col(c)
+          for c in PANEL_COLUMNS],
+        F.when(from_feed, F.lit("feed")).otherwise(old_source).alias("source"),
     )

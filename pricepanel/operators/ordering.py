@@ -2,18 +2,38 @@
 
 A global ``row_number()`` puts every row in one task. Here a position is the
 number of rows of all earlier tickers plus the row's rank inside its own
-ticker: the running total runs only over the per-ticker counts (one row per
-ticker), and the per-ticker rank runs in the ordinary ``name`` partitions.
+ticker. The running total over the tickers is split in the same way: tickers
+that begin alike are summed up in one partition, and only the totals per
+beginning (two characters) are put in one sequence.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def running_totals(df: DataFrame, key: str, value: str | None, before: str, total: str | None = None) -> DataFrame:
+    """``df`` with ``before``: the sum of ``value`` over all rows with a smaller ``key``.
+
+    ``key`` is unique text, null first; without ``value`` rows are counted. ``total``
+    names a column for the sum over all rows.
+    """
+    amount = F.lit(1) if value is None else F.col(value)
+    parts = df.withColumn("__head", F.coalesce(F.substring(key, 1, 2), F.lit("")))
+    heads = parts.groupBy("__head").agg(F.sum(amount).alias("__sum"))
+    in_order = Window.orderBy("__head")
+    starts = heads.select(
+        "__head",
+        F.coalesce(F.sum("__sum").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__start"),
+        F.sum("__sum").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("__all"),
+    )
+    inside = Window.partitionBy("__head").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    summed = parts.withColumn("__inside", F.coalesce(F.sum(amount).over(inside), F.lit(0))).join(starts, "__head")
+    added = {before: F.col("__start") + F.col("__inside")} | ({total: F.col("__all")} if total else {})
+    return summed.withColumns(added).drop("__head", "__start", "__inside", "__all")
+
+
 def global_positions(df: DataFrame, key: str = "name", time: str = "date",
                      out: str = "position", ordered: bool = False) -> DataFrame:
     """Adds ``out``: 1-based position in ``(key, time)`` order across the whole table.
@@ -26,8 +46,7 @@ def global_positions(df: DataFrame, key: str = "name", time: str = "date",
     with no further shuffle.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(key, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
+    offsets = running_totals(counts, key, "__n", "__offset").drop("__n")
     in_key = Window.partitionBy(key).orderBy(time)
     placed = df.join(offsets, key)
     if ordered:
@@ -37,10 +56,3 @@ def global_positions(df: DataFrame, key: str = "name", time: str = "date",
         .drop("__offset")
     )
     return ranked.sortWithinPartitions(out) if ordered else ranked
-
-
-def train_rows(n: int, test_size: float) -> int:
-    """``floor(n * (1 - test_size))`` in binary doubles: 90 rows at 0.3 give 62."""
-    if not 0.0 <= test_size <= 1.0:
-        raise ValueError(f"test_size must lie in [0, 1], got {test_size}")
-    return int(math.floor(n * (1.0 - test_size)))

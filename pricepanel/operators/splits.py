@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.columns import all_present
+from pricepanel.operators.ordering import running_totals
 
 MODEL_FEATURES = ["open", "high", "low", "close", "volume", "sma_20", "sma_50", "rsi_14"]
 LABEL = "next_close"
@@ -39,17 +40,12 @@ def positional_split(rows: DataFrame, test_size: float = 0.2,
                      key: str = "name", time: str = "date") -> DataFrame:
     """Adds ``split``: the first ``k`` rows in (key, time) order train, the rest test.
 
-    Only the per-ticker counts go through a single ordered window; the cut is
-    computed there too, so the split stays lazy and needs no driver round trip.
+    Positions come from per-ticker counts; the cut is computed beside them, so the
+    split stays lazy and needs no driver round trip.
     """
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = counts.select(
-        key,
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
-        _k_expr(F.sum("__n").over(everything), test_size).alias("__k"),
-    )
+    offsets = running_totals(counts, key, "__n", "__offset", "__total").select(
+        key, "__offset", _k_expr(F.col("__total"), test_size).alias("__k"))
     in_key = Window.partitionBy(key).orderBy(time)
     pos = F.col("__offset") + F.row_number().over(in_key)
     return (

@@ -15,9 +15,6 @@ from pricepanel.sources import store
 from pricepanel.sources.panel import PANEL_COLUMNS, load_panel, table_path
 from pricepanel.sources.workspace import checkpoint_root, new_run_dir
 
-# Buckets of the ticker-keyed stores; a bucket is the unit an update rewrites.
-DEFAULT_BUCKETS = 64
-
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(fd.FEED_SCHEMA).parquet(table_path(tables_dir, "bar_feed"))
@@ -28,88 +25,68 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.quarantine(read_feed(spark, tables_dir))
 
 
-def merge_feed_into_store(spark: SparkSession, store_path: str, feed: DataFrame,
-                          quarantine_path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Upsert the bars in force into a stored panel; returns the winning bars.
+def merge_feed_into_store(spark: SparkSession, store_path: str, feed: DataFrame, quarantine_path: str) -> DataFrame:
+    """Upsert the bars in force into a stored panel; returns those bars, stored as well.
 
-    Only buckets holding a published key are rewritten: their stored rows are
-    full-outer-joined with the winners (winners replace matched keys, new keys
-    are inserted). Rejected publications are written to ``quarantine_path``,
-    which must not exist yet. Rerunning the same merge rewrites the same rows,
-    so a restart after a stop converges to the same table.
+    The feed is reduced once, and only months with a published bar are read and
+    rewritten. Rejected publications are written to ``quarantine_path``, which must
+    not exist yet. Rerunning the same merge, also after a stop, gives the same table.
     """
-    checkpoint_root(spark)
     fd.quarantine(feed).write.mode("errorifexists").parquet(quarantine_path)
-    winners = fd.bars_in_force(fd.valid_publications(feed))
-    touched = winners.select(store.bucket_of("name", buckets).alias(store.BUCKET)).distinct()
-    current = store.read_buckets(spark, store_path, touched).drop(store.BUCKET)
-    merged = fd.settle(current.select(*PANEL_COLUMNS), feed)
-    # Keys that were already settled from the feed and received nothing new
-    # keep their source.
-    kept_source = current.select("name", "date", F.col("source").alias("__old_source"))
-    merged = merged.join(kept_source, ["name", "date"], "left").select(
-        *PANEL_COLUMNS,
-        F.when(F.col("source") == "feed", F.lit("feed"))
-        .otherwise(F.coalesce(F.col("__old_source"), F.col("source"))).alias("source"),
-    )
-    store.replace_buckets(spark, merged, store_path, buckets)
+    winners = fd.bars_in_force(fd.valid_publications(feed), fd.VALUES)
+    path = new_run_dir(spark, "bars_in_force")
+    winners.write.parquet(path)
+    winners = spark.read.schema(winners.schema).parquet(path)
+    touched = [r[0] for r in winners.select(store.month_of("date")).distinct().collect()]
+    store.replace_months(fd.merge_bars(store.read(spark, store_path, touched), winners), store_path)
     return winners
 
 
-def settle_bar_feed(spark: SparkSession, tables_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def settle_bar_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the history into a panel store, merge the feed into it, read it back."""
     run = new_run_dir(spark, "settle_bar_feed")
     panel_store = os.path.join(run, "panel")
-    history = load_panel(spark, tables_dir).withColumn("source", F.lit("history"))
-    store.create(history, panel_store, buckets)
-    merge_feed_into_store(spark, panel_store, read_feed(spark, tables_dir),
-                          os.path.join(run, "quarantine"), buckets)
+    store.create(load_panel(spark, tables_dir).withColumn("source", F.lit("history")), panel_store)
+    merge_feed_into_store(spark, panel_store, read_feed(spark, tables_dir), os.path.join(run, "quarantine"))
     return store.read(spark, panel_store).select(*PANEL_COLUMNS, "source")
 
 
-def refresh_features(spark: SparkSession, feature_store: str, settled: DataFrame,
-                     winners: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def refresh_features(spark: SparkSession, feature_store: str, settled: DataFrame, winners: DataFrame) -> None:
     """Bring a stored feature table up to date with a settled panel.
 
-    A ticker changes when one of its published bars differs from the stored
-    row or is new. Only those tickers are recomputed, over their full settled
-    history, and only the buckets that hold them are rewritten; every other
-    ticker keeps its stored feature rows untouched.
+    A ticker changes when one of its published bars differs from the stored row or is
+    new. Only those tickers are recomputed, over their full settled history, and only
+    months from the day before their first change on are rewritten: earlier rows see
+    neither the changed bars nor their labels.
     """
-    checkpoint_root(spark)
-    stored = store.read(spark, feature_store)
-    published = winners.select("name", "date", "open", "high", "low", "close", "volume")
-    old = stored.select("name", "date", *[F.col(c).alias(f"__o_{c}") for c in
-                                          ["open", "high", "low", "close", "volume"]])
-    differs = F.lit(False)
-    for c in ["open", "high", "low", "close", "volume"]:
-        differs = differs | ~F.col(c).eqNullSafe(F.col(f"__o_{c}"))
-    changed = (
-        published.join(old, ["name", "date"], "left")
-        .where(differs)
-        .select("name").distinct()
-    )
-    fresh = ind.add_features(settled.select(*PANEL_COLUMNS).join(changed, "name", "left_semi"))
-    touched = changed.select(store.bucket_of("name", buckets).alias(store.BUCKET)).distinct()
-    untouched_rows = (
-        store.read_buckets(spark, feature_store, touched).drop(store.BUCKET)
-        .join(changed, "name", "left_anti")
-    )
-    store.replace_buckets(spark, fresh.unionByName(untouched_rows), feature_store, buckets)
-
-
-def incremental_feature_refresh(spark: SparkSession, tables_dir: str,
-                                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    old = store.read(spark, feature_store).select("name", "date", *[F.col(c).alias(f"__o_{c}") for c in fd.VALUES])
+    same = F.lit(True)
+    for c in fd.VALUES:
+        same = same & F.col(c).eqNullSafe(F.col(f"__o_{c}"))
+    changed = (winners.join(old.withColumn("__known", F.lit(True)), ["name", "date"], "left")
+               .where(~(same & F.col("__known").isNotNull()))
+               .groupBy("name").agg(F.min("date").alias("first")).checkpoint())
+    bars = settled.select(*PANEL_COLUMNS).join(changed, "name")
+    before = bars.groupBy("name").agg(F.coalesce(F.max(F.when(F.col("date") < F.col("first"), F.col("date"))),
+                                                 F.first("first")).alias("day"))
+    since = before.select(F.min(store.month_of("day"))).first()[0]
+    if since is None:
+        return
+    fresh = ind.add_features(bars.drop("first")).where(store.month_of("date") >= since)
+    later = [m for m in store.months(spark, feature_store) if m >= since]
+    unchanged = store.read(spark, feature_store, later).join(changed, "name", "left_anti")
+    store.replace_months(fresh.unionByName(unchanged), feature_store)
+
+
+def incremental_feature_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the feature store from history, settle the feed, refresh changed tickers."""
+    checkpoint_root(spark)
     run = new_run_dir(spark, "incremental_feature_refresh")
-    feature_store = os.path.join(run, "features")
-    panel_store = os.path.join(run, "panel")
-    history = load_panel(spark, tables_dir)
-    store.create(ind.add_features(history), feature_store, buckets)
-    store.create(history.withColumn("source", F.lit("history")), panel_store, buckets)
-    winners = merge_feed_into_store(spark, panel_store, read_feed(spark, tables_dir),
-                                    os.path.join(run, "quarantine"), buckets)
-    refresh_features(spark, feature_store, store.read(spark, panel_store), winners, buckets)
+    feature_store, panel_store = os.path.join(run, "features"), os.path.join(run, "panel")
+    store.create(load_panel(spark, tables_dir).withColumn("source", F.lit("history")), panel_store)
+    store.create(ind.add_features(store.read(spark, panel_store)), feature_store)
+    winners = merge_feed_into_store(spark, panel_store, read_feed(spark, tables_dir), os.path.join(run, "quarantine"))
+    refresh_features(spark, feature_store, store.read(spark, panel_store), winners)
     return store.read(spark, feature_store).select(*ind.FEATURE_COLUMNS)
 
 

@@ -226,7 +226,7 @@ def benchmark_formats(spark: SparkSession, panel: DataFrame, out_dir: str,
                 results.append((*label, back[0], size / MB, wm, ws, rm, rs, wm + rm, None))
             except Exception as exc:
                 # Only a codec that the platform lacks is reported in the row.
-                if "BadConfigurationException" not in str(exc):
+                if not any(sign in str(exc) for sign in ("BadConfigurationException", "CODEC_NOT_AVAILABLE")):
                     raise
                 results.append((*label, None, None, None, None, None, None, None, _root_cause(exc)))
     return spark.createDataFrame(results, BENCHMARK_SCHEMA)

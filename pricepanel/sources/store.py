@@ -1,86 +1,83 @@
-"""A ticker-keyed Parquet table that can be updated one slice at a time.
-
-Rows are spread over ``bucket=<k>`` folders by a hash of the ticker, and each
-file is sorted by ticker and date. An update rewrites only the buckets that
-hold changed tickers, using Spark's dynamic partition overwrite: the new
-files are staged and swapped in per bucket when the job commits, so a job
-stopped half way leaves every bucket either old or new, and a rerun of the
-same update writes the same rows again.
+"""A Parquet table that can be updated by months, safely.
+
+Rows lie in one folder per month. An update writes the new content of the months it
+touches into fresh folders and then one small file that lists which folder holds each
+month. Readers follow the newest such list, and nothing that is in use is ever deleted
+or overwritten: a job stopped half way leaves the table as it was, and a rerun starts
+from there. One job at a time may update a table.
+
+Files are cut by data size (a rebalancing shuffle), so a large month gets many writers.
 """
 
 from __future__ import annotations
 
+import json
+import os
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-BUCKET = "bucket"
-
+MONTH = "month"
+LIST_SCHEMA = "version long, month string, folder string, schema string"
 
-def _info_path(path: str) -> str:
-    """Descriptor written beside a store when it is created."""
-    return path.rstrip("/") + "_store_info"
 
+def month_of(time: str | None) -> Column:
+    """The month a row belongs to; tables without a time column have one for all."""
+    return F.lit("all") if time is None else F.coalesce(F.date_format(time, "yyyy-MM"), F.lit("none"))
 
-def bucket_of(key: str | Column, buckets: int) -> Column:
-    """Stable bucket number of a ticker."""
-    k = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
 
+def _current(spark: SparkSession, path: str) -> list:
+    """The newest list: one row per month."""
+    lists = spark.read.schema(LIST_SCHEMA).json(os.path.join(path, "lists", "*"))
+    newest = lists.agg(F.max("version")).first()[0]
+    return lists.where(F.col("version") == newest).collect()
 
-def _layout(df: DataFrame, buckets: int, key: str, time: str) -> DataFrame:
-    """Bucket column added, rows grouped per bucket folder and sorted inside files.
-
-    The shuffle on the bucket column sends each bucket to one writer task, so
-    each bucket folder gets one file per update instead of one per input task.
-    """
-    return (
-        df.withColumn(BUCKET, bucket_of(key, buckets))
-        .repartition(BUCKET)
-        .sortWithinPartitions(BUCKET, key, time)
-    )
 
+def _publish(df: DataFrame, path: str, time: str | None, key: str, version: int, kept: dict[str, str]) -> None:
+    """Write ``df`` into fresh month folders, then the list that makes them current."""
+    spark, data = df.sparkSession, os.path.join(path, "data", uuid.uuid4().hex)
+    placed = df.withColumn(MONTH, month_of(time)).hint("rebalance", MONTH)
+    placed.sortWithinPartitions(MONTH, key, *([time] if time else [])).write.partitionBy(MONTH).parquet(data)
+    try:
+        written = spark.read.parquet(data).select(F.col(MONTH).cast("string")).distinct().collect()
+    except AnalysisException:  # no rows, no files
+        written = []
+    folders = kept | {r[0]: os.path.join(data, f"{MONTH}={r[0]}") for r in written}
+    rows = [(version, month, folder, df.schema.json()) for month, folder in sorted(folders.items())]
+    (spark.createDataFrame(rows or [(version, None, None, df.schema.json())], LIST_SCHEMA)
+     .coalesce(1).write.json(os.path.join(path, "lists", f"{version:09d}-{uuid.uuid4().hex}")))
 
-def create(df: DataFrame, path: str, buckets: int, key: str = "name", time: str = "date") -> None:
-    """Write a new store and its descriptor; fails if ``path`` already exists."""
-    _layout(df, buckets, key, time).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
-    df.sparkSession.createDataFrame([(buckets, key, time)], "buckets int, key string, time string") \
-        .coalesce(1).write.mode("errorifexists").json(_info_path(path))
 
+def exists(spark: SparkSession, path: str) -> bool:
+    try:
+        return bool(_current(spark, path))
+    except AnalysisException:
+        return False
 
-def buckets_of(spark: SparkSession, path: str) -> int:
-    """Bucket count of a store made by :func:`create`; an error for any other folder."""
-    row = spark.read.schema("buckets int, key string, time string").json(_info_path(path)).first()
-    if row is None:
-        raise ValueError(f"{path} is not a ticker store made by this library")
-    return int(row["buckets"])
 
+def create(df: DataFrame, path: str, key: str = "name", time: str | None = "date") -> None:
+    """Write a new table; an error if ``path`` holds one."""
+    if exists(df.sparkSession, path):
+        raise ValueError(f"{path} holds a table already")
+    _publish(df, path, time, key, 0, {})
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a store, without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
 
+def months(spark: SparkSession, path: str) -> list[str]:
+    return [r.month for r in _current(spark, path) if r.month]
 
-def read_buckets(spark: SparkSession, path: str, bucket_ids: DataFrame) -> DataFrame:
-    """Rows of the listed buckets only; the bucket filter prunes folders at planning."""
-    stored = spark.read.parquet(path)
-    return stored.join(bucket_ids.select(BUCKET).distinct(), BUCKET, "left_semi")
 
+def read(spark: SparkSession, path: str, only: list[str] | None = None) -> DataFrame:
+    """The table's rows, or those of some months; other months' files are not opened."""
+    rows = _current(spark, path)
+    schema = T.StructType.fromJson(json.loads(rows[0].schema))
+    folders = [r.folder for r in rows if r.month and (only is None or r.month in only)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-def replace_buckets(spark: SparkSession, rows: DataFrame, path: str, buckets: int,
-                    key: str = "name", time: str = "date") -> None:
-    """Rewrite exactly the buckets that ``rows`` fall into, leaving the others untouched.
 
-    ``rows`` must hold the complete new content of each bucket it touches. It
-    is checkpointed to the shared checkpoint folder first, which cuts its
-    lineage from the files about to be replaced. Only stores made by
-    :func:`create` are rewritten, and only with their own bucket count.
-    """
-    if buckets_of(spark, path) != buckets:
-        raise ValueError(f"{path} was created with another bucket count than {buckets}")
-    staged = _layout(rows, buckets, key, time).checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def replace_months(rows: DataFrame, path: str, key: str = "name", time: str | None = "date") -> None:
+    """Make ``rows`` the whole new content of every month they fall into."""
+    current = _current(rows.sparkSession, path)
+    _publish(rows, path, time, key, current[0].version + 1, {r.month: r.folder for r in current if r.month})

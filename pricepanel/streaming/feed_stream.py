@@ -3,7 +3,7 @@ ticker.
 
 Both jobs read the feed with Structured Streaming from a folder of arriving
 files, keep their progress in a checkpoint folder, and upsert every
-micro-batch into a bucketed table (see :mod:`pricepanel.sources.store`). The
+micro-batch into a table stored by months (see :mod:`pricepanel.sources.store`). The
 merge keeps, per key, the greatest publication by a fixed order, so it does
 not care about arrival order or lateness, and replaying a micro-batch after a
 restart rewrites the same rows: the table converges to the same content
@@ -15,55 +15,40 @@ the stream.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from pricepanel.operators import feed as fd
 from pricepanel.sources import store
 from pricepanel.sources.workspace import checkpoint_root
 
-BUCKETS = 64
-
 BARS_COLUMNS = ["name", "date", *fd.BAR_FIELDS]
 LATEST_COLUMNS = ["name", "date", "published_at", "pub_id", "status", "close", "volume"]
 
 
-def _schema_of(columns: list[str]) -> T.StructType:
-    fields = {f.name: f for f in fd.FEED_SCHEMA.fields}
-    return T.StructType([fields[c] for c in columns] + [T.StructField(store.BUCKET, T.IntegerType())])
-
-
-def _read_store(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.schema(_schema_of(columns)).parquet(path)
-
-
-def _ensure_store(spark: SparkSession, path: str, columns: list[str]) -> None:
+def _ensure_store(spark: SparkSession, path: str, columns: list[str], time: str | None) -> None:
     """Create an empty table on the first run; keep an existing one."""
-    try:
-        _read_store(spark, path, columns).limit(1).collect()
-    except AnalysisException:
-        empty = spark.createDataFrame([], _schema_of(columns)).drop(store.BUCKET)
-        store.create(empty, path, BUCKETS)
+    if not store.exists(spark, path):
+        fields = {f.name: f for f in fd.FEED_SCHEMA.fields}
+        store.create(spark.createDataFrame([], T.StructType([fields[c] for c in columns])), path, time=time)
 
 
-def upsert_greatest(spark: SparkSession, batch: DataFrame, path: str, columns: list[str],
-                    key: list[str], order: Callable[[], Column]) -> None:
-    """Merge rows into the table at ``path``, keeping the greatest row per key.
+def _upsert_bars(spark: SparkSession, valid: DataFrame, path: str) -> None:
+    """Merge publications into the bars in force; only their months are read and rewritten."""
+    reduced = fd.bars_in_force(valid).checkpoint()
+    touched = [r[0] for r in reduced.select(store.month_of("date")).distinct().collect()]
+    current = store.read(spark, path, touched)
+    store.replace_months(fd.bars_in_force(current.unionByName(reduced)).select(*BARS_COLUMNS), path)
 
-    Only the buckets the batch touches are read and rewritten.
-    """
-    reduced = batch.groupBy(*key).agg(F.max_by(F.struct(*columns), order()).alias("r")).select("r.*")
-    touched = reduced.select(store.bucket_of("name", BUCKETS).alias(store.BUCKET)).distinct()
-    current = _read_store(spark, path, columns).join(touched, store.BUCKET, "left_semi").drop(store.BUCKET)
-    merged = (
-        current.unionByName(reduced)
-        .groupBy(*key).agg(F.max_by(F.struct(*columns), order()).alias("r")).select("r.*")
-    )
-    store.replace_buckets(spark, merged, path, BUCKETS)
+
+def _upsert_latest(spark: SparkSession, valid: DataFrame, path: str) -> None:
+    """Merge publications into the newest bar per ticker, a table of one row per ticker."""
+    both = store.read(spark, path).unionByName(fd.bars_in_force(valid).select(*LATEST_COLUMNS))
+    newest = F.struct("date", "published_at", "pub_id")
+    latest = both.groupBy("name").agg(F.max_by(F.struct(*LATEST_COLUMNS), newest).alias("r")).select("r.*")
+    store.replace_months(latest, path, time=None)
 
 
 def _feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
@@ -97,12 +82,13 @@ def run_bars_in_force(spark: SparkSession, source_dir: str, work_dir: str,
     checkpoint_root(spark)
     table = os.path.join(work_dir, "bars")
     quarantine_dir = os.path.join(work_dir, "quarantine")
-    _ensure_store(spark, table, BARS_COLUMNS)
+    _ensure_store(spark, table, BARS_COLUMNS, "date")
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()  # read twice
         _quarantine_batch(batch, epoch_id, quarantine_dir)
-        valid = fd.valid_publications(batch).select(*BARS_COLUMNS)
-        upsert_greatest(spark, valid, table, BARS_COLUMNS, ["name", "date"], fd.winning_order)
+        _upsert_bars(spark, fd.valid_publications(batch), table)
+        batch.unpersist()
 
     query = (
         _feed_stream(spark, source_dir, files_per_batch).writeStream
@@ -112,12 +98,7 @@ def run_bars_in_force(spark: SparkSession, source_dir: str, work_dir: str,
         .start()
     )
     query.awaitTermination()
-    return _read_store(spark, table, BARS_COLUMNS).drop(store.BUCKET)
-
-
-def newest_order() -> Column:
-    """Newest trading day first, then the bar in force of that day."""
-    return F.struct("date", "published_at", "pub_id")
+    return store.read(spark, table)
 
 
 def run_latest_bar_per_ticker(spark: SparkSession, source_dir: str, work_dir: str,
@@ -129,11 +110,10 @@ def run_latest_bar_per_ticker(spark: SparkSession, source_dir: str, work_dir: st
     """
     checkpoint_root(spark)
     table = os.path.join(work_dir, "latest")
-    _ensure_store(spark, table, LATEST_COLUMNS)
+    _ensure_store(spark, table, LATEST_COLUMNS, None)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        valid = fd.valid_publications(batch).select(*LATEST_COLUMNS)
-        upsert_greatest(spark, valid, table, LATEST_COLUMNS, ["name"], newest_order)
+        _upsert_latest(spark, fd.valid_publications(batch), table)
 
     query = (
         _feed_stream(spark, source_dir, files_per_batch).writeStream
@@ -143,4 +123,4 @@ def run_latest_bar_per_ticker(spark: SparkSession, source_dir: str, work_dir: st
         .start()
     )
     query.awaitTermination()
-    return _read_store(spark, table, LATEST_COLUMNS).drop(store.BUCKET)
+    return store.read(spark, table)

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from pricepanel.operators import dashboard as db
@@ -120,11 +122,11 @@ def test_settle_job_is_idempotent(spark, sf001):
     from pricepanel.sources.panel import load_panel
     folder = tempfile.mkdtemp(prefix="settle-")
     panel_store = os.path.join(folder, "panel")
-    store.create(load_panel(spark, sf001).withColumn("source", F.lit("history")), panel_store, 8)
+    store.create(load_panel(spark, sf001).withColumn("source", F.lit("history")), panel_store)
     feed = feed_jobs.read_feed(spark, sf001)
-    feed_jobs.merge_feed_into_store(spark, panel_store, feed, os.path.join(folder, "q1"), 8)
+    feed_jobs.merge_feed_into_store(spark, panel_store, feed, os.path.join(folder, "q1"))
     once = sorted(store.read(spark, panel_store).collect())
-    feed_jobs.merge_feed_into_store(spark, panel_store, feed, os.path.join(folder, "q2"), 8)
+    feed_jobs.merge_feed_into_store(spark, panel_store, feed, os.path.join(folder, "q2"))
     assert sorted(store.read(spark, panel_store).collect()) == once
 
 
@@ -136,14 +138,45 @@ def test_feature_refresh_rerun_changes_nothing(spark, sf001):
     folder = tempfile.mkdtemp(prefix="refresh-")
     features, panel_store = os.path.join(folder, "features"), os.path.join(folder, "panel")
     history = load_panel(spark, sf001)
-    store.create(ind.add_features(history), features, 8)
-    store.create(history.withColumn("source", F.lit("history")), panel_store, 8)
+    store.create(ind.add_features(history), features)
+    store.create(history.withColumn("source", F.lit("history")), panel_store)
     winners = feed_jobs.merge_feed_into_store(spark, panel_store, feed_jobs.read_feed(spark, sf001),
-                                              os.path.join(folder, "q"), 8)
+                                              os.path.join(folder, "q"))
     settled = store.read(spark, panel_store)
-    feed_jobs.refresh_features(spark, features, settled, winners, 8)
+    feed_jobs.refresh_features(spark, features, settled, winners)
     once = sorted(store.read(spark, features).collect(), key=repr)
     rebuilt = ind.add_features(settled.select(*ind.FEATURE_COLUMNS[:7]))
     assert once == sorted(rebuilt.select(*store.read(spark, features).columns).collect(), key=repr)
-    feed_jobs.refresh_features(spark, features, settled, winners, 8)
+    feed_jobs.refresh_features(spark, features, settled, winners)
     assert sorted(store.read(spark, features).collect(), key=repr) == once
+
+
+def test_stopped_update_leaves_the_table_and_a_rerun_finishes_it(spark, monkeypatch):
+    """Bars made up for the test, in three months; an update touches one."""
+    from pricepanel.sources import store
+    path = os.path.join(tempfile.mkdtemp(prefix="store-"), "table")
+    rows = spark.createDataFrame([("A", dt.date(2019, m, 5), m) for m in (1, 2, 3)], "name string, date date, v int")
+    store.create(rows, path)
+    update = spark.createDataFrame([("A", dt.date(2019, 2, 5), 20), ("B", dt.date(2019, 2, 6), 21)], rows.schema)
+    create = type(spark).createDataFrame
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt("stopped after the new files, before the list")
+
+    monkeypatch.setattr(type(spark), "createDataFrame", stop)
+    with pytest.raises(KeyboardInterrupt):
+        store.replace_months(update, path)
+    monkeypatch.setattr(type(spark), "createDataFrame", create)
+    assert sorted(r.v for r in store.read(spark, path).collect()) == [1, 2, 3]
+    untouched = set(store.read(spark, path, ["2019-01", "2019-03"]).inputFiles())
+    store.replace_months(update, path)
+    assert sorted(r.v for r in store.read(spark, path).collect()) == [1, 3, 20, 21]
+    assert untouched < set(store.read(spark, path).inputFiles())
+    assert not untouched & set(store.read(spark, path, ["2019-02"]).inputFiles())
+
+
+def test_the_winning_bar_is_found_without_sorting_the_feed(spark, sf001):
+    from pricepanel.plans import feed_jobs
+    bars = fd.bars_in_force(fd.valid_publications(feed_jobs.read_feed(spark, sf001)), fd.VALUES)
+    plan = bars._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan

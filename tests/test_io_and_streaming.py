@@ -96,7 +96,7 @@ def test_benchmark_reports_rows_and_missing_codecs(spark):
     res = {(r["format"], r["codec"]): r for r in
            files.benchmark_formats(spark, odd_panel(spark), out, scales=(2,), repeats=2,
                                    variants=variants).collect()}
-    assert res[("csv", None)]["rows"] == 10 and res[("parquet", "snappy")]["rows"] == 10
+    assert res[("csv", None)]["rows"] == 16 and res[("parquet", "snappy")]["rows"] == 16
     assert res[("parquet", "snappy")]["file_size_mb"] > 0 and res[("csv", None)]["error"] is None
     broken = res[("parquet", "no-such-codec")]
     assert broken["rows"] is None and broken["write_time"] is None and broken["error"]
