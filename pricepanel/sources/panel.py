@@ -42,9 +42,8 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
 def clean_panel(raw: DataFrame) -> DataFrame:
     """Turn NaN prices into NULL and keep exact repeat rows once.
 
-    The de-duplication is a hash aggregate, so copies collapse in the map-side
-    partial step before anything is shuffled, even when one row is repeated
-    many times.
+    Rows are placed by ticker first. Both the removal of repeats and the per-ticker
+    windows that follow can work on that placement, so the panel is shuffled once.
     """
     fixed = raw.select(
         "date",
@@ -52,7 +51,7 @@ def clean_panel(raw: DataFrame) -> DataFrame:
         "volume",
         "name",
     )
-    return fixed.dropDuplicates()
+    return fixed.repartition("name").dropDuplicates()
 
 
 def load_panel(spark: SparkSession, tables_dir: str, table: str = "daily_bars") -> DataFrame:
