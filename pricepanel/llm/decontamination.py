@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricepanel.llm.tables import read_table, saved, small_side
+from pricepanel.llm.tables import packed, read_table, saved, small_side
 
 WINDOW_WORDS = 10
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
@@ -133,8 +133,8 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_W
     """The rows of ``docs``, unchanged, whose text holds no benchmark window."""
     found = saved(find_benchmark_text(docs, benchmark, width).where("n_hit > 0").select("doc_key").distinct(),
                   "contaminated")
-    keyed = docs.withColumn("doc_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(small_side(found), "doc_key", "left_anti").select(*docs.columns)
+    keyed = packed(docs, doc_key=F.xxhash64("doc_id", "text"))
+    return keyed.join(small_side(found), "doc_key", "left_anti").select("row.*")
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricepanel.llm.tables import numbered, read_table, runs_for, saved, small_side
+from pricepanel.llm.tables import numbered, packed, read_table, runs_for, saved, small_side
 
 TURNS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MAX_REPEATS = 2.0
+FILLINGS = 8    # times the rank order is walked to fill gaps that long documents leave
+GAP = 0.001     # gaps below this share of a source are left to the closing document
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -60,10 +62,11 @@ def take_copies(docs: DataFrame, sources: DataFrame, odds: str | None = None) ->
     ``odds`` names a positive column that raises or lowers a document's inclusion
     odds within its source.
 
-    Whole copies are certain. The missing words come from the lowest Pareto ranks,
-    up to the document that would overshoot; then the one document whose size fits
-    the remaining gap best is added. Documents are never cut. Empty ones get whole
-    copies only.
+    Whole copies are certain. The missing words come from the lowest Pareto ranks, up
+    to the document that would overshoot. Documents are never cut; if one was too long
+    and left a gap, the order goes on with those that fit in. At the end the one
+    document whose size is closest to the gap is added if that brings the source
+    nearer to its target. Empty documents get whole copies only.
     """
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     plan = sources.select("source_no", F.floor(ratio).alias("whole"), (ratio - F.floor(ratio)).alias("chance"),
@@ -71,35 +74,50 @@ def take_copies(docs: DataFrame, sources: DataFrame, odds: str | None = None) ->
     u = (F.pmod("draw", F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
     drawn = u / (1 - u) / (F.col(odds) if odds else F.lit(1.0))
     inclusion = F.greatest("chance", F.lit(1e-12)) / F.greatest(1 - F.col("chance"), F.lit(1e-12))
-
-    # All documents of a source share its inclusion odds, so cutting ``drawn`` into runs
-    # cuts the ranks too. Sums per run show where the missing words are reached, and only
-    # the documents of that run are put in order.
+    # All documents of a source share its inclusion odds, so cutting ``drawn`` into runs cuts the ranks too.
     runs = runs_for(docs.count())
     ranked = docs.join(small_side(plan), "source_no").select(
         "node", "source_no", "size", "whole", "missing", (drawn / inclusion).alias("rank"),
-        F.floor(drawn / (1 + drawn) * runs).alias("run"))
-    earlier = Window.partitionBy("source_no").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    sums = saved(ranked.groupBy("source_no", "run").agg(F.sum("size").alias("run_size"))
-                 .withColumn("before", F.coalesce(F.sum("run_size").over(earlier), F.lit(0))), "mix-runs")
-    placed = ranked.join(small_side(sums), ["source_no", "run"])
-    inside = F.col("before") + F.col("run_size") <= F.col("missing")
-    at_edge = ~inside & (F.col("before") <= F.col("missing"))
-    in_order = Window.partitionBy("source_no").orderBy("rank", "node").rowsBetween(Window.unboundedPreceding, 0)
-    edge = placed.where(at_edge).withColumn(
-        "taken", (F.col("before") + F.sum("size").over(in_order) <= F.col("missing")) & (F.col("size") > 0))
-    rest = placed.where(~at_edge).withColumn("taken", inside & (F.col("size") > 0))
-    chosen = saved(edge.unionByName(rest).select("node", "source_no", "size", "rank", "whole", "missing", "taken"),
-                   "mix-choice")
-
-    gaps = chosen.groupBy("source_no").agg(
-        (F.first("missing") - F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0))).alias("gap"))
+        F.floor(drawn / (1 + drawn) * runs).alias("run"), F.lit(False).alias("taken"))
+
+    taken_words = F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0))
+    state = ranked
+    for _ in range(FILLINGS):
+        gaps = saved(state.groupBy("source_no").agg((F.first("missing") - taken_words).alias("gap"),
+                                                    F.sum("size").alias("all")), "mix-gaps")
+        state = saved(_take_lowest(state.join(small_side(gaps), "source_no")).drop("gap", "all"), "mix-choice")
+        gaps = saved(state.groupBy("source_no").agg((F.first("missing") - taken_words).alias("gap"),
+                                                    F.sum("size").alias("all")), "mix-gaps")
+        fits = (~F.col("taken")) & (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
+        wide = F.col("gap") > GAP * F.col("all")
+        if state.join(small_side(gaps.where(wide)), "source_no").where(fits).isEmpty():
+            break
+
     off = F.abs(F.col("size") - F.col("gap"))
-    closing = (chosen.where("not taken").join(small_side(gaps), "source_no").where(off < F.col("gap"))
+    closing = (state.where("not taken").join(small_side(gaps), "source_no").where(off < F.col("gap"))
                .groupBy("source_no").agg(F.min(F.struct(off.alias("off"), "rank", "node")).alias("fit"))
                .select("source_no", F.col("fit.node").alias("closing")))
     extra = (F.col("taken") | F.coalesce(F.col("node") == F.col("closing"), F.lit(False))).cast("long")
-    return chosen.join(small_side(closing), "source_no", "left").select("node", (F.col("whole") + extra).alias("copies"))
+    return state.join(small_side(closing), "source_no", "left").select("node", (F.col("whole") + extra).alias("copies"))
+
+
+def _take_lowest(state: DataFrame) -> DataFrame:
+    """``state`` with more documents ``taken``: the lowest ranks that fill each source's ``gap``.
+
+    Documents longer than the gap stand back. Sums per run of ranks show where the
+    gap is filled, and only the documents of that run are put in order.
+    """
+    open_ = ~F.col("taken") & (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
+    earlier = Window.partitionBy("source_no").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    sums = saved(state.where(open_).groupBy("source_no", "run").agg(F.sum("size").alias("run_size"))
+                 .withColumn("before", F.coalesce(F.sum("run_size").over(earlier), F.lit(0))), "mix-runs")
+    placed = state.join(small_side(sums), ["source_no", "run"], "left")
+    inside = F.col("before") + F.col("run_size") <= F.col("gap")
+    at_edge = F.coalesce(open_ & ~inside & (F.col("before") <= F.col("gap")), F.lit(False))
+    in_order = Window.partitionBy("source_no").orderBy("rank", "node").rowsBetween(Window.unboundedPreceding, 0)
+    edge = placed.where(at_edge).withColumn("taken", F.col("before") + F.sum("size").over(in_order) <= F.col("gap"))
+    rest = placed.where(~at_edge).withColumn("taken", F.col("taken") | F.coalesce(open_ & inside, F.lit(False)))
+    return edge.unionByName(rest).drop("run_size", "before")
 
 
 def mix(docs: DataFrame, share: float = SHARE, turns: tuple[float, ...] = TURNS,
@@ -130,16 +148,14 @@ def mixed_documents(docs: DataFrame, share: float = SHARE, turns: tuple[float, .
     """The rows of ``docs`` as the mix holds them: left out, kept once or repeated."""
     copies = saved(mix(docs, share, turns, max_repeats).groupBy("draw")
                    .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows")).where("copies > 0"), "copies")
-    kept = docs.select(*[F.col(c).alias(f"doc_{i}") for i, c in enumerate(docs.columns)],
-                       F.xxhash64("doc_id", "text").alias("draw")).join(small_side(copies), "draw")
+    kept = packed(docs, draw=F.xxhash64("doc_id", "text")).join(small_side(copies), "draw")
     # Exact repeats of a row share one total, which is dealt out among them.
     nth = F.row_number().over(Window.partitionBy("draw").orderBy("rows"))
     repeats = (kept.where("rows > 1").withColumn("nth", nth)
                .withColumn("copies", F.floor(F.col("copies") / F.col("rows"))
                            + (F.col("nth") <= F.col("copies") % F.col("rows")).cast("long")).drop("nth"))
     out = kept.where("rows = 1").unionByName(repeats).where("copies > 0")
-    return out.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
-        *[F.col(f"doc_{i}").alias(c) for i, c in enumerate(docs.columns)])
+    return out.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

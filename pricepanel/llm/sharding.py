@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricepanel.llm.tables import numbered, read_table, runs_for, saved, small_side
+from pricepanel.llm.tables import numbered, packed, read_table, runs_for, saved, small_side
 
 SHARDS = 8
 ROUNDS = 8
@@ -132,18 +132,18 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
 
 
 def with_shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """The rows of ``docs`` with a further column ``shard``."""
+    """The rows of ``docs`` with a further column ``shard``, which replaces one of that name."""
     key = F.xxhash64("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
     placed = shard_documents(docs, shards).select(F.xxhash64("doc_id", "text_key").alias("row_key"), "shard")
     one = saved(placed.groupBy("row_key").agg(F.min("shard").alias("shard"), F.max("shard").alias("last")), "places")
-    kept = docs.select(*[F.col(c).alias(f"doc_{i}") for i, c in enumerate(docs.columns)], key.alias("row_key"))
+    kept = packed(docs.drop("shard"), row_key=key)
     whole = kept.join(small_side(one.where("shard = last").drop("last")), "row_key")
     # Rows equal in id and text that fell into several shards: the nth row takes the nth place.
     nth = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key")).alias("nth")
     parted = small_side(saved(one.where("shard < last").select("row_key"), "parted"))
     places = placed.join(parted, "row_key").select("row_key", "shard", nth)
     split = kept.join(parted, "row_key").select("*", nth).join(places, ["row_key", "nth"]).drop("nth")
-    return whole.unionByName(split).select(*[F.col(f"doc_{i}").alias(c) for i, c in enumerate(docs.columns)], "shard")
+    return whole.unionByName(split).select("row.*", "shard")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pricepanel.sources.workspace import new_run_dir
 
 # A broadcast side may hold this many narrow rows (about 100 MB once hashed).
 BROADCAST_ROWS = 1_000_000
+# Text or vectors that a task hands to Python at once.
+BATCH_BYTES = 1 << 20
 # Rows that one task orders when positions are dealt out.
 ROWS_PER_RUN = 20_000
 
@@ -29,6 +31,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def packed(docs: DataFrame, **keys: Column) -> DataFrame:
+    """``docs`` as one column ``row`` beside further ones, so that no names can clash.
+
+    ``select("row.*")`` gives the rows back.
+    """
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *[k.alias(n) for n, k in keys.items()])
+
+
+def limit_batches(df: DataFrame) -> None:
+    """Bounds the session's Arrow batches by bytes, as rows of text differ so much in size.
+
+    Spark's default is 64 MB, which each running task may hold several times. The
+    setting stays, since results are computed later; one made by the user is left alone.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(key).rstrip("b") == str(64 << 20):
+        conf.set(key, str(BATCH_BYTES))
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if its counted rows are few enough, else unchanged.
 

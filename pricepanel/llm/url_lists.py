@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricepanel.llm.tables import saved, small_side
+from pricepanel.llm.tables import packed, saved, small_side
 
 PATH_PARTS = 3  # entries may name up to so many parts of a path
 
@@ -56,7 +56,8 @@ def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
     """``captures`` with ``entries``, the ``list:entry`` names valid at fetch time, and ``blocked``.
 
     ``captures`` has ``url`` and ``fetched_at`` among its columns. A capture without
-    either is covered by nothing. Repeated rows get equal results.
+    either is covered by nothing. Repeated rows get equal results. Columns named like
+    the new ones are replaced.
     """
     intervals = saved(validity_intervals(events), "list-intervals")
     # Captures of one address and time are judged once, so a flood of them costs one row.
@@ -68,6 +69,6 @@ def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
         F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
     hits = saved(names.join(small_side(intervals), "entry").where(valid).groupBy("_capture")
                  .agg(F.array_sort(F.collect_set(F.concat_ws(":", "list", "entry"))).alias("entries")), "list-hits")
-    return (captures.withColumn("_capture", key).join(small_side(hits), "_capture", "left").drop("_capture")
-            .withColumn("entries", F.coalesce("entries", F.array().cast("array<string>")))
-            .withColumn("blocked", F.size("entries") > 0))
+    entries = F.coalesce("entries", F.array().cast("array<string>"))
+    return (packed(captures.drop("entries", "blocked"), _capture=key).join(small_side(hits), "_capture", "left")
+            .select("row.*", entries.alias("entries"), (F.size(entries) > 0).alias("blocked")))
