@@ -29,13 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricepanel.llm import kernels
-from pricepanel.llm.tables import components, read_table, saved, small_side
+from pricepanel.llm.tables import components, limit_batches, packed, read_table, saved, small_side
 
 SHINGLE_WORDS = 5
 KEYS = 16
 PERCENT = 75
 GROUP_ROWS = 4_000         # sets that one task compares by signature
-GROUP_SHINGLES = 4_000_000  # shingles that one task compares exactly
+GROUP_SHINGLES = 1_000_000  # shingles that one task compares exactly
 LEAF, FANOUT = 16, 8
 
 SETS = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, bits binary"
@@ -56,7 +56,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             count.append(len(x))
             sums.append(int(x.sum().view(np.int64)) if len(x) else 0)
             mixed.append(int(kernels.mix(x + np.uint64(1)).sum().view(np.int64)) if len(x) else 0)
-            keys.append(x[:KEYS].view(np.int64))
+            keys.append(x[:KEYS].copy().view(np.int64))
             bits.append(_bitmap(x) if len(x) else b"")
         offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
         flat = np.concatenate([*keys, np.zeros(0, np.int64)])
@@ -85,11 +85,11 @@ def _overlap_possible(bits_a, size_a, slack_a, bits_b, size_b, slack_b, top_a, t
             & (100 * top_a >= PERCENT * size_b) & (100 * top_b >= PERCENT * size_a))
 
 
-def tree_candidates(sizes: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows that may be similar, found by a dual traversal of one signature tree.
+def tree_candidates(sizes: np.ndarray, bits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows that may be similar, by a dual traversal of one signature tree.
 
     ``bits`` has a row of 64-bit words per set. Rows are ordered by size, so nodes
-    have narrow size ranges.
+    have narrow size ranges. Pairs come in portions, so they need not all be held.
     """
     order = np.argsort(sizes, kind="stable")
     slack = sizes[order] - np.bitwise_count(bits[order]).sum(1, dtype=np.int64)
@@ -101,23 +101,24 @@ def tree_candidates(sizes: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np
         levels.append((np.bitwise_or.reduceat(b, cuts), np.minimum.reduceat(low, cuts),
                        np.maximum.reduceat(high, cuts), np.maximum.reduceat(s, cuts)))
         step = FANOUT
-    left = right = np.zeros(1, np.int64)
+    left = right = np.zeros(1 if len(levels) > 1 else 0, np.int64)
     for depth in range(len(levels) - 2, -1, -1):
         b, low, high, s = levels[depth]
         fan, found = (LEAF if depth == 0 else FANOUT), []
         a_off, b_off = (x.ravel() for x in np.meshgrid(np.arange(fan), np.arange(fan), indexing="ij"))
-        room = max(1, (1 << 21) // (fan * fan * b.shape[1]))
+        room = max(1, (1 << 19) // (fan * fan * b.shape[1]))
         for at in range(0, len(left), room):
             i = (left[at:at + room, None] * fan + a_off).ravel()
             j = (right[at:at + room, None] * fan + b_off).ravel()
             inside = (i < len(low)) & (j < len(low)) & ((i < j) if depth == 0 else (i <= j))
             i, j = i[inside], j[inside]
             keep = _overlap_possible(b[i], low[i], s[i], b[j], low[j], s[j], high[i], high[j])
-            found.append((i[keep], j[keep]))
-        left, right = (np.concatenate(x) for x in zip(*found)) if found else (left[:0], right[:0])
-    if len(levels) == 1:
-        return left[:0], right[:0]
-    return order[left], order[right]
+            if depth:
+                found.append((i[keep], j[keep]))
+            elif keep.any():
+                yield order[i[keep]], order[j[keep]]
+        if depth:
+            left, right = (np.concatenate(x) for x in zip(*found)) if found else (left[:0], right[:0])
 
 
 def _candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,12 +142,14 @@ def _candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 if len(rows) < 2:
                     continue
                 bits = np.stack([_fold(data[offsets[r]:offsets[r + 1]].view("<u8")[None], words)[0] for r in rows])
-                i, j = tree_candidates(sizes[rows], bits)
-                if len(i):
-                    label = kernels.join_labels(len(rows), i, j)
-                    moved = np.flatnonzero(label != np.arange(len(rows)))
-                    lefts.append(ids[rows[moved]])
-                    rights.append(ids[rows[label[moved]]])
+                label = own = np.arange(len(rows))
+                for i, j in tree_candidates(sizes[rows], bits):
+                    new = label[i] != label[j]
+                    if new.any():
+                        label = kernels.join_labels(len(rows), np.r_[own, i[new]], np.r_[label, j[new]])
+                moved = np.flatnonzero(label != own)
+                lefts.append(ids[rows[moved]])
+                rights.append(ids[rows[label[moved]]])
         if lefts:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(lefts)), pa.array(np.concatenate(rights))],
                                              names=["a", "b"])
@@ -230,9 +233,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest ``doc_id`` that a chain of links reaches, the
     row's own included. A text without words, or null, has no shingles and no links.
-    Repeated rows get equal results. A row without ``doc_id`` links with nothing
-    unless a numbered row has the same shingles.
+    Rows that share an id count as one document, so they share a component unless
+    their text has no words. A row without ``doc_id`` gets the component of rows with
+    equal shingles, if there are any, and links with nothing else.
     """
+    limit_batches(docs)
     sets = saved(docs.select("doc_id", "text").mapInArrow(_describe, SETS), "shingle-sets")
     merged = saved(sets.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
                    .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("bits").alias("bits"))
@@ -270,11 +275,12 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     groups = near_duplicate_groups(docs)
     keep = saved(groups.where("doc_id = component_id").groupBy("doc_id")
                  .agg(F.count(F.lit(1)).alias("copies")), "kept-documents")
-    once = docs.join(small_side(keep.where("copies = 1")), "doc_id", "left_semi")
-    repeated = docs.join(small_side(saved(keep.where("copies > 1").select("doc_id"), "repeated-ids")), "doc_id")
-    first = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
-    repeated = repeated.withColumn("_nth", first).where("_nth = 1").select(*docs.columns)
-    return once.unionByName(repeated).unionByName(docs.where("doc_id is null"))
+    rows = packed(docs, doc_id=F.col("doc_id"), text_key=F.xxhash64("text"))
+    once = rows.join(small_side(keep.where("copies = 1")), "doc_id", "left_semi")
+    repeated = rows.join(small_side(saved(keep.where("copies > 1").select("doc_id"), "repeated-ids")), "doc_id")
+    nth = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("doc_id"))
+    repeated = repeated.withColumn("nth", nth).where("nth = 1")
+    return once.select("row.*").union(repeated.select("row.*")).union(docs.where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.llm import kernels
-from pricepanel.llm.tables import read_table, saved, small_side
+from pricepanel.llm.tables import limit_batches, read_table, saved, small_side
 
 WINDOW = 50
 PIECE = 25                 # any window inside a passage holds a whole piece of every 25 words
@@ -245,6 +245,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     earlier than the other; a row without an id neither loses words nor takes any. A
     null or empty text has no words.
     """
+    limit_batches(docs)
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
     ranges = saved(repeated_ranges(docs).groupBy("doc_key").agg(F.collect_set(F.struct("start", "stop")).alias("ranges")),
                    "repeated-ranges")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.llm import kernels
-from pricepanel.llm.tables import components, numbered, read_table, saved, small_side
+from pricepanel.llm.tables import components, limit_batches, numbered, read_table, saved, small_side
 
 COSINE = 0.93
 SAMPLE = 4_096        # vectors that the principal directions are fitted on
@@ -131,6 +131,7 @@ def similar_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     non-finite components, links with nothing, as do vectors of unequal length.
     ``kept`` marks one row per component, or more where an id repeats.
     """
+    limit_batches(embeddings)
     epsilon = math.sqrt(2 - 2 * cosine)
     numbers = F.col("embedding").cast("array<double>")
     finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.llm import kernels
-from pricepanel.llm.tables import read_table, saved, small_side
+from pricepanel.llm.tables import limit_batches, read_table, saved, small_side
 
 FOLDS = 5
 BUCKETS = 1 << 19         # per level; the model is three levels of four-byte weights
@@ -59,7 +59,7 @@ def _word_buckets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per bucket, in how many toxic and other documents its words occur."""
-    counts = np.zeros((2, (len(BEGINNINGS) + 1) * BUCKETS), np.int64)
+    counts = np.zeros((2, (len(BEGINNINGS) + 1) * BUCKETS), np.int32)
     for batch in batches:
         toxic, row = batch.column("toxic").to_numpy(), 0
         for levels, first in _word_buckets(batch.column("text")):
@@ -67,8 +67,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts[toxic[row]][kernels.unique_sorted(levels[:, a:z].ravel())] += 1
                 row += 1
     used = np.flatnonzero(counts.any(0))
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[1, used]), pa.array(counts[0, used])],
-                                     names=["bucket", "toxic", "other"])
+    for part in np.array_split(used, len(used) // 50_000 + 1):
+        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[1, part]), pa.array(counts[0, part])],
+                                         names=["bucket", "toxic", "other"])
 
 
 @dataclass
@@ -85,13 +86,13 @@ class ToxicityModel:
 
     def scores(self, levels: np.ndarray) -> np.ndarray:
         """The log-odds of each word, less the drift."""
-        base = self.toxic_docs / max(1, self.toxic_docs + self.other_docs)
+        base = min(max(self.toxic_docs / max(1, self.toxic_docs + self.other_docs), 1e-4), 1 - 1e-4)
         share = np.full(levels.shape[1], base)
         for buckets, prior in zip(levels, PRIORS):
             toxic, other = self.toxic[buckets], self.other[buckets]
             share = (toxic + prior * share) / (toxic + other + prior)
         share = np.clip(share, 1e-4, 1 - 1e-4)
-        return np.log(share / (1 - share)) - math.log(max(base, 1e-6) / max(1 - base, 1e-6)) - DRIFT
+        return np.log(share / (1 - share)) - math.log(base / (1 - base)) - DRIFT
 
     def evidence(self, segments: list[tuple[int, int, float]], words: int, peak: float) -> float:
         """How unlikely the best segments are in plain text: minus the log of their chance.
@@ -149,11 +150,13 @@ def _learn(labelled: DataFrame) -> ToxicityModel:
     """Word rates from folds 1 to 3, calibration from fold 4."""
     counted = labelled.where("fold < 4")
     sizes = {r.toxic: r["count"] for r in counted.groupBy("toxic").count().collect()}
-    buckets = (counted.select("text", "toxic").mapInArrow(_count_words, "bucket long, toxic long, other long")
-               .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).toPandas())
+    buckets = (counted.select("text", "toxic").mapInArrow(_count_words, "bucket long, toxic int, other int")
+               .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+               .select(*[F.col(c).cast("int") for c in ("bucket", "toxic", "other")]).toArrow())
     size = (len(BEGINNINGS) + 1) * BUCKETS  # bounds the rows above, too
     toxic, other = np.zeros(size, np.float32), np.zeros(size, np.float32)
-    toxic[buckets.bucket], other[buckets.bucket] = buckets.toxic, buckets.other
+    at = buckets["bucket"].to_numpy()
+    toxic[at], other[at] = buckets["toxic"].to_numpy(), buckets["other"].to_numpy()
     model = ToxicityModel(toxic, other, sizes.get(1, 0), sizes.get(0, 0))
 
     held = labelled.where("fold = 4").select("text", "toxic")
@@ -165,7 +168,7 @@ def _learn(labelled: DataFrame) -> ToxicityModel:
             found = [e for e, *_ in _passages(batch.column("text"), shared.value)]
             yield pa.RecordBatch.from_arrays([pa.array(np.round(found, 1)), batch.column("toxic")], names=["x", "toxic"])
 
-    points = held.mapInArrow(evidence, "x double, toxic int").groupBy("x", "toxic").count().toPandas()
+    points = held.mapInArrow(evidence, "x double, toxic int").groupBy("x", "toxic").count().toArrow()
     model.curve = _logistic_curve(points["x"].to_numpy(), points["toxic"].to_numpy(), points["count"].to_numpy())
     return model
 
@@ -219,6 +222,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     Labels without a value or id teach nothing; if a document has several, the toxic
     one counts. Without any labels all texts score alike.
     """
+    limit_batches(docs)
     known = saved(labels.where("toxic is not null and doc_id is not null").groupBy("doc_id")
                   .agg((F.max("toxic") > 0).cast("int").alias("toxic")).withColumn("fold", fold(F.col("doc_id")))
                   .where("fold > 0"), "toxicity-labels")
