@@ -15,8 +15,6 @@ from pyspark.sql.window import Window
 
 from pricepanel.llm.tables import packed, saved, small_side
 
-PATH_PARTS = 3  # entries may name up to so many parts of a path
-
 
 def validity_intervals(events: DataFrame) -> DataFrame:
     """``(list, entry, valid_from, valid_to)`` from events ``(list, entry, at, listed)``.
@@ -35,9 +33,10 @@ def validity_intervals(events: DataFrame) -> DataFrame:
             .select(*key, F.col("at").alias("valid_from"), "valid_to"))
 
 
-def covering_names(url: Column) -> Column:
+def covering_names(url: Column, path_parts: int | None = None) -> Column:
     """All entries that could cover a URL: its domains, and its host with path starts.
 
+    Path starts have up to ``path_parts`` parts, or as many as the URL has.
     Host names are compared in lower case, without ``www.`` and port. A URL that
     cannot be read has none.
     """
@@ -46,7 +45,7 @@ def covering_names(url: Column) -> Column:
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     path = F.filter(F.split(F.coalesce(F.try_parse_url(url, F.lit("PATH")), F.lit("")), "/"), lambda p: p != "")
-    depth = F.least(F.size(path), F.lit(PATH_PARTS))
+    depth = F.size(path) if path_parts is None else F.least(F.size(path), F.lit(path_parts))
     starts = F.when(depth > 0, F.transform(F.sequence(F.lit(1), depth), lambda i: F.concat(
         host, F.lit("/"), F.array_join(F.slice(path, 1, i), "/")))).otherwise(F.array().cast("array<string>"))
     return F.when(F.coalesce(host, F.lit("")) != "", F.array_distinct(F.concat(domains, starts)))
@@ -60,11 +59,13 @@ def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
     the new ones are replaced.
     """
     intervals = saved(validity_intervals(events), "list-intervals")
+    # Path starts longer than the longest entry could not match.
+    deepest = intervals.agg(F.max(F.size(F.split("entry", "/")) - 1)).first()[0] or 0
     # Captures of one address and time are judged once, so a flood of them costs one row.
     key = F.xxhash64("url", "fetched_at")
     names = (captures.where("url is not null and fetched_at is not null")
              .select(key.alias("_capture"), "url", "fetched_at").distinct()
-             .select("_capture", "fetched_at", F.explode(covering_names(F.col("url"))).alias("entry")))
+             .select("_capture", "fetched_at", F.explode(covering_names(F.col("url"), deepest)).alias("entry")))
     valid = (F.col("fetched_at") >= F.col("valid_from")) & (
         F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
     hits = saved(names.join(small_side(intervals), "entry").where(valid).groupBy("_capture")

@@ -73,3 +73,13 @@ def test_captures_meet_the_list_of_their_day(spark):
     assert got == {i: (found, bool(found)) for i, (_, _, found) in enumerate(cases)}
     assert url_lists.judge_captures(captures.limit(0), events).count() == 0
     assert url_lists.judge_captures(captures, events.limit(0)).where("blocked").count() == 0
+
+
+def test_entries_match_at_any_path_depth(spark):
+    """Hosts and lists made up for the test."""
+    events = spark.createDataFrame([("deep", "site.example/a/b/c/d/e", day(1), True)],
+                                   "list string, entry string, at timestamp, listed boolean")
+    captures = spark.createDataFrame([("http://site.example/a/b/c/d/e/f", day(2)), ("http://site.example/a/b/c/d", day(2))],
+                                     "url string, fetched_at timestamp")
+    got = {r.url: list(r.entries) for r in url_lists.judge_captures(captures, events).collect()}
+    assert got == {"http://site.example/a/b/c/d/e/f": ["deep:site.example/a/b/c/d/e"], "http://site.example/a/b/c/d": []}
