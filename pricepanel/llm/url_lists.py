@@ -16,16 +16,32 @@ from pyspark.sql.window import Window
 from pricepanel.llm.tables import packed, saved, small_side
 
 
+def _plain_host(host: Column) -> Column:
+    """A host name in lower case and without ``www.``, unless only a top-level domain would be left."""
+    return F.regexp_replace(F.lower(host), r"^www\.(?=[^.]+\.[^.])", "")
+
+
+def plain_entry(entry: Column) -> Column:
+    """A list entry in the form of ``covering_names``: no scheme, port or spare slashes, and a plain host."""
+    parts = F.split(F.regexp_replace(entry, r"^[A-Za-z][A-Za-z0-9+.-]*://", ""), "/")
+    host = _plain_host(F.regexp_replace(parts[0], r":\d*$", ""))
+    path = F.filter(F.slice(parts, 2, F.size(parts)), lambda p: p != "")
+    return F.array_join(F.concat(F.array(host), path), "/")
+
+
 def validity_intervals(events: DataFrame) -> DataFrame:
     """``(list, entry, valid_from, valid_to)`` from events ``(list, entry, at, listed)``.
 
     ``listed`` is true where an entry is added and false where it is removed. Several
     events of one moment count as an addition if any is one. Repeated additions
     continue an interval; ``valid_to`` is excluded, and null while the entry stands.
-    Events without a time, entry or ``listed`` are left out.
+    Spellings of one entry (``WWW.Site.example/ads/``, ``site.example/ads``) count as
+    the same and come out in plain form. Events without a time, entry or ``listed``
+    are left out.
     """
     key = ["list", "entry"]
-    moments = (events.where("at is not null and entry is not null and listed is not null")
+    moments = (events.withColumn("entry", plain_entry(F.col("entry")))
+               .where("at is not null and entry <> '' and listed is not null")
                .groupBy(*key, "at").agg(F.max("listed").alias("listed")))
     order = Window.partitionBy(*key).orderBy("at")
     changes = moments.withColumn("before", F.lag("listed", 1, False).over(order)).where("listed <> before")
@@ -40,7 +56,7 @@ def covering_names(url: Column, path_parts: int | None = None) -> Column:
     Host names are compared in lower case, without ``www.`` and port. A URL that
     cannot be read has none.
     """
-    host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
+    host = _plain_host(F.try_parse_url(url, F.lit("HOST")))
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))

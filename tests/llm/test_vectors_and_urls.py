@@ -83,3 +83,18 @@ def test_entries_match_at_any_path_depth(spark):
                                      "url string, fetched_at timestamp")
     got = {r.url: list(r.entries) for r in url_lists.judge_captures(captures, events).collect()}
     assert got == {"http://site.example/a/b/c/d/e/f": ["deep:site.example/a/b/c/d/e"], "http://site.example/a/b/c/d": []}
+
+
+def test_entries_match_however_they_are_written(spark):
+    """Hosts and lists made up for the test."""
+    written = ["www.evil.example", "Spam.example", "ads.example/Banner/", "port.example:8080", "https://WWW.full.example//x/", "www.example"]
+    events = spark.createDataFrame([("bad", e, day(1), True) for e in written] + [("bad", "SPAM.example/", day(5), False)],
+                                   "list string, entry string, at timestamp, listed boolean")
+    cases = [("http://evil.example/a", day(2), ["bad:evil.example"]), ("http://www.spam.example", day(2), ["bad:spam.example"]),
+             ("http://spam.example", day(6), []), ("http://ads.example/Banner/1", day(2), ["bad:ads.example/Banner"]),
+             ("http://ads.example/banner/1", day(2), []), ("http://port.example/", day(2), ["bad:port.example"]),
+             ("http://full.example/x/y", day(2), ["bad:full.example/x"]), ("http://other.example", day(2), []),
+             ("http://www.example/", day(2), ["bad:www.example"])]
+    captures = spark.createDataFrame([c[:2] for c in cases], "url string, fetched_at timestamp")
+    got = {(r.url, r.fetched_at): list(r.entries) for r in url_lists.judge_captures(captures, events).collect()}
+    assert got == {(url, at): found for url, at, found in cases}
