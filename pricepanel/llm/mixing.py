@@ -3,7 +3,8 @@
 A source that should give ``r`` times its own words repeats every document
 ``floor(r)`` times. The rest is a sample without replacement: each document draws a
 fixed random number ``u`` and is ranked by ``u / (1 - u)`` divided by its inclusion
-odds, and the lowest ranks are taken until the missing words are reached. The order
+odds, and the lowest ranks are taken until the missing words are reached. Inclusion
+odds grow with a document's length, as sources are measured in words. The order
 depends on the documents alone, so reruns and other partitionings give the same mix.
 """
 
@@ -74,7 +75,7 @@ def take_copies(docs: DataFrame, sources: DataFrame, odds: str | None = None) ->
     u = (F.pmod("draw", F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
     drawn = u / (1 - u) / (F.col(odds) if odds else F.lit(1.0))
     inclusion = F.greatest("chance", F.lit(1e-12)) / F.greatest(1 - F.col("chance"), F.lit(1e-12))
-    # All documents of a source share its inclusion odds, so cutting ``drawn`` into runs cuts the ranks too.
+    # ``inclusion`` is the same for a whole source, so cutting ``drawn`` into runs cuts the ranks too.
     runs = runs_for(docs.count())
     ranked = docs.join(small_side(plan), "source_no").select(
         "node", "source_no", "size", "whole", "missing", (drawn / inclusion).alias("rank"),
@@ -124,6 +125,7 @@ def mix(docs: DataFrame, share: float = SHARE, turns: tuple[float, ...] = TURNS,
         max_repeats: float = MAX_REPEATS) -> DataFrame:
     """Per row of ``docs`` (``doc_id, text, source``): its size, its source's target, its copies.
 
+    Where a source is sampled, a document's inclusion odds are in proportion to its size.
     Returns ``node, doc_id, size, source_size, target, copies``. Sizes count words;
     a null text has none. Repeated rows are separate documents.
     """
@@ -134,12 +136,16 @@ def mix(docs: DataFrame, share: float = SHARE, turns: tuple[float, ...] = TURNS,
 
 
 def _mix(sized: DataFrame, share: float, turns: tuple[float, ...], max_repeats: float) -> DataFrame:
-    totals = saved(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
+    totals = saved(sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.avg(F.when(F.col("size") > 0, F.col("size"))).alias("usual_size")), "source-sizes")
     sources = saved(targets_for(saved(weights_in_turn(totals, turns), "source-weights"), share, max_repeats),
                     "source-targets")
-    plan = small_side(sources.select(F.col("source").alias("name"), "source_no", "source_size", "target"))
-    placed = saved(sized.join(plan, F.col("source").eqNullSafe(F.col("name"))).drop("name", "source"), "mix-sources")
-    return placed.join(take_copies(placed, sources), "node").select(
+    plan = small_side(sources.select(F.col("source").alias("name"), "source_no", "source_size", "usual_size", "target"))
+    # Relative to the source's mean, so that the ranks of every source spread alike.
+    odds = F.when(F.col("size") > 0, F.col("size") / F.col("usual_size")).otherwise(F.lit(1.0))
+    placed = saved(sized.join(plan, F.col("source").eqNullSafe(F.col("name"))).withColumn("odds", odds)
+                   .drop("name", "source", "usual_size"), "mix-sources")
+    return placed.join(take_copies(placed, sources, "odds"), "node").select(
         "node", "doc_id", "draw", "size", "source_size", "target", "copies")
 
 

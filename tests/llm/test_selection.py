@@ -72,6 +72,15 @@ def test_odds_raise_a_documents_chance(spark):
     assert 2.5 < favoured / (1200 - favoured) < 5.5
 
 
+def test_mix_prefers_long_documents(spark):
+    docs = [document(i, made_up_text(i, 40 if i % 2 else 10), "s1") for i in range(2000)]
+    rows = mixing.mix(spark.createDataFrame(docs, SCHEMA), share=0.4).collect()
+    long, short = (sum(r.copies for r in rows if r.size == n) / 1000 for n in (40, 10))
+    odds = long / (1 - long) / (short / (1 - short))
+    assert 2.5 < odds < 6  # four times as long
+    assert abs(sum(r.size * r.copies for r in rows) - rows[0].target) <= 10
+
+
 def test_shards_are_even_and_keep_equal_texts(spark, odd_documents):
     draw = random.Random(5)
     groups = [made_up_text(i, 6) for i in range(60)]
