@@ -1,9 +1,11 @@
 """Shards that keep linked documents together: balanced label propagation.
 
-Every document starts in a shard dealt out evenly. In each round a document looks
-at where its neighbours are and asks to move to the shard that holds most of them.
-Moves are granted within row quotas: requests between two shards cancel out as
-swaps, and the rest share the room that is left. Documents without links wait and
+Linked documents start side by side, the largest groups first, in shards dealt out
+evenly. In each round a document looks at where its neighbours are and asks to move to
+the shard that holds most of them. Moves are granted within row quotas: requests
+between two shards cancel out as swaps, and the rest share the room that is left. Once
+all shards are full, every other round asks for swaps into the next best shard.
+Documents without links wait and
 fill every shard to its exact quota at the end.
 
 Neighbours are documents with a common link key. They are counted per key and
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricepanel.llm.tables import numbered, packed, read_table, runs_for, saved, small_side
+from pricepanel.llm.tables import ROWS_PER_RUN, numbered, packed, read_table, runs_for, saved, small_side
 
 SHARDS = 8
 ROUNDS = 8
@@ -29,6 +31,26 @@ def _spread(key: Column, node: Column, runs: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(groups)) * 64 + F.pmod(F.xxhash64(node), F.lit(64))
 
 
+def _first_shards(links: DataFrame, nodes: DataFrame, shards: int) -> DataFrame:
+    """``(node, key, shard)``: documents in the order of their keys, cut into even shards.
+
+    Large keys come first, so they reach into as few shards as possible. Each has runs
+    of its own, and all others share runs by hash.
+    """
+    total = nodes.count()
+    large = links.groupBy("key").count().where(F.col("count") > min(ROWS_PER_RUN, total // (8 * shards)))
+    by_size = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.desc("count"), "key"))
+    large = saved(large.select("key", by_size.alias("nth"), F.ceil(F.col("count") / ROWS_PER_RUN).alias("pieces")), "large-keys")
+    run = F.coalesce(F.col("nth") * (1 << 20) + F.pmod(F.xxhash64("node"), F.col("pieces")),
+                     F.lit(1 << 60) + F.pmod(F.xxhash64("key"), F.lit(runs_for(total))))
+    placed = numbered(nodes.join(small_side(large), "key", "left"), "at", [], run, [F.col("key"), F.col("node")])
+    size, longer = divmod(total, shards)  # the first ``longer`` shards get one more
+    split = longer * (size + 1)
+    shard = F.when(F.col("at") < split, F.floor(F.col("at") / (size + 1))).otherwise(
+        longer + F.floor((F.col("at") - split) / max(size, 1)))
+    return placed.select("node", "key", shard.cast("int").alias("shard"))
+
+
 def _grants(requests: dict[tuple[int, int], int], room: dict[int, int]) -> dict[tuple[int, int], int]:
     """How many of the moves asked for between each two shards fit the quotas."""
     granted = {(i, j): min(n, requests.get((j, i), 0)) for (i, j), n in requests.items()}
@@ -45,24 +67,26 @@ def propagate(links: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> Data
 
     ``links`` is a stored table of ``(node, key)``, a document's strongest link
     first by any other row order; documents may have several keys. The number of
-    rounds bounds the work; it also ends once no move is granted.
+    rounds bounds the work; it also ends once two rounds in a row grant no move.
     """
     shards = len(quotas)
     nodes = saved(links.groupBy("node").agg(F.min("key").alias("key")), "linked-documents")
     runs = runs_for(nodes.count())
-    placed = numbered(nodes, "at", [], F.pmod(F.xxhash64("node"), F.lit(runs)), [F.xxhash64("node"), F.col("node")])
-    state = saved(placed.select("node", "key", F.pmod("at", F.lit(shards)).cast("int").alias("shard")), "shards")
+    state = saved(_first_shards(links, nodes, shards), "shards")
+    idle = 0
     for turn in range(rounds):
         load = {r.shard: r["count"] for r in state.groupBy("shard").count().collect()}  # one row per shard
         room = {j: quotas[j] - load.get(j, 0) for j in range(shards)}
-        wishes = saved(_wishes(links, state, shards, [j for j in range(shards) if turn % 2 == 0 or room[j] > 0]),
+        open_shards = [j for j in range(shards) if turn % 2 == 0 or room[j] > 0]
+        wishes = saved(_wishes(links, state, shards, open_shards or list(range(shards)), next_best=not open_shards),
                        "shard-wishes")
         asked = {(r.shard, r.best): r["count"] for r in
                  wishes.where("best <> shard").groupBy("shard", "best").count().collect()}  # shards squared
         granted = {k: n for k, n in _grants(asked, room).items() if n}
+        idle = 0 if granted else idle + 1
+        if idle == 2:
+            break
         if not granted:
-            if turn % 2:
-                break
             continue
         limits = F.create_map(*[F.lit(x) for (i, j), n in granted.items() for x in (i * shards + j, n)])
         movers = numbered(wishes.where("best <> shard"), "at", ["shard", "best"],
@@ -73,8 +97,12 @@ def propagate(links: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> Data
     return state
 
 
-def _wishes(links: DataFrame, state: DataFrame, shards: int, open_shards: list[int]) -> DataFrame:
-    """``state`` with ``best``, the shard of most neighbours among those open and a document's own."""
+def _wishes(links: DataFrame, state: DataFrame, shards: int, open_shards: list[int],
+            next_best: bool = False) -> DataFrame:
+    """``state`` with ``best``, the shard of most neighbours among those open and a document's own.
+
+    With ``next_best``, documents outside their best shard name the one that follows.
+    """
     where = links.join(state.select("node", "shard"), "node")
     held = [F.count(F.when(F.col("shard") == j, 1)).alias(f"in_{j}") for j in range(shards)]
     counts = where.groupBy("key").agg(*held)
@@ -83,8 +111,11 @@ def _wishes(links: DataFrame, state: DataFrame, shards: int, open_shards: list[i
     ranked = [F.struct(F.when(F.lit(j in open_shards) | (F.col("shard") == j), F.col(f"in_{j}")).otherwise(-1),
                        F.pmod(F.xxhash64("key", F.lit(j)), F.lit(1 << 20)), F.lit(j).alias("best"))
               for j in range(shards)]
-    best = F.greatest(*ranked) if shards > 1 else ranked[0]
-    return state.join(votes, "node").select("node", "key", "shard", best["best"].alias("best"))
+    order = F.sort_array(F.array(*ranked), asc=False)
+    best = order[0]["best"]
+    if next_best and shards > 1:
+        best = F.when(best == F.col("shard"), best).otherwise(order[1]["best"])
+    return state.join(votes, "node").select("node", "key", "shard", best.alias("best"))
 
 
 def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:

@@ -104,6 +104,22 @@ def test_shards_are_even_and_keep_equal_texts(spark, odd_documents):
     assert sorted(Counter(r.shard for r in placed.collect()).values()) == sorted(sizes.values())
 
 
+def test_large_group_stays_together_where_every_document_has_a_copy(spark):
+    docs = [document(i, "hot" if i < 134 else f"pair {i // 2}") for i in range(402)]
+    rows = sharding.shard_documents(spark.createDataFrame(docs, SCHEMA)).collect()
+    sizes = Counter(r.shard for r in rows)
+    assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) <= 1
+    assert len({r.shard for r in rows if r.doc_id < 134}) == 3  # 134 rows at 50 or 51 a shard
+
+
+def test_full_shards_swap_into_the_next_best(spark):
+    # Key 1 fills shard 0; its document in shard 2 can still join the two in shard 1.
+    places = [(n, 1, 0) for n in range(4)] + [(4, 1, 1), (5, 1, 1), (6, 1, 2), (7, 2, 1), (8, 2, 2), (9, 2, 2)]
+    state = spark.createDataFrame(places, "node long, key long, shard int")
+    wishes = sharding._wishes(state.select("node", "key"), state, 3, [0, 1, 2], next_best=True)
+    assert {r.node: r.best for r in wishes.collect()}[6] == 1
+
+
 SCHEMA_COLUMNS = [c.split()[0] for c in SCHEMA.split(", ")]
 
 
