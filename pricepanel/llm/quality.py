@@ -2,8 +2,8 @@
 
 Few documents have a quality label. Two logistic models look at them from different
 sides: one at the words and the make-up of the text, one at what is known about the
-page (source, language, length, lines). In each round both judge a pool of unlabelled
-documents, and each hands the judgements it is surest of to the other as labels. At
+page (source, language, length, lines). In each round both judge all unlabelled
+documents, and each hands judgements it is sure of to the other as labels. At
 the end a small model, fitted on labelled documents that neither has seen, calibrates
 the two views and combines them. Models learn from bounded samples; all documents are
 scored.
@@ -21,7 +21,7 @@ from pricepanel.llm.tables import read_table, saved, small_side
 
 FOLDS = 5            # fold 0 is held out, fold 1 calibrates, the others teach
 LABELLED = 20_000    # labelled documents to learn from, at most
-POOL = 20_000        # unlabelled documents to exchange labels on, at most
+POOL = 20_000        # sure judgements to learn from in a round, at most
 ROUNDS = 3
 SURE = 0.95          # a judgement handed over is at least this sure
 WORD_BUCKETS = 4_096
@@ -34,12 +34,15 @@ def _share(pattern: str) -> Column:
 
 
 def _features(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the feature vectors ``content`` and ``metadata`` of every row."""
+    """``doc_id``, ``row_key`` and the feature vectors ``content`` and ``metadata`` of every row.
+
+    Rows of equal ``row_key`` have equal features.
+    """
     words = F.split(F.lower("_text"), r"[\s\p{Punct}]+")
     facts = F.array(F.concat(F.lit("lang="), F.coalesce("lang", F.lit("?"))),
                     F.concat(F.lit("source="), F.coalesce("source", F.lit("?"))))
     shaped = (docs.withColumn("_text", F.coalesce("text", F.lit(""))).select("doc_id", "lang", "source", "_text")
-              .select("doc_id", words.alias("words"), facts.alias("facts"),
+              .select("doc_id", F.xxhash64("doc_id", "_text", "lang", "source").alias("row_key"), words.alias("words"), facts.alias("facts"),
                       _share("[A-Z]").alias("capitals"), _share(r"\p{Punct}").alias("marks"), _share("[0-9]").alias("digits"),
                       F.log1p(F.length("_text")).alias("size"), F.log1p(F.regexp_count("_text", F.lit("\n"))).alias("lines"))
               .withColumn("variety", F.size(F.array_distinct("words")) / F.size("words"))
@@ -48,7 +51,7 @@ def _features(docs: DataFrame) -> DataFrame:
     hashed = HashingTF(inputCol="facts", outputCol="fact_marks", numFeatures=FACT_BUCKETS, binary=True).transform(hashed)
     content = VectorAssembler(inputCols=["word_counts", "capitals", "marks", "digits", "variety", "word_size"], outputCol="content")
     metadata = VectorAssembler(inputCols=["fact_marks", "size", "lines"], outputCol="metadata")
-    return metadata.transform(content.transform(hashed)).select("doc_id", *VIEWS)
+    return metadata.transform(content.transform(hashed)).select("doc_id", "row_key", *VIEWS)
 
 
 def _fit(rows: DataFrame, view: str) -> LogisticRegressionModel:
@@ -61,10 +64,10 @@ def _with_chance(rows: DataFrame, model: LogisticRegressionModel, view: str) ->
     return model.transform(rows).withColumn(f"{view}_odds", vector_to_array("raw")[1]).drop("raw", "p", "guess")
 
 
-def _sample(rows: DataFrame, most: int) -> DataFrame:
+def _sample(rows: DataFrame, most: int, key: str = "doc_id") -> DataFrame:
     """A fixed sample of about ``most`` rows, or all if there are fewer."""
     share = min(1.0, most / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
 def fold(doc_id: Column) -> Column:
@@ -90,13 +93,11 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
                            *[F.lit(mean).alias(c) for c in ("content_score", "metadata_score", "score")])
 
     chosen = saved(_sample(taught, LABELLED), "taught-documents")
-    ids = docs.select("doc_id").where("doc_id is not null")
-    pool = saved(_sample(ids.join(small_side(known), "doc_id", "left_anti"), POOL).distinct(), "pool")
-    sample = docs.join(small_side(saved(chosen.unionByName(
-        pool.select("doc_id", F.lit(None).cast("double").alias("label"), F.lit(None).cast("long").alias("fold"))),
-        "sample")), "doc_id")
-    rows = saved(_features(sample.drop("label", "fold")).join(chosen, "doc_id", "left"), "quality-features")
-    seen, unseen = rows.where("fold > 1").drop("fold"), rows.where("label is null").drop("fold", "label")
+    every = saved(_features(docs).join(small_side(known.select("doc_id", F.lit(True).alias("labelled"))), "doc_id", "left"),
+                  "quality-features")
+    rows = saved(every.drop("labelled").join(small_side(chosen), "doc_id"), "taught-features")
+    seen = rows.where("fold > 1").select(*VIEWS, "label")
+    unseen = every.where("labelled is null").drop("labelled")
 
     lessons = {view: seen for view in VIEWS}
     for _ in range(ROUNDS):
@@ -104,12 +105,13 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         judged = unseen
         for view in VIEWS:
             judged = _with_chance(judged, models[view], view)
-        judged = saved(judged, "judged-pool")
+        judged = saved(judged.select("row_key", *[f"{view}_odds" for view in VIEWS]), "judgements")
         for teacher, pupil in (VIEWS, VIEWS[::-1]):
             odds = F.col(f"{teacher}_odds")
             sure = judged.where(F.abs(odds) >= F.log(F.lit(SURE / (1 - SURE)))).select(
-                "doc_id", *VIEWS, (odds > 0).cast("double").alias("label"))
-            lessons[pupil] = seen.unionByName(sure)
+                "row_key", (odds > 0).cast("double").alias("label"))
+            handed = small_side(saved(_sample(sure, POOL, "row_key").dropDuplicates(["row_key"]), "sure-judgements"))
+            lessons[pupil] = saved(seen.unionByName(unseen.join(handed, "row_key").select(*VIEWS, "label")), "lessons")
     models = {view: _fit(lessons[view], view) for view in VIEWS}
 
     def views(rows: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if calibration.select("label").distinct().count() < 2:
         calibration = seen
     both = _fit(views(calibration), "both")
-    scored = _with_chance(views(_features(docs)), both, "both")
+    scored = _with_chance(views(every), both, "both")
     chance = {c: 1 / (1 + F.exp(-F.col(f"{c}_odds"))) for c in (*VIEWS, "both")}
     return scored.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), chance["content"].alias("content_score"),
                          chance["metadata"].alias("metadata_score"), chance["both"].alias("score"))

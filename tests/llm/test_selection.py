@@ -192,6 +192,18 @@ def test_views_teach_each_other(labelled):
     assert {r.score for r in quality.score_quality(docs, labels.where("quality = 1")).collect()} == {1.0}
 
 
+def test_all_unlabelled_documents_are_judged(labelled, monkeypatch):
+    docs, labels = labelled
+    some = labels.where("doc_id % 3 = 0")
+    judged, with_chance = [], quality._with_chance
+    monkeypatch.setattr(quality, "POOL", 50)
+    monkeypatch.setattr(quality, "ROUNDS", 1)
+    monkeypatch.setattr(quality, "_with_chance", lambda rows, *a: judged.append(rows) or with_chance(rows, *a))
+    quality.score_quality(docs, some)
+    known = some.where("quality is not null").select("doc_id").distinct()
+    assert judged[0].count() == docs.join(known, "doc_id", "left_anti").count()
+
+
 @pytest.mark.parametrize("sites", [3, 40])
 def test_widespread_lines_match_a_plain_count(spark, odd_documents, sites):
     docs = list(odd_documents)
