@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -38,7 +38,7 @@ GROUP_ROWS = 4_000         # sets that one task compares by signature
 GROUP_SHINGLES = 1_000_000  # shingles that one task compares exactly
 LEAF, FANOUT = 16, 8
 
-SETS = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, bits binary"
+SETS = "doc_id long, id long, n_shingles long, set_a long, set_b long, keys array<long>, bits binary"
 
 
 def _bitmap(shingles: np.ndarray) -> bytes:
@@ -61,9 +61,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
         flat = np.concatenate([*keys, np.zeros(0, np.int64)])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(count, pa.int64()), pa.array(sums, pa.int64()),
+            [batch.column("doc_id"), batch.column("id"), pa.array(count, pa.int64()), pa.array(sums, pa.int64()),
              pa.array(mixed, pa.int64()), pa.ListArray.from_arrays(offsets, flat), pa.array(bits, pa.binary())],
-            names=["doc_id", "n_shingles", "set_a", "set_b", "keys", "bits"])
+            names=["doc_id", "id", "n_shingles", "set_a", "set_b", "keys", "bits"])
 
 
 def _fold(bits: np.ndarray, words: int) -> np.ndarray:
@@ -228,20 +228,30 @@ def _in_units(rows: DataFrame, group: str, parts: str) -> DataFrame:
     return dealt.repartition("unit").sortWithinPartitions("unit")
 
 
+def _row_id() -> Column:
+    """``doc_id``, or a number below zero made from the text where there is none."""
+    return F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63))))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that a chain of links reaches, the
     row's own included. A text without words, or null, has no shingles and no links.
     Rows that share an id count as one document, so they share a component unless
-    their text has no words. A row without ``doc_id`` gets the component of rows with
-    equal shingles, if there are any, and links with nothing else.
+    their text has no words. Rows without ``doc_id`` are linked like others; a group
+    in which no row has one gets a number below zero, and a row without id and words null.
     """
+    return _groups(docs).drop("id")
+
+
+def _groups(docs: DataFrame) -> DataFrame:
+    """``near_duplicate_groups`` with each row's ``id`` by ``_row_id``."""
     limit_batches(docs)
-    sets = saved(docs.select("doc_id", "text").mapInArrow(_describe, SETS), "shingle-sets")
+    sets = saved(docs.select("doc_id", _row_id().alias("id"), "text").mapInArrow(_describe, SETS), "shingle-sets")
     merged = saved(sets.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
-                   .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("bits").alias("bits"))
-                   .where("id is not null"), "distinct-sets")
+                   .agg(F.coalesce(F.min("doc_id"), F.min("id")).alias("id"), F.min("doc_id").alias("first_id"),
+                        F.first("keys").alias("keys"), F.first("bits").alias("bits")), "distinct-sets")
 
     keyed = merged.select("id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").count().where("count > 1")
@@ -255,32 +265,40 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = saved(candidates.select("id", F.col("component").alias("cluster")), "clusters")
     work = (merged.select("id", "n_shingles").join(members, "id").groupBy("cluster")
             .agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("parts")))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(small_side(members), "id")
+    texts = docs.select("doc_id", _row_id().alias("id"), "text").join(small_side(members), "id")
+    # Copies without doc_id share their id, so one of them is enough.
+    texts = texts.where("doc_id is not null").union(texts.where("doc_id is null").dropDuplicates(["id"]))
     shingles = texts.select("id", "cluster", "text").mapInArrow(_shingles, "id long, cluster long, shingles binary")
     exact = components(_in_units(shingles.join(small_side(saved(work, "cluster-sizes")), "cluster"), "cluster", "parts")
                        .select("unit", "id", "shingles").mapInArrow(_exact_links, "a long, b long"))
 
     found = saved(merged.join(exact, "id", "left").select(
-        "set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("component_id")), "set-components")
-    return sets.drop("keys", "bits").join(found, ["set_a", "set_b", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "set_a", "set_b", "n_shingles", "first_id", F.coalesce("component", "id").alias("component")), "set-components")
+    # The smallest id of a group may be one made from a text; its smallest doc_id goes first.
+    names = saved(found.where("component < 0 and first_id is not null").groupBy("component")
+                  .agg(F.min("first_id").alias("name")), "component-names")
+    named = found.join(small_side(names), "component", "left").select(
+        "set_a", "set_b", "n_shingles", F.coalesce("name", "component").alias("component_id"))
+    return sets.drop("keys", "bits").join(named, ["set_a", "set_b", "n_shingles"], "left").select(
+        "doc_id", "id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group the smallest ``doc_id`` stays.
 
-    Rows that repeat that id are near-duplicates of it only if their text is; rows
-    without an id stay.
+    Rows that repeat that id are near-duplicates of it only if their text is. Of a
+    group without ids one text stays, and rows with neither id nor words all stay.
     """
-    groups = near_duplicate_groups(docs)
-    keep = saved(groups.where("doc_id = component_id").groupBy("doc_id")
-                 .agg(F.count(F.lit(1)).alias("copies")), "kept-documents")
-    rows = packed(docs, doc_id=F.col("doc_id"), text_key=F.xxhash64("text"))
-    once = rows.join(small_side(keep.where("copies = 1")), "doc_id", "left_semi")
-    repeated = rows.join(small_side(saved(keep.where("copies > 1").select("doc_id"), "repeated-ids")), "doc_id")
-    nth = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("doc_id"))
+    groups = _groups(docs)
+    alone = F.max(F.col("component_id").isNull())
+    keep = saved(groups.where("id = component_id or component_id is null").groupBy("id")
+                 .agg(F.when(alone, 1).otherwise(F.count(F.lit(1))).alias("copies")), "kept-documents")
+    rows = packed(docs, id=_row_id(), text_key=F.xxhash64("text"))
+    once = rows.join(small_side(keep.where("copies = 1")), "id", "left_semi")
+    repeated = rows.join(small_side(saved(keep.where("copies > 1").select("id"), "repeated-ids")), "id")
+    nth = F.row_number().over(Window.partitionBy("id", "text_key").orderBy("id"))
     repeated = repeated.withColumn("nth", nth).where("nth = 1")
-    return once.select("row.*").union(repeated.select("row.*")).union(docs.where("doc_id is null"))
+    return once.select("row.*").union(repeated.select("row.*"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

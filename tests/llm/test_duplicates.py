@@ -81,6 +81,18 @@ def test_one_document_of_each_group_stays(odd_table, odd_documents):
     assert {r.shard for r in rows} == {99}
 
 
+def test_documents_without_id_are_compared_too(spark):
+    base, other = made_up_text(70, 100), made_up_text(71, 100)
+    docs = [document(1, base), document(None, base), document(None, base + " end"), document(None, other),
+            document(None, other), document(None, other + " end"), document(None, ""), document(None, ""), document(None, None)]
+    table = spark.createDataFrame(docs, SCHEMA)
+    groups = near_duplicates.near_duplicate_groups(table).where("n_shingles > 0").collect()
+    assert sorted(sum(r.component_id == c for r in groups) for c in {r.component_id for r in groups}) == [3, 3]
+    assert sum(r.component_id == 1 for r in groups) == 3
+    kept = near_duplicates.one_per_group(table).collect()
+    assert sorted(str(r.doc_id) for r in kept if r.text) == ["1", "None"] and sum(not r.text for r in kept) == 3
+
+
 def plain_repeats(docs):
     words = [WORD.findall(d[1] or "") for d in docs]
     first = {}
