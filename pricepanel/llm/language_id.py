@@ -71,8 +71,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     def counted() -> Iterator[pa.RecordBatch]:
         for lang, n in counts.items():
             used = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), lang, np.int32)), pa.array(used), pa.array(n[used])],
-                                             names=["lang", "bucket", "n"])
+            of_lang = pa.array(np.full(len(used), lang, np.int32))
+            yield pa.RecordBatch.from_arrays([of_lang, pa.array(used), pa.array(n[used])], names=["lang", "bucket", "n"])
 
     for batch in batches:
         langs = batch.column("lang").to_numpy()
@@ -156,8 +156,9 @@ def fit_languages(texts: DataFrame) -> LanguageModel:
 
     found = (known.where("not calibrate").select("text", "lang").mapInArrow(_count_ngrams, "lang int, bucket long, n long")
              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())  # at most languages x buckets rows
-    counts = np.zeros((len(languages), len(SIZES), BUCKETS))
-    counts.reshape(len(languages), -1)[found["lang"].to_numpy(), found["bucket"].to_numpy()] = found["n"].to_numpy()
+    counts = np.zeros((len(languages), len(SIZES) * BUCKETS))
+    counts[found["lang"].to_numpy(), found["bucket"].to_numpy()] = found["n"].to_numpy()
+    counts = counts.reshape(len(languages), len(SIZES), BUCKETS)
     share = (counts + 0.5) / (counts.sum(2, keepdims=True) + 0.5 * BUCKETS)
     code = codewords(len(languages))
     ratio = [np.log(share[bit > 0].mean(0) / share[bit < 0].mean(0)).ravel() for bit in code.T]
@@ -171,9 +172,9 @@ def fit_languages(texts: DataFrame) -> LanguageModel:
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             answers, truth = shared.value.answers(batch.column("text")), code[batch.column("lang").to_numpy()]
-            sums = len(answers), np.rint(np.abs(answers).sum(0) * UNIT), (answers * truth <= 0).sum(0)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(code.shape[1])), *[
-                pa.array(np.broadcast_to(s, code.shape[1]).astype(np.int64)) for s in sums]], names=["bit", "n", "size", "wrong"])
+            bits = np.arange(code.shape[1])
+            sums = bits, len(answers) + 0 * bits, np.rint(np.abs(answers).sum(0) * UNIT), (answers * truth <= 0).sum(0)
+            yield pa.RecordBatch.from_arrays([pa.array(s.astype(np.int64)) for s in sums], names=["bit", "n", "size", "wrong"])
 
     sums = (known.where("calibrate").select("text", "lang").mapInArrow(judged, "bit long, n long, size long, wrong long")
             .groupBy("bit").sum("n", "size", "wrong").orderBy("bit").toArrow().to_pydict())
@@ -198,8 +199,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             lang, score = shared.value.decode(shared.value.answers(batch.column("text")))
             lang = pa.array(shared.value.languages, pa.string()).take(pa.array(lang))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("known"), lang, pa.array(np.round(score, 6))],
-                                             names=["doc_id", "known", "lang", "score"])
+            columns = [batch.column("doc_id"), batch.column("known"), lang, pa.array(np.round(score, 6))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "known", "lang", "score"])
 
     docs = docs.select("doc_id", "text", has_letter(F.col("text")).alias("known"))
     if model.languages:

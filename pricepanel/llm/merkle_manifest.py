@@ -45,7 +45,7 @@ RESULTS = ["leaf", "subroot", "root", "proof_sha256", "folded_root"]
 def leaf_digest(*columns: Column) -> Column:
     """SHA-256 over the columns, each as its UTF-8 length, a colon and its value, or ``-`` if null."""
     texts = [c.cast("string") for c in columns]
-    parts = [F.when(t.isNull(), F.lit("-")).otherwise(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t)) for t in texts]
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
     return F.sha2(F.concat(*parts), 256)
 
 

@@ -35,6 +35,7 @@ SHINGLE_WORDS = 5
 KEYS = 16
 PERCENT = 75
 GROUP_ROWS = 4_000         # sets that one task compares by signature
+GROUP_BITS = 1 << 28       # and bits that their bitmaps have together
 GROUP_SHINGLES = 1_000_000  # shingles that one task compares exactly
 LEAF, FANOUT = 16, 8
 
@@ -253,10 +254,10 @@ def _groups(docs: DataFrame) -> DataFrame:
                    .agg(F.coalesce(F.min("doc_id"), F.min("id")).alias("id"), F.min("doc_id").alias("first_id"),
                         F.first("keys").alias("keys"), F.first("bits").alias("bits")), "distinct-sets")
 
-    keyed = merged.select("id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").count().where("count > 1")
-    groups = keyed.join(shared, "key").select(
-        "id", "key", F.ceil(F.col("count") / GROUP_ROWS).alias("parts"))
+    keyed = merged.select("id", F.explode("keys").alias("key"), (8 * F.octet_length("bits")).alias("width"))
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("width").alias("bits")).where("count > 1")
+    groups = keyed.drop("width").join(shared, "key").select(
+        "id", "key", F.ceil(F.greatest(F.col("count") / GROUP_ROWS, F.col("bits") / GROUP_BITS)).alias("parts"))
     units = _in_units(groups.join(merged.select("id", "n_shingles", "bits"), "id"), "key", "parts")
     candidates = components(units.select("unit", "id", "n_shingles", "bits")
                             .mapInArrow(_candidate_links, "a long, b long"))

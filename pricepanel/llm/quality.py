@@ -80,23 +80,22 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` (``doc_id, quality``) covers some documents; of several labels of one
     document the lowest counts, and null labels or ids teach nothing. Scores are
     chances of good quality. Null texts, languages and sources are features like
-    others. Labels must hold both kinds outside fold 0; else every score is their mean.
+    others. The documents to learn from (folds 2 and up) must be of both kinds; else
+    every score is the mean label outside fold 0, or 0 without labels.
     """
     known = saved(labels.where("quality is not null and doc_id is not null").groupBy("doc_id")
                   .agg((F.min("quality") > 0).cast("double").alias("label")).withColumn("fold", fold(F.col("doc_id"))),
                   "quality-labels")
     taught = known.where("fold > 0")
-    kinds = taught.select("label").distinct().count()
-    if kinds < 2:
-        mean = taught.agg(F.avg("label")).first()[0] or 0.0
-        return docs.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"),
-                           *[F.lit(mean).alias(c) for c in ("content_score", "metadata_score", "score")])
-
     chosen = saved(_sample(taught, LABELLED), "taught-documents")
     every = saved(_features(docs).join(small_side(known.select("doc_id", F.lit(True).alias("labelled"))), "doc_id", "left"),
                   "quality-features")
     rows = saved(every.drop("labelled").join(small_side(chosen), "doc_id"), "taught-features")
     seen = rows.where("fold > 1").select(*VIEWS, "label")
+    if seen.select("label").distinct().count() < 2:
+        mean = taught.agg(F.avg("label")).first()[0] or 0.0
+        return docs.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"),
+                           *[F.lit(mean).alias(c) for c in ("content_score", "metadata_score", "score")])
     unseen = every.where("labelled is null").drop("labelled")
 
     lessons = {view: seen for view in VIEWS}

@@ -35,6 +35,7 @@ from pricepanel.llm.tables import limit_batches, read_table, saved, small_side
 WINDOW = 50
 PIECE = 25                 # any window inside a passage holds a whole piece of every 25 words
 SHARD_OWNERS = 1_000       # documents whose passages share an automaton
+SHARD_WORDS = 2_000_000    # and words that they have together
 SHARD_READERS = 5_000      # documents that one repeat of a shard streams
 AUTOMATON_WORDS = 1_000_000  # one automaton's words; each is a character of its own
 
@@ -206,8 +207,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                                                    "n_words long, anchors array<long>").where(f"n_words >= {WINDOW}"),
                    "anchors")
     texts = saved(listed.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("id"),
-                                                         F.first("anchors").alias("anchors")), "distinct-texts")
-    copies = (listed.select("doc_id", "doc_key", "n_words", "text_a", "text_b").join(texts.drop("anchors"), ["text_a", "text_b"])
+                                                         F.first("anchors").alias("anchors"), F.first("n_words").alias("size")), "distinct-texts")
+    copies = (listed.select("doc_id", "doc_key", "n_words", "text_a", "text_b")
+              .join(texts.drop("anchors", "size"), ["text_a", "text_b"])
               .where("doc_id > id").select("doc_key", F.lit(0).cast("long").alias("start"), F.col("n_words").alias("stop")))
 
     anchored = texts.select("id", F.explode("anchors").alias("anchor"))
@@ -220,7 +222,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     first = windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
     routes = saved(windows.join(first, "window").where("owner < id").select("id", "owner").distinct(), "routes")
 
-    shards = max(1, routes.select("owner").distinct().count() // SHARD_OWNERS)
+    sizes = texts.select(F.col("id").alias("owner"), "size").join(routes.select("owner").distinct(), "owner")
+    owners, words = sizes.groupBy().agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    shards = max(1, owners // SHARD_OWNERS, -(-words // SHARD_WORDS))
     routes = routes.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards)))
     readers = routes.groupBy("id", "shard").agg(F.collect_set("owner").alias("members"))
     repeats = saved(readers.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / SHARD_READERS).alias("repeats")), "repeats")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.llm import kernels
-from pricepanel.llm.tables import components, limit_batches, numbered, read_table, saved, small_side
+from pricepanel.llm.tables import components, limit_batches, numbered, read_table, runs_for, saved, small_side
 
 COSINE = 0.93
 SAMPLE = 4_096        # vectors that the principal directions are fitted on
@@ -136,17 +136,24 @@ def similar_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     numbers = F.col("embedding").cast("array<double>")
     finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("label").isNotNull() & finite & F.exists(numbers, lambda x: x != 0)
+    # The squares of very long and very short vectors would leave the range of a double.
+    size = F.array_max(F.transform(numbers, F.abs))
+    in_range = F.when(size.between(1e-100, 1e100), numbers).otherwise(F.transform(numbers, lambda x: x / size))
     rows = saved(embeddings.select(
         "vec_id", F.when(usable, F.xxhash64("label", F.size("embedding"))).alias("part"),
         F.xxhash64("label", numbers).alias("key"), F.xxhash64(F.lit(1), numbers).alias("check"),
-        F.when(usable, numbers).alias("vector")), "vectors")
+        F.when(usable, in_range).alias("vector")), "vectors")
     distinct = saved(rows.where("part is not null and vec_id is not null").groupBy("part", "key", "check")
                      .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")),
                      "distinct-vectors")
     lengths = [r.n for r in distinct.select(F.size("vector").alias("n")).distinct().collect()]
     placed = _projected(distinct, {n: _directions(distinct, n) for n in lengths}, epsilon)
     placed = saved(placed, "projected-vectors")
-    ordered = saved(numbered(placed, "at", ["part"], F.col("cell"), [F.element_at("place", GRID + 1), F.col("id")])
+    # Within a cell, vectors follow the next direction, so a full cell is cut into ranges of it.
+    ranges = 16 * runs_for(placed.count())
+    ahead = F.element_at("place", GRID + 1)
+    range_ = F.greatest(F.lit(0), F.least(F.lit(ranges - 1), F.floor((ahead + 1) / 2 * ranges)))
+    ordered = saved(numbered(placed, "at", ["part"], F.col("cell") * ranges + range_, [ahead, F.col("id")])
                     .withColumn("block", F.floor(F.col("at") / BLOCK)), "vector-order")
 
     bounds = [f(F.element_at("place", k + 1)).alias(f"{n}{k}") for k in range(DIRECTIONS)

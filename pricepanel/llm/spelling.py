@@ -145,8 +145,8 @@ def near_words(words: DataFrame, group_letters: int = GROUP_LETTERS) -> DataFram
              .withColumn("group", F.xxhash64("side", "class", half)))
 
     # Large groups are cut into parts, and every two parts meet in a task.
-    letters = dealt.groupBy("group").agg(F.sum(F.length("text")).alias("letters")).where(F.col("letters") > group_letters)
-    large = saved(letters.select("group", F.ceil(F.col("letters") / group_letters).cast("int").alias("parts")), "large-groups")
+    parts = F.ceil(F.sum(F.length("text")) / group_letters).cast("int").alias("parts")
+    large = saved(dealt.groupBy("group").agg(parts).where("parts > 1"), "large-groups")
     part = F.pmod(F.xxhash64("text"), F.col("parts")).cast("int")
     dealt = (dealt.join(small_side(large), "group", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
              .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))

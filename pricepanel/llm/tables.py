@@ -5,12 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from pricepanel.sources.workspace import new_run_dir
 
-# A broadcast side may hold this many narrow rows (about 100 MB once hashed).
-BROADCAST_ROWS = 1_000_000
+# A broadcast side may take this much memory, with what each of its rows costs once hashed.
+BROADCAST_BYTES = 96 << 20
+HASHED_ROW_BYTES = 64
 # Text or vectors that a task hands to Python at once.
 BATCH_BYTES = 1 << 20
 # Rows that one task orders when positions are dealt out.
@@ -50,13 +52,32 @@ def limit_batches(df: DataFrame) -> None:
         conf.set(key, str(BATCH_BYTES))
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if its counted rows are few enough, else unchanged.
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    """What a value takes in memory; null takes nothing."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+    if isinstance(kind, T.ArrayType):
+        parts = F.aggregate(value, F.lit(0).cast("long"), lambda total, x: total + _bytes(x, kind.elementType))
+        fixed = not isinstance(kind.elementType, (T.StringType, T.BinaryType, T.ArrayType, T.StructType))
+        return F.coalesce(F.array_size(value).cast("long") * 8 if fixed else parts, F.lit(0).cast("long"))
+    if isinstance(kind, T.StructType):
+        return sum((_bytes(value[f.name], f.dataType) for f in kind), F.lit(8).cast("long"))
+    return F.lit(8).cast("long")
+
+
+def size_in_memory(df: DataFrame) -> int:
+    """Bytes that the rows of ``df`` take once hashed for a join."""
+    row = sum((_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema), F.lit(HASHED_ROW_BYTES).cast("long"))
+    return df.agg(F.sum(row)).first()[0] or 0
+
+
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast if its rows are small enough together, else unchanged.
 
     Unmarked, the join shuffles both sides and splits skewed keys by itself.
-    ``df`` should be a stored table, so that counting is cheap.
+    ``df`` should be a stored table, so that measuring is cheap.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if size_in_memory(df) <= max_bytes else df
 
 
 def numbered(df: DataFrame, name: str, group: list[str], run: Column, order: list[Column]) -> DataFrame:

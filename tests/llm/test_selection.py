@@ -192,6 +192,17 @@ def test_views_teach_each_other(labelled):
     assert {r.score for r in quality.score_quality(docs, labels.where("quality = 1")).collect()} == {1.0}
 
 
+@pytest.mark.parametrize("case", ["no documents", "no labels", "one kind to learn from"])
+def test_quality_without_enough_to_learn_from(labelled, no_documents, case):
+    docs, labels = labelled
+    part = quality.fold(F.col("doc_id"))
+    one_kind = labels.where((part == 1) | (F.col("quality") == 0))
+    docs, labels = {"no documents": (no_documents, labels), "no labels": (docs, labels.limit(0)),
+                    "one kind to learn from": (docs, one_kind)}[case]
+    rows = quality.score_quality(docs, labels)
+    assert rows.count() == docs.count() and rows.where("not score between 0 and 1 or score is null").count() == 0
+
+
 def test_all_unlabelled_documents_are_judged(labelled, monkeypatch):
     docs, labels = labelled
     some = labels.where("doc_id % 3 = 0")

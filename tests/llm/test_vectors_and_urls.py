@@ -7,8 +7,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pricepanel.llm import similar_vectors, url_lists
+from pricepanel.llm import similar_vectors, tables, url_lists
+from pricepanel.llm.tables import numbered
 
 
 @pytest.mark.parametrize("block, smallest", [(2_000, 128), (40, 8)])
@@ -44,6 +46,36 @@ def test_links_match_all_pairs(spark, monkeypatch, block, smallest):
     assert similar_vectors.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_very_long_and_very_short_vectors(spark):
+    x = [1.0, 2.0, 3.0]
+    scales = [1.0, 1e-200, 1e200, 1e-310, 5.0]
+    rows = [(i, [v * s for v in x], 1) for i, s in enumerate(scales)] + [(9, [-3e-200, 2e-200, 1e-200], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in similar_vectors.similar_vectors(table).collect()}
+    assert found == {0: 4, 1: 4, 2: 4, 3: 4, 4: 4, 9: 0}
+
+
+def test_a_full_cell_is_ordered_in_ranges(spark, monkeypatch):
+    """All vectors lie close together, and still no run of the order holds more than a part."""
+    runs = []
+    monkeypatch.setattr(similar_vectors, "runs_for", lambda rows: 4)
+    monkeypatch.setattr(similar_vectors, "numbered", lambda df, name, group, run, order: runs.append(
+        df.groupBy(*group, run).count().agg({"count": "max"}).first()[0]) or numbered(df, name, group, run, order))
+    draw = np.random.default_rng(1)
+    rows = [(i, (np.eye(8)[0] + draw.normal(size=8) * 0.05).tolist(), 1) for i in range(500)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert {r.component_id for r in similar_vectors.similar_vectors(table).collect()} == {0}
+    assert runs[0] < 350
+
+
+def test_wide_rows_are_not_broadcast(spark):
+    few = spark.range(10).select("id", F.array_repeat(F.lit("x" * 100), 1000).alias("texts"),
+                                 F.sequence(F.lit(1), F.lit(500)).alias("n"))
+    assert 10 * 104_000 <= tables.size_in_memory(few) < 10 * 110_000
+    hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    assert not hinted(tables.small_side(few, 1_000_000)) and hinted(tables.small_side(few, 2_000_000))
+
+
 def day(n: int) -> dt.datetime:
     return dt.datetime(2020, 1, n)
 
