@@ -59,6 +59,15 @@ def mean_of_micros(total: Column, rest: Column, count: Column) -> Column:
     return F.when(count > 0, (in_micros(total, rest) / float(PRICE_SCALE)) / count.cast("double"))
 
 
+def half_even(c: str | Column, places: int) -> Column:
+    """A value rounded to ``places`` decimals; exact ties go to the even digit.
+
+    Ties are judged on the number as it is written, not on its binary value: 2.0005
+    gives 2.000 and 2.0015 gives 2.002, although neither is exact in binary.
+    """
+    return F.bround(col_(c), places)
+
+
 def scaled(c: str | Column, scale: float) -> Column:
     """A value as a whole number of ``1 / scale`` units."""
     return F.rint(col_(c) * F.lit(float(scale))).cast("long")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.functions.columns import scaled, scaled_mean, scaled_std
+from pricepanel.functions.columns import half_even, scaled, scaled_mean, scaled_std
 
 MB = float(2 ** 20)
 # Timings are summed in whole nanoseconds, exactly.
@@ -87,6 +87,28 @@ def storage_vs_csv(summary: DataFrame) -> DataFrame:
     )
 
 
+def storage_report(summary: DataFrame) -> DataFrame:
+    """The summary as people read it: rounded figures, gains over CSV and the best variant.
+
+    Every row stays; without a csv row in its session and scale its gains are NULL. The
+    best variant has the lowest total time, ties go to the earlier one in csv, none,
+    snappy, gzip, zstd, lz4, brotli order. All of it is computed before rounding.
+    """
+    group = Window.partitionBy("session_id", "scale")
+    base = {m: F.max(F.when(F.col("format") == "csv", F.col(m))).over(group) for m in STORAGE_METRICS}
+    variant = F.when(F.col("format") == "csv", F.lit("csv")).otherwise(F.col("codec"))
+    by_time = group.orderBy(F.asc_nulls_last("total_time"), _order_rank(variant, VARIANT_ORDER), F.asc_nulls_last("codec"))
+    size_pct = _ratio(F.col("file_size_mb"), base["file_size_mb"]) * 100.0
+    return summary.select(
+        *STORAGE_KEYS,
+        *[half_even(m, 3).alias(m) for m in ("write_time", "read_time", "total_time", "file_size_mb")],
+        half_even(_ratio(base["write_time"], F.col("write_time")), 2).alias("write_speedup"),
+        half_even(_ratio(base["read_time"], F.col("read_time")), 2).alias("read_speedup"),
+        half_even(size_pct, 1).alias("size_pct"),
+        (F.col("total_time").isNotNull() & (F.row_number().over(by_time) == 1)).alias("is_best"),
+    )
+
+
 def best_storage_variant(summary: DataFrame) -> DataFrame:
     """Per session, scale and metric, the variant with the lowest value.
 

@@ -60,6 +60,11 @@ def best_storage_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ms.best_storage_variant(_storage_summary(spark, tables_dir))
 
 
+def storage_benchmark_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The storage benchmark's report: rounded times and sizes, gains over CSV, best variant."""
+    return ms.storage_report(_storage_summary(spark, tables_dir))
+
+
 def operation_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _op_summary(spark, tables_dir)
 
@@ -121,6 +126,34 @@ SELECT v.session_id, v.scale, v.format, v.codec,
 FROM summary v JOIN summary b ON b.format = 'csv' AND v.session_id = b.session_id AND v.scale = b.scale
 WHERE v.format <> 'csv'"""
 
+def half_even_sql(expr: str, places: int) -> str:
+    """SQL for rounding by the written decimal value, exact ties to the even digit."""
+    shifted = f"(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 18)) * {10 ** places})"
+    down = f"floor({shifted})"
+    up = f"({shifted} - {down} > 0.5 OR ({shifted} - {down} = 0.5 AND {down} % 2 = 1))"
+    return f"CAST({down} + CASE WHEN {up} THEN 1 ELSE 0 END AS DOUBLE) / {10 ** places}.0"
+
+
+STORAGE_BENCHMARK_REPORT_SQL = STORAGE_SUMMARY_CTE + f""",
+ranked AS (
+  SELECT v.*, b.write_time AS csv_write, b.read_time AS csv_read, b.file_size_mb AS csv_size,
+    row_number() OVER (PARTITION BY v.session_id, v.scale ORDER BY v.total_time NULLS LAST,
+      CASE WHEN v.format = 'csv' THEN 0 WHEN v.codec = 'none' THEN 1 WHEN v.codec = 'snappy' THEN 2
+           WHEN v.codec = 'gzip' THEN 3 WHEN v.codec = 'zstd' THEN 4 WHEN v.codec = 'lz4' THEN 5
+           WHEN v.codec = 'brotli' THEN 6 ELSE 7 END, v.codec NULLS LAST) AS pick
+  FROM summary v LEFT JOIN summary b ON b.format = 'csv' AND v.session_id = b.session_id AND v.scale = b.scale
+)
+SELECT session_id, scale, format, codec,
+  {half_even_sql("write_time", 3)} AS write_time,
+  {half_even_sql("read_time", 3)} AS read_time,
+  {half_even_sql("total_time", 3)} AS total_time,
+  {half_even_sql("file_size_mb", 3)} AS file_size_mb,
+  {half_even_sql("CASE WHEN write_time <> 0 THEN csv_write / write_time END", 2)} AS write_speedup,
+  {half_even_sql("CASE WHEN read_time <> 0 THEN csv_read / read_time END", 2)} AS read_speedup,
+  {half_even_sql("CASE WHEN csv_size <> 0 THEN file_size_mb / csv_size END * 100.0", 1)} AS size_pct,
+  total_time IS NOT NULL AND pick = 1 AS is_best
+FROM ranked"""
+
 BEST_STORAGE_FORMAT_SQL = STORAGE_SUMMARY_CTE + """,
 labelled AS (
   SELECT session_id, scale,

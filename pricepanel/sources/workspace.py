@@ -15,9 +15,14 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder of the session: ``spark.checkpoint.dir``, or where that is
-    unset a folder in the warehouse, which the driver and executors share as well."""
+    """The shared folder of the session: ``spark.checkpoint.dir``.
+
+    Where that is unset, a session on one machine uses a folder in its warehouse. On a
+    cluster that could be a folder of the driver alone, so there it is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
     if spark.sparkContext.getCheckpointDir() is None:

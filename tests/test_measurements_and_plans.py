@@ -9,8 +9,10 @@ import io
 import math
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from pricepanel.functions.columns import half_even
 from pricepanel.operators import measurements as ms
 from pricepanel.plans import benchmark_jobs, explore_jobs, forecast_jobs
 from pricepanel.operators import indicators as ind
@@ -19,12 +21,32 @@ from pricepanel.sources.panel import load_panel, read_panel, table_path
 T0 = dt.datetime(2019, 12, 1, 10, 0, 0)
 
 
+@pytest.mark.parametrize("value, places, rounded", [
+    (2.0005, 3, 2.0), (2.0015, 3, 2.002), (2.00051, 3, 2.001), (0.125, 2, 0.12), (0.135, 2, 0.14), (-2.0015, 3, -2.002),
+    (12.25, 1, 12.2), (1e-9, 3, 0.0), (123456789.0005, 3, 123456789.0), (None, 3, None)])
+def test_ties_round_to_the_even_digit(spark, value, places, rounded):
+    row = spark.createDataFrame([(value,)], "x double").select(half_even("x", places)).first()
+    assert row[0] == rounded
+
+
 def storage_rows(spark, rows):
     full = [(i, 1, "h", T0, sc, 10, fmt, codec, phase, att, sec, size, None if sec is not None else "boom")
             for i, (sc, fmt, codec, phase, att, sec, size) in enumerate(rows)]
     return spark.createDataFrame(full, benchmark_jobs.STORAGE_RUNS_SCHEMA)
 
 
+def test_report_keeps_every_variant_and_names_one_best(spark):
+    # A run log made up for the test: equal times at 1x, no csv and no successful read at 10x.
+    rows = [("1x", f, c, phase, 1, 2.0005, 2 ** 20) for f, c in (("csv", None), ("parquet", "none"), ("parquet", None))
+            for phase in ("write", "read")]
+    rows += [("10x", "parquet", "zstd", "write", 1, 1.5, 2 ** 20), ("10x", "parquet", "zstd", "read", 1, None, None)]
+    got = {(r.scale, r.format, r.codec): r for r in ms.storage_report(ms.storage_run_summary(storage_rows(spark, rows))).collect()}
+    assert len(got) == 4 and [k for k, r in got.items() if r.is_best] == [("1x", "csv", None)]
+    csv, zstd = got["1x", "csv", None], got["10x", "parquet", "zstd"]
+    assert tuple(csv)[4:11] == (2.0, 2.0, 4.001, 1.0, 1.0, 1.0, 100.0)
+    assert tuple(zstd)[4:] == (1.5, None, None, 1.0, None, None, None, False)
+
+
 def test_ratio_to_csv_example(spark):
     # A run log made up for the test: one write and one read per variant at 100x.
     mb = 2 ** 20
@@ -88,12 +110,12 @@ def plan_of(df) -> str:
     return out.getvalue()
 
 
-def test_features_take_one_shuffle_on_name_after_dedup(spark, sf001):
-    """One shuffle collapses exact repeats (after a map-side partial step), one
-    shuffle on the ticker feeds every window; nothing runs in Python."""
+def test_features_take_one_shuffle(spark, sf001):
+    """One shuffle on the ticker serves the removal of exact repeats and every window;
+    nothing runs in Python."""
     plan = plan_of(ind.add_features(load_panel(spark, sf001)))
     assert len(re.findall(r"hashpartitioning\(name#\d+, \d+\)", plan)) == 1
-    assert plan.count("Exchange") == 2 * 2  # each exchange appears in the tree and in its details
+    assert plan.count("Exchange") == 2  # it appears in the tree and in its details
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
