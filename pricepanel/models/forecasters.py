@@ -43,13 +43,13 @@ class NotFittedError(RuntimeError):
 @dataclass
 class BoostingSettings:
     """Squared-error boosting: learning rate 0.05, up to 500 trees of at most 16
-    leaves (depth 4), 90% of features per split, a new 80% sample of the rows every
-    5 rounds, and 50 rounds of patience on the validation RMSE."""
+    leaves (depth 4), 7 of the 8 features drawn anew for each split, a new 80% sample
+    of the rows every 5 rounds, and 50 rounds of patience on the validation RMSE."""
 
     step_size: float = 0.05
     max_rounds: int = 500
     max_depth: int = 4
-    feature_fraction: str = "0.9"
+    features_per_split: int = 7
     subsample: float = 0.8
     rounds_per_sample: int = 5
     patience: int = 50
@@ -74,13 +74,13 @@ def assembler(features: list[str] = MODEL_FEATURES) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=FEATURES_COL, handleInvalid="error")
 
 
-def linear_estimator() -> LinearRegression:
+def linear_estimator(label: str = LABEL) -> LinearRegression:
     """Ordinary least squares with an intercept, no penalty, unscaled features.
 
     The normal-equation solver aggregates the Gram matrix across partitions
     in one pass, so its cost is linear in rows and tiny in features.
     """
-    return LinearRegression(featuresCol=FEATURES_COL, labelCol=LABEL, solver="normal",
+    return LinearRegression(featuresCol=FEATURES_COL, labelCol=label, solver="normal",
                             regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
                             standardization=False)
 
@@ -95,7 +95,7 @@ def forest_estimator(s: ForestSettings = ForestSettings()) -> RandomForestRegres
 def tree_estimator(s: BoostingSettings, depth: int, label: str, seed: int) -> RandomForestRegressor:
     """One regression tree; the forest estimator alone can sample features per split."""
     return RandomForestRegressor(featuresCol=FEATURES_COL, labelCol=label, predictionCol="step", numTrees=1,
-                                 maxDepth=depth, featureSubsetStrategy=s.feature_fraction, subsamplingRate=1.0,
+                                 maxDepth=depth, featureSubsetStrategy=str(s.features_per_split), subsamplingRate=1.0,
                                  bootstrap=False, maxBins=s.max_bins, seed=seed)
 
 
@@ -157,8 +157,8 @@ def load(spark: SparkSession, folder: str, name: str) -> Forecaster | None:
                       model=model, metrics=manifest["metrics"], best_round=manifest["best_round"])
 
 
-def fit_linear(train: DataFrame, name: str = "linear") -> Forecaster:
-    model = Pipeline(stages=[assembler(), linear_estimator()]).fit(train)
+def fit_linear(train: DataFrame, name: str = "linear", label: str = LABEL) -> Forecaster:
+    model = Pipeline(stages=[assembler(), linear_estimator(label)]).fit(train)
     return Forecaster(name=name, model=model)
 
 

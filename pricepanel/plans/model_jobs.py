@@ -2,7 +2,7 @@
 
 The ``train_*`` jobs always fit, and save a model with its manifest (features,
 metrics, kept round) under the shared checkpoint folder. Saves are kept by the
-content of the price table, so a changed table never meets an old model. Jobs
+files of the price table, so a changed table never meets an old model. Jobs
 that explain or apply models load the newest matching save and fit one only if
 there is none; ``evaluate_saved_models`` and ``model_manifest`` only load.
 """
@@ -15,19 +15,20 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricepanel.models import forecasters as fc
+from pricepanel.models.walk_forward import walk_forward
 from pricepanel.operators import evaluation as ev
-from pricepanel.functions.columns import all_present
+from pricepanel.functions.columns import all_present, pct_change
 from pricepanel.operators import explore as ex
 from pricepanel.operators import indicators as ind
 from pricepanel.operators import splits as sp
 from pricepanel.plans.forecast_jobs import labelled_rows, stored_rows
-from pricepanel.sources.files import fingerprint
-from pricepanel.sources.panel import load_panel, read_panel, table_path
+from pricepanel.sources.files import file_fingerprint
+from pricepanel.sources.panel import load_panel, table_path
 from pricepanel.sources.workspace import checkpoint_root, new_run_dir
 
 TEST_SIZE = 0.2
@@ -44,9 +45,9 @@ METRICS_SCHEMA = T.StructType([
 
 
 def _model_root(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Where models of this name go that were fitted on the table's present rows."""
-    rows, checksum = fingerprint(read_panel(spark, table_path(tables_dir, "daily_bars")))
-    key = hashlib.sha1(f"{tables_dir} {rows} {checksum}".encode()).hexdigest()[:16]
+    """Where models of this name go that were fitted on the table's present files."""
+    files = file_fingerprint(spark, table_path(tables_dir, "daily_bars"))
+    key = hashlib.sha1(f"{tables_dir} {files}".encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "pricepanel", "models", key, name)
 
 
@@ -76,13 +77,16 @@ def _new_model_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
     return os.path.join(_model_root(spark, tables_dir, name), uuid.uuid4().hex)
 
 
-def split_rows(spark: SparkSession, tables_dir: str, method: str = "positional") -> DataFrame:
+def split_rows(spark: SparkSession, tables_dir: str, method: str = "positional", only: Column | None = None) -> DataFrame:
     """Model input with its split, checkpointed once so fitting and scoring reuse it.
 
     The checkpoint writes the rows to the shared checkpoint folder, which also
-    cuts the window lineage that lost executors would otherwise replay.
+    cuts the window lineage that lost executors would otherwise replay. Rows that
+    do not meet ``only`` are left out before the split.
     """
     rows = stored_rows(spark, tables_dir)
+    if only is not None:
+        rows = rows.where(only)
     if method == "positional":
         split = sp.positional_split(rows, TEST_SIZE)
     elif method == "chronological":
@@ -92,12 +96,12 @@ def split_rows(spark: SparkSession, tables_dir: str, method: str = "positional")
     return split.checkpoint(eager=True)
 
 
-def holdout_metrics(forecaster: fc.Forecaster, rows: DataFrame) -> dict:
+def holdout_metrics(forecaster: fc.Forecaster, rows: DataFrame, label: str = sp.LABEL) -> dict:
     """Metrics of a forecaster on the test side of split rows, with both side sizes."""
     sizes = rows.agg(F.count_if(F.col("split") == "train").alias("train"),
                      F.count_if(F.col("split") == "test").alias("test")).first()
     scored = forecaster.predict(rows.where(F.col("split") == "test")).withColumn("__g", F.lit(1))
-    m = ev.regression_metrics(scored, ["__g"]).first()
+    m = ev.regression_metrics(scored, ["__g"], label).first()
     return {
         "rmse": m["rmse"] if m else None, "mae": m["mae"] if m else None, "r2": m["r2"] if m else None,
         "train_size": int(sizes["train"]), "test_size": int(sizes["test"]),
@@ -181,6 +185,41 @@ def train_linear_chronological(spark: SparkSession, tables_dir: str) -> DataFram
     return _metrics_frame(spark, "linear_chronological", f.metrics)
 
 
+NEXT_RETURN = "next_return"
+
+
+def return_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model input split by date, with the coming day's percentage return as label."""
+    rows = split_rows(spark, tables_dir, "chronological", only=F.col("close") != 0)
+    return rows.withColumn(NEXT_RETURN, pct_change(F.col(sp.LABEL), F.col("close")))
+
+
+def return_metrics(f: fc.Forecaster, rows: DataFrame) -> dict:
+    """Holdout metrics of a return forecaster beside the error of forecasting no change."""
+    square = F.when(F.col("split") == "test", F.col(NEXT_RETURN) * F.col(NEXT_RETURN))
+    return holdout_metrics(f, rows, NEXT_RETURN) | {"baseline_rmse": rows.agg(F.sqrt(F.avg(square))).first()[0]}
+
+
+def train_return_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast the coming day's return instead of its price, scored on later dates.
+
+    Prices hardly move in a day, so a price forecast looks good whatever it says. A
+    return forecast has to beat "no change", whose error is ``baseline_rmse``.
+    """
+    rows = return_rows(spark, tables_dir)
+    f = fc.fit_linear(rows.where(F.col("split") == "train"), "linear_return", NEXT_RETURN)
+    f.metrics = return_metrics(f, rows)
+    f.save(spark, _new_model_folder(spark, tables_dir, f.name))
+    return spark.createDataFrame([{"model": f.name, **f.metrics}],
+                                 "model string, rmse double, mae double, r2 double, baseline_rmse double, "
+                                 "train_size long, test_size long")
+
+
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the linear forecaster, refitted each month, ever beats "tomorrow equals today"."""
+    return walk_forward(stored_rows(spark, tables_dir))
+
+
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = fit_forest_model(spark, tables_dir)
     return _metrics_frame(spark, "forest", f.metrics)

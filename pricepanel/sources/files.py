@@ -121,6 +121,16 @@ def data_bytes(spark: SparkSession, path: str) -> int:
     return int(total or 0)
 
 
+def file_fingerprint(spark: SparkSession, path: str) -> str:
+    """Tells whether a table's files are still the same, by their names, sizes and times.
+
+    Only the list of files is read. Writing a table anew changes it, equal rows or not.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    row = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{row[0]}-{row[1]}"
+
+
 def fingerprint(df: DataFrame) -> tuple[int, int]:
     """Row count and an order-free checksum of the rows, to compare tables cheaply."""
     row = df.agg(
