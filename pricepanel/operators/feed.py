@@ -31,6 +31,7 @@ FEED_SCHEMA = T.StructType([
     T.StructField("volume", T.LongType()),
 ])
 
+STATUSES = ["snapshot", "final", "correction"]
 BAR_FIELDS = ["pub_id", "published_at", "status", "open", "high", "low", "close", "volume"]
 
 
@@ -81,9 +82,17 @@ def winning_order() -> Column:
 
 
 def bars_in_force(valid: DataFrame, fields: list[str] = BAR_FIELDS) -> DataFrame:
-    """One row per (name, date): the ``fields`` of the greatest valid publication."""
-    ordered = valid.withColumn("__order", winning_order())
-    return ordered.groupBy("name", "date").agg(*[F.max_by(f, "__order").alias(f) for f in fields])
+    """One row per (name, date): the ``fields`` of the greatest valid publication.
+
+    The status travels as a number, like all other fields, so that the best values are
+    kept in a hash aggregate; text would make Spark sort the feed. A status that is not
+    in ``STATUSES`` becomes NULL.
+    """
+    known = F.array(*[F.lit(s) for s in STATUSES])
+    number = {"status": F.array_position(known, F.col("status")).cast("int")} if "status" in fields else {}
+    ordered = valid.withColumns({"__order": winning_order(), **number})
+    best = ordered.groupBy("name", "date").agg(*[F.max_by(f, "__order").alias(f) for f in fields])
+    return best.withColumn("status", F.get(known, F.col("status") - 1)) if number else best
 
 
 def valid_publications(feed: DataFrame) -> DataFrame:

@@ -141,7 +141,11 @@ def prediction_sample(spark: SparkSession, tables_dir: str, n: int = 5000, seed:
 
 def latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard headline for every ticker: last scorable day and its forecast."""
-    feats = ind.add_features(load_panel(spark, tables_dir))
+    return forecast_headline(ind.add_features(load_panel(spark, tables_dir)))
+
+
+def forecast_headline(feats: DataFrame) -> DataFrame:
+    """Per ticker of a feature table, the last scorable day's key figures and forecast."""
     latest = latest_scorable(feats, ["date", "daily_return", *ev.MODEL_FEATURES])
     scored = latest.withColumn("prediction", ev.linear_prediction())
     return scored.select("name", "date", "close", "daily_return", "rsi_14", "prediction",

@@ -77,6 +77,11 @@ def read(spark: SparkSession, path: str, only: list[str] | None = None) -> DataF
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
+def replace_all(rows: DataFrame, path: str, key: str = "name", time: str | None = "date") -> None:
+    """Make ``rows`` the whole new content of the table."""
+    _publish(rows, path, time, key, _current(rows.sparkSession, path)[0].version + 1, {})
+
+
 def replace_months(rows: DataFrame, path: str, key: str = "name", time: str | None = "date") -> None:
     """Make ``rows`` the whole new content of every month they fall into."""
     current = _current(rows.sparkSession, path)

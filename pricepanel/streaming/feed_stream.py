@@ -1,7 +1,7 @@
-"""The bar feed as a stream: bars in force per ticker-day, and the newest bar per
-ticker.
+"""The bar feed as a stream: bars in force per ticker-day, the newest bar per ticker,
+and every ticker's current forecast.
 
-Both jobs read the feed with Structured Streaming from a folder of arriving
+All jobs read the feed with Structured Streaming from a folder of arriving
 files, keep their progress in a checkpoint folder, and upsert every
 micro-batch into a table stored by months (see :mod:`pricepanel.sources.store`). The
 merge keeps, per key, the greatest publication by a fixed order, so it does
@@ -15,13 +15,17 @@ the stream.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricepanel.operators import feed as fd
+from pricepanel.operators import indicators as ind
+from pricepanel.plans.forecast_jobs import forecast_headline
 from pricepanel.sources import store
+from pricepanel.sources.panel import PANEL_COLUMNS
 from pricepanel.sources.workspace import checkpoint_root
 
 BARS_COLUMNS = ["name", "date", *fd.BAR_FIELDS]
@@ -45,10 +49,32 @@ def _upsert_bars(spark: SparkSession, valid: DataFrame, path: str) -> None:
 
 def _upsert_latest(spark: SparkSession, valid: DataFrame, path: str) -> None:
     """Merge publications into the newest bar per ticker, a table of one row per ticker."""
-    both = store.read(spark, path).unionByName(fd.bars_in_force(valid).select(*LATEST_COLUMNS))
-    newest = F.struct("date", "published_at", "pub_id")
-    latest = both.groupBy("name").agg(F.max_by(F.struct(*LATEST_COLUMNS), newest).alias("r")).select("r.*")
-    store.replace_months(latest, path, time=None)
+    both = store.read(spark, path).unionByName(fd.bars_in_force(valid).select(*LATEST_COLUMNS).checkpoint())
+    newest = both.groupBy("name").agg(F.max("date").alias("date"))
+    of_that_day = both.join(newest, ["name", "date"])
+    latest = fd.bars_in_force(of_that_day, [c for c in LATEST_COLUMNS if c not in ("name", "date")])
+    store.replace_months(latest.select(*LATEST_COLUMNS), path, time=None)
+
+
+PANEL_FIELDS = [*fd.VALUES, "published_at", "pub_id"]
+
+
+def _upsert_forecasts(spark: SparkSession, valid: DataFrame, panel: str, forecasts: str) -> None:
+    """Merge publications into the panel, then renew the forecasts of the tickers they name.
+
+    A late bar of an old day counts too: the tickers' windows are computed anew over
+    their whole history. Other tickers are neither read nor computed.
+    """
+    bars = fd.bars_in_force(valid, PANEL_FIELDS).checkpoint()
+    touched = [r[0] for r in bars.select(store.month_of("date")).distinct().collect()]
+    merged = store.read(spark, panel, touched).unionByName(bars)  # history has no publication, so it gives way
+    store.replace_months(fd.bars_in_force(merged, PANEL_FIELDS).select("name", "date", *PANEL_FIELDS), panel)
+
+    names = bars.select("name").distinct()
+    history = store.read(spark, panel).join(names, "name", "left_semi")
+    fresh = forecast_headline(ind.add_features(history.select(*PANEL_COLUMNS)))
+    others = store.read(spark, forecasts).join(names, "name", "left_anti")
+    store.replace_all(others.unionByName(fresh), forecasts, time=None)
 
 
 def _feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
@@ -59,6 +85,19 @@ def _feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int) ->
     )
 
 
+def _process_available(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int,
+                       each_batch: Callable[[DataFrame, int], None]) -> None:
+    """Hand all files that have arrived since the last run to ``each_batch``."""
+    query = (
+        _feed_stream(spark, source_dir, files_per_batch).writeStream
+        .foreachBatch(each_batch)
+        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def _quarantine_batch(batch: DataFrame, epoch_id: int, quarantine_dir: str) -> None:
     rejected = fd.publications(batch).where(F.col("reason").isNotNull()).select(
         "pub_id", "name", "date", "status", "reason")
@@ -90,14 +129,7 @@ def run_bars_in_force(spark: SparkSession, source_dir: str, work_dir: str,
         _upsert_bars(spark, fd.valid_publications(batch), table)
         batch.unpersist()
 
-    query = (
-        _feed_stream(spark, source_dir, files_per_batch).writeStream
-        .foreachBatch(each_batch)
-        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _process_available(spark, source_dir, work_dir, files_per_batch, each_batch)
     return store.read(spark, table)
 
 
@@ -115,12 +147,30 @@ def run_latest_bar_per_ticker(spark: SparkSession, source_dir: str, work_dir: st
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         _upsert_latest(spark, fd.valid_publications(batch), table)
 
-    query = (
-        _feed_stream(spark, source_dir, files_per_batch).writeStream
-        .foreachBatch(each_batch)
-        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _process_available(spark, source_dir, work_dir, files_per_batch, each_batch)
     return store.read(spark, table)
+
+
+def run_latest_forecast(spark: SparkSession, history: DataFrame, source_dir: str, work_dir: str,
+                        files_per_batch: int = 1) -> DataFrame:
+    """Keep a table of every ticker's newest scorable day and its forecast up to date.
+
+    ``history`` is the settled panel that the feed adds to; it is stored on the first
+    run and ignored later. Every batch of feed files updates the bars it brings and the
+    forecasts of their tickers, whatever the age of the bars. The table holds one row
+    per ticker that has a scorable day.
+    """
+    checkpoint_root(spark)
+    panel, forecasts = os.path.join(work_dir, "panel"), os.path.join(work_dir, "forecasts")
+    if not store.exists(spark, panel):
+        unpublished = {"published_at": F.lit(None).cast("timestamp"), "pub_id": F.lit(None).cast("long")}
+        store.create(history.withColumns(unpublished).select("name", "date", *PANEL_FIELDS), panel)
+    if not store.exists(spark, forecasts):
+        stored = store.read(spark, panel).select(*PANEL_COLUMNS)
+        store.create(forecast_headline(ind.add_features(stored)), forecasts, time=None)
+
+    def each_batch(batch: DataFrame, epoch_id: int) -> None:
+        _upsert_forecasts(spark, fd.valid_publications(batch), panel, forecasts)
+
+    _process_available(spark, source_dir, work_dir, files_per_batch, each_batch)
+    return store.read(spark, forecasts)

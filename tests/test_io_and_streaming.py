@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricepanel.operators import feed as fd
+from pricepanel.operators import indicators as ind
+from pricepanel.plans.forecast_jobs import forecast_headline
 from pricepanel.sources import files
-from pricepanel.sources.panel import PANEL_SCHEMA
+from pricepanel.sources.panel import PANEL_SCHEMA, load_panel
 from pricepanel.streaming import feed_stream
 
 D0 = dt.date(2019, 9, 2)
@@ -130,6 +132,41 @@ def test_stream_restart_matches_batch(spark):
     assert [r["pub_id"] for r in rejected] == [7]
 
 
+def test_stream_forecasts_match_a_batch_over_everything(spark, sf001):
+    """Late, repeated and invalid publications made up for the test, over a stop and restart."""
+    names = ["IDXQ"] + [r[0] for r in load_panel(spark, sf001).select("name").distinct().orderBy("name").limit(3).collect()]
+    history = load_panel(spark, sf001).where(F.col("name").isin(names)).checkpoint()
+    last = history.groupBy("name").agg(F.max("date")).orderBy("name").collect()
+    day = lambda name, back: dict(last)[name] - dt.timedelta(days=back)
+    at = lambda hour: dt.datetime(2019, 12, 2, hour)
+
+    def bar(pid, hour, name, date, close):
+        return (pid, at(hour), at(hour), "correction", name, date, close, close + 1, close - 1, close, 1000)
+
+    a, b = names[0], names[1]
+    files = [[bar(1, 10, a, day(a, 0), 50.0), bar(2, 11, a, day(a, 0), 60.0), bar(3, 9, "NEW", day(a, 0), 5.0)],
+             [bar(4, 8, a, day(a, 40), 500.0), bar(2, 11, a, day(a, 0), 60.0), bar(5, 7, a, day(a, 0), 1.0)],
+             [bar(6, 12, b, day(b, 1), 0.0), bar(7, 12, b, day(b, 2), 33.0)]]
+    work = tempfile.mkdtemp(prefix="stream-forecast-")
+    landing = os.path.join(work, "landing")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, fd.FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"f{i}"))
+        if i:  # the first run meets two files, the second one more
+            got = feed_stream.run_latest_forecast(spark, history, os.path.join(landing, "*"), work)
+    settled = fd.settle(history, spark.createDataFrame([r for rows in files for r in rows], fd.FEED_SCHEMA))
+    want = forecast_headline(ind.add_features(settled.drop("source")))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert {r.name: r.close for r in got.collect()}[a] == 60.0
+
+
+def test_feed_is_reduced_without_sorting(spark):
+    feed = spark.createDataFrame([pub(1, 10, "A", 0, 1.0)], fd.FEED_SCHEMA)
+    best = fd.bars_in_force(feed)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert best.first()["status"] == "final"
+
+
 def test_stream_latest_bar_ignores_late_older_dates(spark):
     work = tempfile.mkdtemp(prefix="stream-latest-")
     landing = os.path.join(work, "landing")
