@@ -109,14 +109,24 @@ def seeded_sample(rows: DataFrame, group: Sequence[str], key: Sequence[str], n:
                   seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows per group, without replacement.
 
-    Rows are ranked by an MD5 hash of the seed and the row key, so the sample
-    does not depend on partitioning or input order. The rank filter plans as a
-    per-partition top-k before the shuffle, so only ``n`` rows per group and
-    partition move.
+    The rows with the smallest MD5 hashes of the seed and the row key are taken, so
+    the sample does not depend on partitioning or input order. ``rows`` should be
+    stored, as they are read twice: first they are counted by the length of their
+    hash as a number, which gives a limit below which there are at least ``n`` rows
+    and hardly more than twice as many. Only those are ranked.
     """
     h = F.md5(F.concat_ws(":", F.lit(str(seed)), *[F.col(k).cast("string") for k in key]))
-    w = Window.partitionBy(*group).orderBy(h, *key)
-    return rows.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= n).drop("__rank")
+    rows = rows.withColumn("__hash", h).withColumn("__bits", F.length(F.conv(F.substring("__hash", 1, 15), 16, 2)))
+    shorter = Window.partitionBy(*group).orderBy("__bits").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(*group, "__bits").agg(F.count(F.lit(1)).alias("__n"))
+    needed = sizes.withColumn("__shorter", F.coalesce(F.sum("__n").over(shorter), F.lit(0))).where(F.col("__shorter") < n)
+    limits = needed.select(*[F.col(g).alias(f"__{g}") for g in group], F.col("__bits").alias("__limit")).groupBy(
+        *[f"__{g}" for g in group]).agg(F.max("__limit").alias("__limit"))
+    same = [F.col(g).eqNullSafe(F.col(f"__{g}")) for g in group]
+    few = rows.join(limits, same).where(F.col("__bits") <= F.col("__limit"))
+    w = Window.partitionBy(*group).orderBy("__hash", *key)
+    ranked = few.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= n)
+    return ranked.drop("__rank", "__hash", "__bits", "__limit", *[f"__{g}" for g in group])
 
 
 def predicted_change(prediction: Column, close: Column) -> Column:

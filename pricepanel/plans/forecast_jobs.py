@@ -124,7 +124,7 @@ def forecast_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def residual_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
-    res = ev.residuals(_two_models(model_input(spark, tables_dir)))
+    res = ev.residuals(_two_models(stored_rows(spark, tables_dir)))  # read for the bounds and for the bins
     return ev.histogram(res, ["model"], "residual", bins)
 
 
@@ -133,7 +133,7 @@ def prediction_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_sample(spark: SparkSession, tables_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
-    scored = _two_models(model_input(spark, tables_dir))
+    scored = _two_models(stored_rows(spark, tables_dir))
     picked = ev.seeded_sample(scored, ["model"], ["name", "date"], n, seed)
     return picked.select("model", "name", "date", F.col("next_close").alias("actual"),
                          F.col("prediction").alias("predicted"))

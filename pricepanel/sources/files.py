@@ -51,14 +51,27 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType = PANEL_SCHEMA) -> DataFrame:
+def has_quoted_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any quoted field in a CSV folder holds a line break.
+
+    The line it begins on then has an odd number of quotes. Lines are looked at in
+    parallel, up to the first such line.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType = PANEL_SCHEMA,
+             quoted_breaks: bool | None = None) -> DataFrame:
     """CSV folder read with an explicit schema: no inference pass.
 
-    Quoted text may hold line breaks, so each file is read by one task; ``write_csv``
-    makes one file per task.
+    Large files are split among tasks, unless quoted fields hold line breaks: then
+    each file is read by one task. ``quoted_breaks`` says so if the caller knows.
     """
+    if quoted_breaks is None:
+        quoted_breaks = has_quoted_breaks(spark, path)
     # The reader turns "" into NULL like an empty field unless it stands for something else.
-    read = spark.read.schema(schema).options(**CSV_OPTIONS).options(multiLine="true", emptyValue=EMPTY_TEXT).csv(path)
+    read = spark.read.schema(schema).options(**CSV_OPTIONS).options(multiLine=quoted_breaks, emptyValue=EMPTY_TEXT).csv(path)
     return read.select(*[
         F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
@@ -82,6 +95,7 @@ def ingest_csv_panel(spark: SparkSession, source: str, out_path: str, quarantine
     schema = T.StructType([T.StructField(c, T.StringType()) for c in [*PANEL_COLUMNS, CORRUPT]])
     parsed = (
         spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false")
+        .option("multiLine", has_quoted_breaks(spark, source))
         .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
         .csv(source)
         .withColumn("__file", F.col("_metadata.file_path"))
@@ -181,9 +195,9 @@ def _write(df: DataFrame, v: Variant, path: str, mode: str) -> None:
         write_parquet(df, path, v.codec or "none", mode=mode)
 
 
-def _read(spark: SparkSession, v: Variant, path: str) -> DataFrame:
+def _read(spark: SparkSession, v: Variant, path: str, quoted_breaks: bool) -> DataFrame:
     if v.format == "csv":
-        return read_csv(spark, path)
+        return read_csv(spark, path, quoted_breaks=quoted_breaks)
     return spark.read.schema(PANEL_SCHEMA).parquet(path)
 
 
@@ -224,11 +238,12 @@ def benchmark_formats(spark: SparkSession, panel: DataFrame, out_dir: str,
                     _write(source, v, path, mode)
                     writes.append(time.perf_counter() - t0)
                 size = data_bytes(spark, path)
+                breaks = v.format == "csv" and has_quoted_breaks(spark, path)
                 for _ in range(repeats):
                     t0 = time.perf_counter()
-                    _read(spark, v, path).write.format("noop").mode("overwrite").save()
+                    _read(spark, v, path, breaks).write.format("noop").mode("overwrite").save()
                     reads.append(time.perf_counter() - t0)
-                back = fingerprint(_read(spark, v, path))
+                back = fingerprint(_read(spark, v, path, breaks))
                 if back != expected:
                     raise RuntimeError(f"read-back differs from the written rows: {back} != {expected}")
                 wm, ws = _mean_std(writes)

@@ -104,6 +104,26 @@ def test_benchmark_reports_rows_and_missing_codecs(spark):
     assert broken["rows"] is None and broken["write_time"] is None and broken["error"]
 
 
+def test_one_large_csv_file_is_split(spark):
+    """Unless a quoted name holds a line break, which the ingest keeps too. Names are made up."""
+    row = lambda name, i: (D0 + dt.timedelta(days=i), 1.0, 2.0, 0.5, 1.5, 10, name)
+    folder = tempfile.mkdtemp(prefix="csv-split-")
+    plain, broken = os.path.join(folder, "plain"), os.path.join(folder, "broken")
+    files.write_csv(spark.createDataFrame([row('quo"te', i) for i in range(500)], PANEL_SCHEMA).coalesce(1), plain)
+    files.write_csv(spark.createDataFrame([row("two\nlines", i) for i in range(500)], PANEL_SCHEMA).coalesce(1), broken)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4000")
+    try:
+        whole, split = files.read_csv(spark, broken), files.read_csv(spark, plain)
+        assert (whole.count(), split.count()) == (500, 500)
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        panel = files.ingest_csv_panel(spark, broken, os.path.join(folder, "out"), os.path.join(folder, "bad"))
+        assert panel.count() == 500 and {r[0] for r in panel.select("name").distinct().collect()} == {"two\nlines"}
+    finally:
+        spark.conf.set(key, before)
+
+
 def pub(pid, hour, name, day, close):
     t = dt.datetime(2019, 9, 2 + day, hour)
     return (pid, t, t, "final", name, D0 + dt.timedelta(days=day), 1.0, None, None, close, 5)

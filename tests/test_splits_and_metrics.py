@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.operators import evaluation as ev
 from pricepanel.operators import splits as sp
-from pricepanel.operators.ordering import global_positions
+from pricepanel.operators.ordering import global_positions, running_totals
 
 D0 = dt.date(2020, 1, 1)
 
@@ -52,6 +52,19 @@ def test_global_positions_follow_name_then_date(spark):
     assert got == [("B", D0), ("a", D0), ("a", D0 + dt.timedelta(days=1)), ("b", D0)]
 
 
+def test_names_that_begin_alike_are_spread(spark):
+    """Positions of 2,000 tickers that share their first letters; no range holds many of them."""
+    names = spark.range(2000).select(F.concat(F.lit("TICKER_V"), F.col("id").cast("string")).alias("name"), F.col("id").alias("n"))
+    names = names.union(spark.sql("select cast(null as string), 5L"))
+    rows = running_totals(names, "name", "n", "before", "all", ranges=50).orderBy(F.asc_nulls_first("name")).collect()
+    total = 0
+    for r in rows:
+        assert r["before"] == total and r["all"] == 1999000 + 5
+        total += r["n"]
+    summed = running_totals(names, "name", "n", "before", ranges=50)._jdf.queryExecution().optimizedPlan().toString()
+    assert "__range" in summed and "substring" not in summed
+
+
 def metrics_of(spark, pairs):
     df = spark.createDataFrame([("m", float(a), float(p)) for a, p in pairs], "model string, next_close double, prediction double")
     return ev.regression_metrics(df, ["model"]).first()
@@ -91,6 +104,17 @@ def test_sample_is_exact_size_and_independent_of_partitioning(spark):
     assert ev.seeded_sample(df, ["model"], ["name", "date"], 500).count() == 200
 
 
+def test_sample_ranks_few_more_rows_than_it_takes(spark):
+    """The smallest hashes win, and the limit set beforehand lets few others pass."""
+    df = spark.range(20_000).select(F.when(F.col("id") % 4 > 0, "m").alias("model"), "id").checkpoint()
+    picked = ev.seeded_sample(df, ["model"], ["id"], 300)
+    ranked = df.withColumn("h", F.md5(F.concat(F.lit("42:"), F.col("id").cast("string"))))
+    want = [r["id"] for m in ("model = 'm'", "model is null") for r in ranked.where(m).orderBy("h").limit(300).collect()]
+    assert sorted(r["id"] for r in picked.collect()) == sorted(want)
+    plan = picked._jdf.queryExecution().optimizedPlan().toString()
+    assert "__limit" in plan
+
+
 def test_linear_prediction_needs_one_coefficient_per_feature():
     import pytest
     with pytest.raises(ValueError):
