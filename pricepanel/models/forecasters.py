@@ -14,11 +14,13 @@ import json
 import math
 import os
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import (GBTRegressionModel, GeneralizedLinearRegression, LinearRegression,
+                                   RandomForestRegressor)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,7 +72,7 @@ class ForestSettings:
     seed: int = 42
 
 
-def assembler(features: list[str] = MODEL_FEATURES) -> VectorAssembler:
+def assembler(features: Sequence[str] = tuple(MODEL_FEATURES)) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=FEATURES_COL, handleInvalid="error")
 
 
@@ -157,9 +159,10 @@ def load(spark: SparkSession, folder: str, name: str) -> Forecaster | None:
                       model=model, metrics=manifest["metrics"], best_round=manifest["best_round"])
 
 
-def fit_linear(train: DataFrame, name: str = "linear", label: str = LABEL) -> Forecaster:
-    model = Pipeline(stages=[assembler(), linear_estimator(label)]).fit(train)
-    return Forecaster(name=name, model=model)
+def fit_linear(train: DataFrame, name: str = "linear", label: str = LABEL,
+               features: Sequence[str] = tuple(MODEL_FEATURES)) -> Forecaster:
+    model = Pipeline(stages=[assembler(features), linear_estimator(label)]).fit(train)
+    return Forecaster(name=name, features=list(features), model=model)
 
 
 def fit_forest(train: DataFrame, s: ForestSettings = ForestSettings()) -> Forecaster:
@@ -167,6 +170,17 @@ def fit_forest(train: DataFrame, s: ForestSettings = ForestSettings()) -> Foreca
     return Forecaster(name="forest", model=model)
 
 
+def fit_direction(train: DataFrame, label: str, name: str = "direction") -> Forecaster:
+    """Logistic regression without penalty; its prediction is the chance that ``label`` is 1.
+
+    Newton steps reach the fit of greatest likelihood closely even though the price
+    features are almost copies of each other.
+    """
+    logit = GeneralizedLinearRegression(featuresCol=FEATURES_COL, labelCol=label, family="binomial", link="logit",
+                                        regParam=0.0, maxIter=50, tol=1e-10)
+    return Forecaster(name=name, model=Pipeline(stages=[assembler(), logit]).fit(train))
+
+
 @dataclass
 class BoostingFit:
     forecaster: Forecaster

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +59,24 @@ def regression_metrics(scored: DataFrame, group: Sequence[str], actual: str = "n
     return agg.select(*group, "mse", F.sqrt("mse").alias("rmse"), "mae", r2.alias("r2"), "n")
 
 
+def direction_metrics(scored: DataFrame, actual: str, predicted: str, base: float) -> dict:
+    """How well chances (``predicted``) tell rows with ``actual`` 1 from rows with 0.
+
+    ``log_loss``, ``accuracy`` at 0.5, ``auc`` (ties count half) and ``up_share``, the
+    share of rows with 1, beside the ``baseline_log_loss`` of always forecasting
+    ``base``. Without rows of both kinds only the share is given.
+    """
+    up, p = F.col(actual) == 1, F.col(predicted)
+    loss = lambda chance: F.avg(F.when(up, -F.ln(chance)).otherwise(-F.ln(1 - chance)))
+    row = scored.agg(loss(p).alias("log_loss"), F.avg(((p > 0.5) == up).cast("int")).alias("accuracy"),
+                     loss(F.lit(base)).alias("baseline_log_loss"), F.avg(up.cast("int")).alias("up_share")).first().asDict()
+    if row["up_share"] in (None, 0.0, 1.0) or base in (0.0, 1.0):
+        return {"log_loss": None, "accuracy": None, "auc": None, "baseline_log_loss": None, "up_share": row["up_share"]}
+    # Without bins the curve has a point for every distinct chance, so its area is exact.
+    area = BinaryClassificationEvaluator(rawPredictionCol=predicted, labelCol=actual, numBins=0)
+    return row | {"auc": area.evaluate(scored.select(F.col(actual).cast("double").alias(actual), predicted))}
+
+
 def residuals(rows: DataFrame, actual: str = "next_close", predicted: str = "prediction") -> DataFrame:
     return rows.withColumn("residual", F.col(actual) - F.col(predicted))
 

@@ -123,3 +123,23 @@ def merge_bars(panel: DataFrame, winners: DataFrame) -> DataFrame:
           for c in PANEL_COLUMNS],
         F.when(from_feed, F.lit("feed")).otherwise(old_source).alias("source"),
     )
+
+
+def differences(history: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row per (name, date) on which stored bars and the feed's ``bars`` in force differ.
+
+    ``issue`` is ``missing_in_feed``, ``missing_in_history`` or ``changed``; the last
+    names the differing columns. NULL equals only NULL.
+    """
+    theirs = bars.select("name", "date", F.struct("status", *VALUES).alias("feed"))
+    ours = history.select("name", "date", F.struct(*VALUES).alias("history"))
+    both = ours.join(theirs, ["name", "date"], "full_outer")
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"history.{c}").eqNullSafe(F.col(f"feed.{c}")), F.lit(c)) for c in VALUES]))
+    issue = (F.when(F.col("feed").isNull(), "missing_in_feed").when(F.col("history").isNull(), "missing_in_history")
+             .when(F.size(changed) > 0, "changed"))
+    return both.withColumn("issue", issue).where("issue is not null").select(
+        "name", "date", "issue", F.when(F.col("issue") == "changed", F.array_join(changed, ",")).alias("changed_columns"),
+        F.col("feed.status").alias("feed_status"), F.col("feed.close").alias("feed_close"),
+        F.col("feed.volume").alias("feed_volume"), F.col("history.close").alias("history_close"),
+        F.col("history.volume").alias("history_volume"))

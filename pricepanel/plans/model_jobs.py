@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricepanel.models import forecasters as fc
+from pricepanel.models.per_ticker import WEIGHTS, fit_per_ticker, predict_per_ticker
 from pricepanel.models.walk_forward import walk_forward
 from pricepanel.operators import evaluation as ev
 from pricepanel.functions.columns import all_present, pct_change
@@ -215,6 +216,111 @@ def train_return_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "train_size long, test_size long")
 
 
+def direction_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model input split by date, with label ``up``: 1 if the next close is higher, else 0."""
+    rows = split_rows(spark, tables_dir, "chronological")
+    return rows.withColumn("up", (F.col(sp.LABEL) > F.col("close")).cast("int"))
+
+
+def direction_holdout(f: fc.Forecaster | None, rows: DataFrame) -> dict:
+    """Holdout metrics of a direction forecaster beside a constant forecast, with both side sizes."""
+    sizes = {r["split"]: r for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n"), F.avg("up").alias("up")).collect()}
+    train, test = sizes.get("train"), sizes.get("test")
+    scored = rows.where("split = 'test'")
+    scored = f.predict(scored) if f else scored.withColumn("prediction", F.lit(0.5))
+    metrics = ev.direction_metrics(scored, "up", "prediction", float(train["up"]) if train else 0.0)
+    return metrics | {"train_size": train["n"] if train else 0, "test_size": test["n"] if test else 0}
+
+
+def train_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Will the next close be higher? Scored on later dates against a constant forecast."""
+    rows = direction_rows(spark, tables_dir)
+    train = rows.where("split = 'train'")
+    f = None
+    if train.select("up").distinct().count() == 2:  # else there is nothing to tell apart
+        f = fc.fit_direction(train, "up")
+    metrics = direction_holdout(f, rows)
+    if f:
+        f.metrics = metrics
+        f.save(spark, _new_model_folder(spark, tables_dir, f.name))
+    return spark.createDataFrame([{"model": "direction", **metrics}],
+                                 "model string, log_loss double, accuracy double, auc double, baseline_log_loss double, "
+                                 "up_share double, train_size long, test_size long")
+
+
+def train_ticker_models(spark: SparkSession, tables_dir: str, min_rows: int = 50) -> DataFrame:
+    """Per ticker, its own linear model against the one shared by all and "tomorrow equals today".
+
+    Every ticker with at least ``min_rows`` training rows gets a model; all of them are
+    stored as one table.
+    """
+    rows = split_rows(spark, tables_dir, "chronological")
+    train = rows.where("split = 'train'")
+    folder = os.path.join(_new_model_folder(spark, tables_dir, "per_ticker"), "weights")
+    fit_per_ticker(train, min_rows).write.parquet(folder)
+    own = predict_per_ticker(rows, spark.read.schema(WEIGHTS).parquet(folder), "own")
+    if not train.isEmpty():
+        own = fc.fit_linear(train).predict(own, "pooled")
+    else:
+        own = own.withColumn("pooled", F.lit(None).cast("double"))
+    test = F.col("split") == "test"
+    rmse = lambda forecast: F.sqrt(F.avg(F.when(test, F.pow(F.col(sp.LABEL) - F.col(forecast), 2))))
+    scored = own.groupBy("name").agg(
+        rmse("own").alias("own_rmse"), rmse("pooled").alias("pooled_rmse"), rmse("close").alias("persistence_rmse"),
+        F.count_if(~test).alias("train_size"), F.count_if(test).alias("test_size")).where("test_size > 0")
+    # Of equal errors the first in this order wins.
+    lowest = F.least("persistence_rmse", "pooled_rmse", "own_rmse")
+    best = F.coalesce(*[F.when(F.col(f"{f}_rmse") == lowest, F.lit(f)) for f in ("persistence", "pooled", "own")])
+    return scored.select("name", "own_rmse", "pooled_rmse", "persistence_rmse", best.alias("best"), "train_size", "test_size")
+
+
+HORIZONS = (1, 5, 20)
+PAST_RETURNS = 10
+FEATURE_SETS = {
+    "prices": sp.MODEL_FEATURES[:5],
+    "indicators": sp.MODEL_FEATURES,
+    "sequence": [*sp.MODEL_FEATURES, *[f"return_{i}" for i in range(PAST_RETURNS)]],
+}
+
+
+def horizon_rows(features: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Feature rows with the last ten daily returns, and per horizon the return and day ahead.
+
+    Labels are taken before any row is dropped. Rows need a close and all features.
+    """
+    series = Window.partitionBy("name").orderBy("date")
+    past = {f"return_{i}": F.lag("daily_return", i).over(series) for i in range(PAST_RETURNS)}
+    ahead = {f"ahead_{h}": pct_change(F.lead("close", h).over(series), F.col("close")) for h in horizons}
+    days = {f"day_{h}": F.lead("date", h).over(series) for h in horizons}
+    rows = features.withColumns(past | ahead | days).withColumn("volume", F.col("volume").cast("double"))
+    return rows.where(all_present(FEATURE_SETS["sequence"]) & (F.col("close") != 0))
+
+
+def horizon_feature_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do indicators or past returns help to forecast returns, one day ahead and further?
+
+    Each feature set is fitted on the same rows of a horizon and scored on later dates,
+    beside the error of forecasting no change.
+    """
+    checkpoint_root(spark)
+    rows = horizon_rows(ind.add_features(load_panel(spark, tables_dir))).checkpoint()
+    found = []
+    for h in HORIZONS:
+        label = f"ahead_{h}"
+        split = sp.chronological_split(rows.where(F.col(label).isNotNull()), TEST_SIZE, next_time=f"day_{h}").checkpoint()
+        train, test = split.where("split = 'train'"), split.where("split = 'test'")
+        baseline = test.agg(F.sqrt(F.avg(F.col(label) * F.col(label)))).first()[0]
+        sizes = train.count(), test.count()
+        for name, features in FEATURE_SETS.items():
+            rmse = None
+            if all(sizes):
+                scored = fc.fit_linear(train, name, label, features).predict(test)
+                rmse = scored.agg(F.sqrt(F.avg(F.pow(F.col(label) - F.col("prediction"), 2)))).first()[0]
+            found.append((h, name, rmse, baseline, *sizes))
+    return spark.createDataFrame(found, "horizon int, feature_set string, rmse double, baseline_rmse double, "
+                                        "train_size long, test_size long")
+
+
 def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the linear forecaster, refitted each month, ever beats "tomorrow equals today"."""
     return walk_forward(stored_rows(spark, tables_dir))
