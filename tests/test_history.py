@@ -35,7 +35,7 @@ def test_splits_are_restated_backwards(spark):
     assert [got["C", d][0] for d in range(3)] == [2, 2, 1]  # 100 to 55.6 is no split
     again = adjust_for_splits(once.drop("factor"))
     assert again.where("factor <> 1").count() == 0
-    plan = once._jdf.queryExecution().executedPlan().toString()
+    plan = adjust_for_splits(panel)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
 
 
