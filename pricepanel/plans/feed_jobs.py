@@ -56,8 +56,8 @@ def refresh_features(spark: SparkSession, feature_store: str, settled: DataFrame
 
     A ticker changes when one of its published bars differs from the stored row or is
     new. Only those tickers are recomputed, over their full settled history, and only
-    months from the day before their first change on are rewritten: earlier rows see
-    neither the changed bars nor their labels.
+    months in which one of their feature rows comes out different are rewritten: a
+    correction of an old day reaches as far as the longest average.
     """
     old = store.read(spark, feature_store).select("name", "date", *[F.col(c).alias(f"__o_{c}") for c in fd.VALUES])
     same = F.lit(True)
@@ -65,17 +65,17 @@ def refresh_features(spark: SparkSession, feature_store: str, settled: DataFrame
         same = same & F.col(c).eqNullSafe(F.col(f"__o_{c}"))
     changed = (winners.join(old.withColumn("__known", F.lit(True)), ["name", "date"], "left")
                .where(~(same & F.col("__known").isNotNull()))
-               .groupBy("name").agg(F.min("date").alias("first")).checkpoint())
-    bars = settled.select(*PANEL_COLUMNS).join(changed, "name")
-    before = bars.groupBy("name").agg(F.coalesce(F.max(F.when(F.col("date") < F.col("first"), F.col("date"))),
-                                                 F.first("first")).alias("day"))
-    since = before.select(F.min(store.month_of("day"))).first()[0]
-    if since is None:
-        return
-    fresh = ind.add_features(bars.drop("first")).where(store.month_of("date") >= since)
-    later = [m for m in store.months(spark, feature_store) if m >= since]
-    unchanged = store.read(spark, feature_store, later).join(changed, "name", "left_anti")
-    store.replace_months(fresh.unionByName(unchanged), feature_store)
+               .select("name").distinct().checkpoint())
+    fresh = ind.add_features(settled.select(*PANEL_COLUMNS).join(changed, "name", "left_semi")).checkpoint()
+    stored = store.read(spark, feature_store).join(changed, "name", "left_semi")
+    row = F.struct(*ind.FEATURE_COLUMNS)
+    both = fresh.select("name", "date", row.alias("new")).join(
+        stored.select("name", "date", row.alias("old")), ["name", "date"], "left")
+    differing = both.where(~F.col("new").eqNullSafe(F.col("old")))
+    touched = [r[0] for r in differing.select(store.month_of("date")).distinct().collect()]
+    if touched:
+        unchanged = store.read(spark, feature_store, touched).join(changed, "name", "left_anti")
+        store.replace_months(fresh.where(store.month_of("date").isin(touched)).unionByName(unchanged), feature_store)
 
 
 def incremental_feature_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

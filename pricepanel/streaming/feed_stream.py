@@ -39,27 +39,27 @@ def _ensure_store(spark: SparkSession, path: str, columns: list[str], time: str
         store.create(spark.createDataFrame([], T.StructType([fields[c] for c in columns])), path, time=time)
 
 
-def _upsert_bars(spark: SparkSession, valid: DataFrame, path: str) -> None:
+def _upsert_bars(spark: SparkSession, valid: DataFrame, path: str) -> str:
     """Merge publications into the bars in force; only their months are read and rewritten."""
     reduced = fd.bars_in_force(valid).checkpoint()
     touched = [r[0] for r in reduced.select(store.month_of("date")).distinct().collect()]
     current = store.read(spark, path, touched)
-    store.replace_months(fd.bars_in_force(current.unionByName(reduced)).select(*BARS_COLUMNS), path)
+    return store.replace_months(fd.bars_in_force(current.unionByName(reduced)).select(*BARS_COLUMNS), path)
 
 
-def _upsert_latest(spark: SparkSession, valid: DataFrame, path: str) -> None:
+def _upsert_latest(spark: SparkSession, valid: DataFrame, path: str) -> str:
     """Merge publications into the newest bar per ticker, a table of one row per ticker."""
     both = store.read(spark, path).unionByName(fd.bars_in_force(valid).select(*LATEST_COLUMNS).checkpoint())
     newest = both.groupBy("name").agg(F.max("date").alias("date"))
     of_that_day = both.join(newest, ["name", "date"])
     latest = fd.bars_in_force(of_that_day, [c for c in LATEST_COLUMNS if c not in ("name", "date")])
-    store.replace_months(latest.select(*LATEST_COLUMNS), path, time=None)
+    return store.replace_months(latest.select(*LATEST_COLUMNS), path, time=None)
 
 
 PANEL_FIELDS = [*fd.VALUES, "published_at", "pub_id"]
 
 
-def _upsert_forecasts(spark: SparkSession, valid: DataFrame, panel: str, forecasts: str) -> None:
+def _upsert_forecasts(spark: SparkSession, valid: DataFrame, panel: str, forecasts: str) -> tuple[str, str]:
     """Merge publications into the panel, then renew the forecasts of the tickers they name.
 
     A late bar of an old day counts too: the tickers' windows are computed anew over
@@ -68,13 +68,13 @@ def _upsert_forecasts(spark: SparkSession, valid: DataFrame, panel: str, forecas
     bars = fd.bars_in_force(valid, PANEL_FIELDS).checkpoint()
     touched = [r[0] for r in bars.select(store.month_of("date")).distinct().collect()]
     merged = store.read(spark, panel, touched).unionByName(bars)  # history has no publication, so it gives way
-    store.replace_months(fd.bars_in_force(merged, PANEL_FIELDS).select("name", "date", *PANEL_FIELDS), panel)
+    bars_folder = store.replace_months(fd.bars_in_force(merged, PANEL_FIELDS).select("name", "date", *PANEL_FIELDS), panel)
 
     names = bars.select("name").distinct()
     history = store.read(spark, panel).join(names, "name", "left_semi")
     fresh = forecast_headline(ind.add_features(history.select(*PANEL_COLUMNS)))
     others = store.read(spark, forecasts).join(names, "name", "left_anti")
-    store.replace_all(others.unionByName(fresh), forecasts, time=None)
+    return bars_folder, store.replace_all(others.unionByName(fresh), forecasts, time=None)
 
 
 def _feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
@@ -123,10 +123,13 @@ def run_bars_in_force(spark: SparkSession, source_dir: str, work_dir: str,
     quarantine_dir = os.path.join(work_dir, "quarantine")
     _ensure_store(spark, table, BARS_COLUMNS, "date")
 
+    written: list[str] = []
+
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()  # read twice
         _quarantine_batch(batch, epoch_id, quarantine_dir)
-        _upsert_bars(spark, fd.valid_publications(batch), table)
+        written.append(_upsert_bars(spark, fd.valid_publications(batch), table))
+        written[:] = store.drop_superseded(spark, table, written)
         batch.unpersist()
 
     _process_available(spark, source_dir, work_dir, files_per_batch, each_batch)
@@ -144,8 +147,11 @@ def run_latest_bar_per_ticker(spark: SparkSession, source_dir: str, work_dir: st
     table = os.path.join(work_dir, "latest")
     _ensure_store(spark, table, LATEST_COLUMNS, None)
 
+    written: list[str] = []
+
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        _upsert_latest(spark, fd.valid_publications(batch), table)
+        written.append(_upsert_latest(spark, fd.valid_publications(batch), table))
+        written[:] = store.drop_superseded(spark, table, written)
 
     _process_available(spark, source_dir, work_dir, files_per_batch, each_batch)
     return store.read(spark, table)
@@ -169,8 +175,12 @@ def run_latest_forecast(spark: SparkSession, history: DataFrame, source_dir: str
         stored = store.read(spark, panel).select(*PANEL_COLUMNS)
         store.create(forecast_headline(ind.add_features(stored)), forecasts, time=None)
 
+    written: dict[str, list[str]] = {panel: [], forecasts: []}
+
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        _upsert_forecasts(spark, fd.valid_publications(batch), panel, forecasts)
+        made = _upsert_forecasts(spark, fd.valid_publications(batch), panel, forecasts)
+        for table, folder in zip((panel, forecasts), made):
+            written[table] = store.drop_superseded(spark, table, [*written[table], folder])
 
     _process_available(spark, source_dir, work_dir, files_per_batch, each_batch)
     return store.read(spark, forecasts)

@@ -151,6 +151,38 @@ def test_feature_refresh_rerun_changes_nothing(spark, sf001):
     assert sorted(store.read(spark, features).collect(), key=repr) == once
 
 
+def test_refresh_rewrites_only_months_that_differ(spark):
+    """One ticker with a bar on every day of a year; a correction of its fifth month is made up."""
+    from pricepanel.operators import indicators as ind
+    from pricepanel.plans import feed_jobs
+    from pricepanel.sources import store
+    from pricepanel.sources.panel import PANEL_SCHEMA
+    path = os.path.join(tempfile.mkdtemp(prefix="refresh-months-"), "features")
+    day = lambda i: dt.date(2019, 1, 1) + dt.timedelta(days=i)
+    bars = spark.createDataFrame([(day(i), 9.0, 11.0, 8.0, 10.0 + i % 7, 5, "A") for i in range(365)], PANEL_SCHEMA)
+    store.create(ind.add_features(bars), path)
+    before = {m: set(store.read(spark, path, [f"2019-{m:02d}"]).inputFiles()) for m in range(1, 13)}
+    corrected = bars.where(F.col("date") == dt.date(2019, 5, 1)).withColumn("close", F.lit(99.0))
+    settled = bars.where(F.col("date") != dt.date(2019, 5, 1)).union(corrected)
+    feed_jobs.refresh_features(spark, path, settled, corrected.select("name", "date", *fd.VALUES))
+    rewritten = [m for m, files in before.items() if files != set(store.read(spark, path, [f"2019-{m:02d}"]).inputFiles())]
+    assert rewritten == [4, 5, 6]  # the label of the day before, and 50 days of averages
+    assert store.read(spark, path).exceptAll(ind.add_features(settled).select(*store.read(spark, path).columns)).isEmpty()
+
+
+def test_own_superseded_folders_are_deleted(spark):
+    """Other jobs' folders, and those of the last versions, stay."""
+    from pricepanel.sources import store
+    path = os.path.join(tempfile.mkdtemp(prefix="store-old-"), "table")
+    rows = lambda v: spark.createDataFrame([("A", dt.date(2019, 1, 5), v)], "name string, date date, v int")
+    store.create(rows(0), path)
+    store.replace_months(rows(1), path)  # by another job
+    mine = [store.replace_months(rows(v), path) for v in range(2, 7)]
+    left = store.drop_superseded(spark, path, mine)
+    assert left == mine[-3:] and [os.path.exists(f) for f in mine] == [False, False, True, True, True]
+    assert len(os.listdir(os.path.join(path, "data"))) == 5 and store.read(spark, path).first()["v"] == 6
+
+
 def test_stopped_update_leaves_the_table_and_a_rerun_finishes_it(spark, monkeypatch):
     """Bars made up for the test, in three months; an update touches one."""
     from pricepanel.sources import store
