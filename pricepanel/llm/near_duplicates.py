@@ -6,7 +6,9 @@ Jaccard similarity of at least 0.75. The join runs in three steps:
 1. Every set gives its smallest shingle hashes as keys. In hash order each of the
    ``k`` smallest shingles of two linked sets together is shared with a chance of
    0.75 or more, so linked sets miss each other's keys with a chance below
-   ``0.25 ** k`` (2e-10 for 16); for sets of up to 60 shingles never.
+   ``0.25 ** k`` (2e-10 for 16); for sets of up to 60 shingles never. With ``exact``
+   a quarter of each set become keys. Linked sets differ in less than that, so none
+   is ever missed, at several times the shuffle.
 2. Sets with a common key meet in one task, where a signature tree is built over
    them: each node holds the OR of its members' shingle bitmaps and their size
    range. A dual traversal drops node pairs whose greatest possible overlap is too
@@ -21,6 +23,7 @@ too large for a task are cut into parts, and every two parts meet in a task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -50,14 +53,23 @@ def _bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(marks, bitorder="little").tobytes()
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def key_count(shingles: int, exact: bool) -> int:
+    """How many of a set's smallest hashes are keys.
+
+    A linked set holds at least ``PERCENT`` of the shingles, so it can lack all but one
+    of the keys of an exact search.
+    """
+    return shingles + PERCENT * -shingles // 100 + 1 if exact else KEYS
+
+
+def _describe(batches: Iterator[pa.RecordBatch], exact: bool = False) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         count, sums, mixed, keys, bits = [], [], [], [], []
         for x in kernels.shingle_sets(batch.column("text"), SHINGLE_WORDS):
             count.append(len(x))
             sums.append(int(x.sum().view(np.int64)) if len(x) else 0)
             mixed.append(int(kernels.mix(x + np.uint64(1)).sum().view(np.int64)) if len(x) else 0)
-            keys.append(x[:KEYS].copy().view(np.int64))
+            keys.append(x[:key_count(len(x), exact)].copy().view(np.int64))
             bits.append(_bitmap(x) if len(x) else b"")
         offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
         flat = np.concatenate([*keys, np.zeros(0, np.int64)])
@@ -234,7 +246,7 @@ def _row_id() -> Column:
     return F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63))))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, exact: bool = False) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that a chain of links reaches, the
@@ -242,14 +254,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Rows that share an id count as one document, so they share a component unless
     their text has no words. Rows without ``doc_id`` are linked like others; a group
     in which no row has one gets a number below zero, and a row without id and words null.
+    ``exact`` rules out even the rare misses among long texts; see above.
     """
-    return _groups(docs).drop("id")
+    return _groups(docs, exact).drop("id")
 
 
-def _groups(docs: DataFrame) -> DataFrame:
+def _groups(docs: DataFrame, exact: bool = False) -> DataFrame:
     """``near_duplicate_groups`` with each row's ``id`` by ``_row_id``."""
     limit_batches(docs)
-    sets = saved(docs.select("doc_id", _row_id().alias("id"), "text").mapInArrow(_describe, SETS), "shingle-sets")
+    sets = saved(docs.select("doc_id", _row_id().alias("id"), "text").mapInArrow(partial(_describe, exact=exact), SETS),
+                 "shingle-sets")
     merged = saved(sets.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
                    .agg(F.coalesce(F.min("doc_id"), F.min("id")).alias("id"), F.min("doc_id").alias("first_id"),
                         F.first("keys").alias("keys"), F.first("bits").alias("bits")), "distinct-sets")

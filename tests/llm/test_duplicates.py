@@ -7,8 +7,9 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
-from pricepanel.llm import decontamination, near_duplicates, repeated_passages
+from pricepanel.llm import decontamination, kernels, near_duplicates, repeated_passages
 
 from .conftest import SCHEMA, document, made_up_text
 
@@ -59,6 +60,23 @@ def test_groups_match_comparing_all_pairs(spark, odd_documents, monkeypatch):
         assert sorted(tuple(r) for r in got) == want
 
 
+def test_exact_search_needs_none_of_the_smallest_hashes(spark):
+    """A linked copy in which each of the text's smallest shingles was broken by an edit."""
+    base = made_up_text(11, 1500)
+    text, offsets = kernels.utf8_bytes(pa.array([base]))
+    begins, ends, _ = kernels.word_spans(text, offsets)
+    runs = kernels.window_hashes(kernels.word_hashes(text, begins, ends), 5)
+    words = base.split()
+    for at in np.argsort(runs)[:near_duplicates.KEYS]:
+        words[at + 2] = f"new{at}"
+    docs = [document(1, base), document(2, " ".join(words))]
+    keys = [set(x[:near_duplicates.KEYS].tolist()) for x in kernels.shingle_sets(pa.array([d[1] for d in docs]), 5)]
+    assert not keys[0] & keys[1] and plain_groups(docs)[1][2] == 1
+    table = spark.createDataFrame(docs, SCHEMA)
+    found = [{r.component_id for r in near_duplicates.near_duplicate_groups(table, exact).collect()} for exact in (False, True)]
+    assert found == [{1, 2}, {1}]
+
+
 def test_signature_tree_finds_every_similar_pair():
     draw = np.random.default_rng(3)
     base = draw.integers(0, 2 ** 63, 400).astype(np.uint64)
