@@ -80,6 +80,11 @@ def create(df: DataFrame, path: str, key: str = "name", time: str | None = "date
     _publish(df, path, time, key, 0, {})
 
 
+def months(spark: SparkSession, path: str) -> list[str]:
+    """The months that the table has rows for, oldest first."""
+    return sorted(r.month for r in _current(spark, path) if r.month)
+
+
 def read(spark: SparkSession, path: str, only: list[str] | None = None) -> DataFrame:
     """The table's rows, or those of some months; other months' files are not opened."""
     rows = _current(spark, path)

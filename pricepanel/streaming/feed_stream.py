@@ -57,13 +57,14 @@ def _upsert_latest(spark: SparkSession, valid: DataFrame, path: str) -> str:
 
 
 PANEL_FIELDS = [*fd.VALUES, "published_at", "pub_id"]
+RECENT_MONTHS = 6
+LONGEST_AVERAGE = 50
 
 
 def _upsert_forecasts(spark: SparkSession, valid: DataFrame, panel: str, forecasts: str) -> tuple[str, str]:
     """Merge publications into the panel, then renew the forecasts of the tickers they name.
 
-    A late bar of an old day counts too: the tickers' windows are computed anew over
-    their whole history. Other tickers are neither read nor computed.
+    Other tickers are neither read nor computed.
     """
     bars = fd.bars_in_force(valid, PANEL_FIELDS).checkpoint()
     touched = [r[0] for r in bars.select(store.month_of("date")).distinct().collect()]
@@ -71,12 +72,29 @@ def _upsert_forecasts(spark: SparkSession, valid: DataFrame, panel: str, forecas
     bars_folder = store.replace_months(fd.bars_in_force(merged, PANEL_FIELDS).select("name", "date", *PANEL_FIELDS), panel)
 
     names = bars.select("name").distinct()
-    history = store.read(spark, panel).join(names, "name", "left_semi")
-    fresh = forecast_headline(ind.add_features(history.select(*PANEL_COLUMNS)))
+    fresh = _current_forecasts(spark, panel, names)
     others = store.read(spark, forecasts).join(names, "name", "left_anti")
     return bars_folder, store.replace_all(others.unionByName(fresh), forecasts, time=None)
 
 
+def _current_forecasts(spark: SparkSession, panel: str, names: DataFrame) -> DataFrame:
+    """The newest scorable day of the tickers ``names`` and its forecast.
+
+    It depends on the rows that the longest average covers, which the last few months
+    hold for most tickers. Only the others, which are new, halted or lack prices, are
+    computed over their whole history.
+    """
+    def bars(months: list[str] | None, of: DataFrame) -> DataFrame:
+        return store.read(spark, panel, months).join(of, "name", "left_semi").select(*PANEL_COLUMNS)
+
+    recent = bars(store.months(spark, panel)[-RECENT_MONTHS:], names).checkpoint()
+    found = forecast_headline(ind.add_features(recent)).checkpoint()
+    rows_before = recent.join(found.select("name", F.col("date").alias("day")), "name").where("date < day").groupBy("name").count()
+    settled = found.join(rows_before.where(F.col("count") >= LONGEST_AVERAGE), "name", "left_semi")
+    rest = names.join(settled, "name", "left_anti")
+    return settled.unionByName(forecast_headline(ind.add_features(bars(None, rest))))
+
+
 def _feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
     return (
         spark.readStream.schema(fd.FEED_SCHEMA)

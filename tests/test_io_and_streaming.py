@@ -152,8 +152,10 @@ def test_stream_restart_matches_batch(spark):
     assert [r["pub_id"] for r in rejected] == [7]
 
 
-def test_stream_forecasts_match_a_batch_over_everything(spark, sf001):
+@pytest.mark.parametrize("recent_months", [1, 6])
+def test_stream_forecasts_match_a_batch_over_everything(spark, sf001, monkeypatch, recent_months):
     """Late, repeated and invalid publications made up for the test, over a stop and restart."""
+    monkeypatch.setattr(feed_stream, "RECENT_MONTHS", recent_months)  # one month never holds 50 days
     names = ["IDXQ"] + [r[0] for r in load_panel(spark, sf001).select("name").distinct().orderBy("name").limit(3).collect()]
     history = load_panel(spark, sf001).where(F.col("name").isin(names)).checkpoint()
     last = history.groupBy("name").agg(F.max("date")).orderBy("name").collect()
