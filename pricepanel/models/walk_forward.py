@@ -32,8 +32,9 @@ def _scales(rows: DataFrame, columns: Sequence[str]) -> list[tuple[float, float]
 def _monthly_sums(rows: DataFrame, columns: Sequence[str], scales: list[tuple[float, float]],
                   known: str) -> list[tuple[date, int, np.ndarray]]:
     """Per month in which labels became ``known``: row count and the matrix of summed products."""
-    scaled = rows.where(F.col(known).isNotNull()).select(_month(known).alias("month"), F.lit(1.0).alias("x0"),
-                         *[((F.col(c) - F.lit(m)) / F.lit(s)).alias(f"x{i + 1}") for i, (c, (m, s)) in enumerate(zip(columns, scales))])
+    values = [(F.col(c) - F.lit(centre)) / F.lit(scale) for c, (centre, scale) in zip(columns, scales)]
+    scaled = rows.where(F.col(known).isNotNull()).select(
+        _month(known).alias("month"), *[x.alias(f"x{i}") for i, x in enumerate([F.lit(1.0), *values])])
     upper = np.triu_indices(len(columns) + 1)
     sums = scaled.groupBy("month").agg(F.count(F.lit(1)), *[F.sum(F.col(f"x{i}") * F.col(f"x{j}")) for i, j in zip(*upper)])
     found = []

@@ -89,7 +89,8 @@ def _current_forecasts(spark: SparkSession, panel: str, names: DataFrame) -> Dat
 
     recent = bars(store.months(spark, panel)[-RECENT_MONTHS:], names).checkpoint()
     found = forecast_headline(ind.add_features(recent)).checkpoint()
-    rows_before = recent.join(found.select("name", F.col("date").alias("day")), "name").where("date < day").groupBy("name").count()
+    newest = found.select("name", F.col("date").alias("day"))
+    rows_before = recent.join(newest, "name").where("date < day").groupBy("name").count()
     settled = found.join(rows_before.where(F.col("count") >= LONGEST_AVERAGE), "name", "left_semi")
     rest = names.join(settled, "name", "left_anti")
     return settled.unionByName(forecast_headline(ind.add_features(bars(None, rest))))
