@@ -318,4 +318,4 @@ def one_per_group(docs: DataFrame) -> DataFrame:
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), exact=True)
