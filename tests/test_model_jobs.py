@@ -115,6 +115,18 @@ def test_scaled_features_are_those_of_every_copy(spark, tables):
     assert got.count() == want.count() and got.exceptAll(want).isEmpty()
 
 
+def test_scaled_panel_is_not_shuffled(spark):
+    # Made-up bars; B_v7 is a ticker of its own that is named like a copy.
+    panel = spark.sql("""select date_add(date'2024-01-01', cast(id as int)) date, 1.0D + id open, 2.0D + id high, 1.0D low,
+                         1.5D + id close, id volume, name from range(60) lateral view explode(array('A', 'B', 'B_v7')) as name""")
+    features = io_jobs.scaled_features(panel, 3)
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Window") < plan.index("Generate") < plan.index("Exchange")  # the plan is printed from its end
+    got = features.drop("family")
+    want = files.scale_panel(ind.add_features(panel), 3).select(*got.columns)
+    assert got.count() == 540 and got.exceptAll(want).isEmpty()
+
+
 def test_format_benchmark_reports_every_variant(spark, tables, monkeypatch):
     monkeypatch.setattr(files, "benchmark_formats", functools.partial(files.benchmark_formats, scales=(1,), repeats=1))
     rows = {(r["format"], r["codec"]): r for r in io_jobs.storage_format_benchmark(spark, tables).collect()}
