@@ -142,7 +142,8 @@ def seeded_sample(rows: DataFrame, group: Sequence[str], key: Sequence[str], n:
     limits = needed.select(*[F.col(g).alias(f"__{g}") for g in group], F.col("__bits").alias("__limit")).groupBy(
         *[f"__{g}" for g in group]).agg(F.max("__limit").alias("__limit"))
     same = [F.col(g).eqNullSafe(F.col(f"__{g}")) for g in group]
-    few = rows.join(limits, same).where(F.col("__bits") <= F.col("__limit"))
+    # One small row per group, sent to every task: a join by group would move all rows of a group into one task.
+    few = rows.join(F.broadcast(limits), same).where(F.col("__bits") <= F.col("__limit"))
     w = Window.partitionBy(*group).orderBy("__hash", *key)
     ranked = few.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= n)
     return ranked.drop("__rank", "__hash", "__bits", "__limit", *[f"__{g}" for g in group])

@@ -133,3 +133,15 @@ def test_sorted_panel_comes_back_in_order(spark, sf001):
     assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r["name"], r["date"]) for r in rows]
     assert keys == sorted(keys, key=lambda k: (k[0].encode("utf-8"), k[1]))
+
+
+def test_sample_does_not_gather_a_group_in_one_task(spark):
+    rows = spark.range(3000).select(F.lit("m").alias("model"), F.col("id").alias("row"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the planner knew no table to be small
+    try:
+        picked = ev.seeded_sample(rows, ["model"], ["row"], 100)
+        plan = picked._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and picked.distinct().count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
