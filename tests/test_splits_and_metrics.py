@@ -145,3 +145,13 @@ def test_sample_does_not_gather_a_group_in_one_task(spark):
         assert "SortMergeJoin" not in plan and picked.distinct().count() == 100
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_histograms_by_model_leave_placed_rows_where_they_are(spark):
+    rows = spark.range(400).select((F.col("id") % 4).alias("name"), (F.col("id") % 8).alias("request"),
+                                   F.col("id").cast("double").alias("a"), (F.col("id") * F.col("id")).cast("double").alias("b"))
+    got = ev.histograms_by_model(rows.repartition("name"), ["name", "request"], {"a": F.col("a"), "b": F.col("b")}, 5)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    long = rows.select("name", "request", F.inline(F.expr("array(struct('a' as model, a as error), struct('b' as model, b as error))")))
+    want = ev.histogram(long, ["name", "request", "model"], "error", 5)
+    assert got.count() == want.count() > 0 and got.exceptAll(want.select(*got.columns)).isEmpty()
