@@ -212,3 +212,19 @@ def test_the_winning_bar_is_found_without_sorting_the_feed(spark, sf001):
     bars = fd.bars_in_force(fd.valid_publications(feed_jobs.read_feed(spark, sf001)), fd.VALUES)
     plan = bars._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_copies_of_a_series_row_follow_each_other(spark):
+    """Charts of one ticker share its rows; stored side by side, the copies take little space."""
+    start = dt.date(2024, 1, 1)
+    rows = spark.createDataFrame([("A", start + dt.timedelta(i), 1.0 + i) for i in range(30)], "name string, date date, close double")
+    requests = spark.createDataFrame([(i, "A", None, None) for i in range(20)],
+                                     "request_id long, selected string, start_date date, end_date date")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables of some size
+    try:
+        found = db.rows_in_range(requests, rows).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    days = [r["date"] for r in found]
+    assert len(days) == 600 and 1 + sum(a != b for a, b in zip(days, days[1:])) == 30
