@@ -104,6 +104,18 @@ def test_benchmark_reports_rows_and_missing_codecs(spark):
     assert broken["rows"] is None and broken["write_time"] is None and broken["error"]
 
 
+def test_format_benchmark_uses_many_tasks_for_one_file(spark):
+    """A table that one task reads is copied and written by several, row for row the same."""
+    row = lambda i: (D0 + dt.timedelta(days=i // 3), 1.0, 2.0, 0.5, 1.5, i, "ABC"[i % 3])
+    panel = spark.createDataFrame([row(i) for i in [*range(300), 7]], PANEL_SCHEMA).coalesce(1)
+    out = tempfile.mkdtemp(prefix="formats-")
+    files.benchmark_formats(spark, panel, out, scales=(3,), repeats=1, variants=[files.Variant("parquet", "snappy")])
+    stored = spark.read.schema(PANEL_SCHEMA).parquet(os.path.join(out, "3x", "parquet_snappy"))
+    sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 2 * 903 / len(sizes)
+    assert stored.count() == 903 and stored.exceptAll(files.scale_panel(panel, 3)).isEmpty()
+
+
 def test_one_large_csv_file_is_split(spark):
     """Unless a quoted name holds a line break, which the ingest keeps too. Names are made up."""
     row = lambda name, i: (D0 + dt.timedelta(days=i), 1.0, 2.0, 0.5, 1.5, 10, name)
